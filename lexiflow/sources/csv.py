@@ -23,6 +23,9 @@ _COMMON = {
     "escape": '"',
     "nullValue": "NA",
     "timestampFormat": TIMESTAMP_FORMAT,
+    # Spark trims values on write by default; lyrics keep their edge spaces.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
