@@ -23,13 +23,14 @@ def shared_root(spark: SparkSession) -> str:
     of an executor on a cluster.
     """
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        raise ValueError("spark.checkpoint.dir is not set: point it at a folder every executor can reach")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(conf)
-    return conf.rstrip("/")
+    if conf:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(conf)
+        return conf.rstrip("/")
+    active = spark.sparkContext.getCheckpointDir()
+    if active:
+        return active.rstrip("/")
+    raise ValueError("spark.checkpoint.dir is not set: point it at a folder every executor can reach")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
