@@ -69,8 +69,9 @@ def loess_trend(series: DataFrame, x: str, y: str, by=(), span: float = 0.75,
     pairs = (pairs.withColumn("_rank", F.row_number().over(nearest))
              .withColumn("_h", F.max(F.when(F.col("_rank") == F.col("_q"), F.col("_d")))
                          .over(Window.partitionBy(*cell))))
-    u = (F.col("_x") - F.col("_x0")) / F.col("_h")
-    w = F.when(F.col("_d") < F.col("_h"), F.pow(1 - F.pow(F.col("_d") / F.col("_h"), 3), 3)).otherwise(0.0)
+    u = F.try_divide(F.col("_x") - F.col("_x0"), F.col("_h"))
+    w = F.when(F.col("_d") < F.col("_h"),
+               F.pow(1 - F.pow(F.try_divide(F.col("_d"), F.col("_h")), 3), 3)).otherwise(0.0)
     pairs = pairs.withColumn("_w", w).withColumn("_u", u)
 
     def wu(k):
@@ -88,5 +89,5 @@ def loess_trend(series: DataFrame, x: str, y: str, by=(), span: float = 0.75,
            + s[2] * (s[1] * s[3] - s[2] * s[2]))
     det_a = (t[0] * (s[2] * s[4] - s[3] * s[3]) - s[1] * (t[1] * s[4] - s[3] * t[2])
              + s[2] * (t[1] * s[3] - s[2] * t[2]))
-    fitted = F.when((F.col("_npos") >= 3) & (det != 0), det_a / det)
+    fitted = F.when((F.col("_npos") >= 3) & (det != 0), F.try_divide(det_a, det))
     return m.select(*out_by, F.col("grid_index").cast("int"), F.col("x").cast("double"), fitted.alias("fitted"))
