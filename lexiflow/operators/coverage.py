@@ -39,11 +39,16 @@ def _coverage(words_in_lyrics, matches: DataFrame, lexicon: DataFrame) -> DataFr
 def lexicon_coverage(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Share of the corpus vocabulary each lexicon covers, with sizes and the match total.
 
-    ``words_in_lyrics`` is a scalar subquery over the vocabulary; a word
-    shared by two lexicons counts once in each toward ``total_match_words``.
+    The distinct vocabulary is computed once (map-side distinct, one
+    shuffle); its size is a scalar subquery over it and the matches join it
+    to the broadcast lexicon, so Spark reuses the one exchange for both.  A
+    word shared by two lexicons counts once in each toward ``total_match_words``.
     """
-    vocabulary = tokens.select(F.count_distinct("word")).scalar()
-    return _coverage(vocabulary, lexicon_match_counts(tokens, lexicon), lexicon)
+    vocabulary = tokens.select("word").distinct()
+    size = vocabulary.select(F.count("*")).scalar()
+    matches = (vocabulary.join(sized_broadcast(_lexicon_words(lexicon)), "word")
+               .groupBy("lexicon").agg(F.count("*").alias("word_count")))
+    return _coverage(size, matches, lexicon)
 
 
 def approximate_lexicon_coverage(tokens: DataFrame, lexicon: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -62,16 +62,20 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log = f"{self.root}/_log"
+        self._head = None
 
-    def _latest(self):
+    def refresh(self):
+        """Re-read the log (another writer may have committed since)."""
         try:
             log = self.spark.read.schema(self._LOG_SCHEMA).json(self._log)
             row = log.orderBy(F.desc("version")).select("version", "tables").first()
         except AnalysisException:
-            return 0, {}
-        if row is None:
-            return 0, {}
-        return row["version"], json.loads(row["tables"])
+            row = None
+        self._head = (0, {}) if row is None else (row["version"], json.loads(row["tables"]))
+        return self._head
+
+    def _latest(self):
+        return self._head if self._head is not None else self.refresh()
 
     @property
     def version(self) -> int:
@@ -102,4 +106,5 @@ class SnapshotStore:
         entry = self.spark.createDataFrame(
             [(version, json.dumps(tables, sort_keys=True), note)], self._LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self._log)
+        self._head = (version, tables)
         return version

@@ -100,27 +100,31 @@ class SongStore:
 
     def apply(self, batch: DataFrame, note: str = "") -> int:
         """Merge one batch of deliveries and commit every maintained table; returns the version."""
-        spark = self.spark
+        self.store.refresh()
         batch = batch.select(*schemas.SONG_COLUMNS).persist()
+        held = [batch]
         try:
             old_current = self.current()
             old_seen = self._table("seen", SEEN_SCHEMA)
             keys = sized_broadcast(batch.select("doc_id").distinct())
-            touched = old_current.join(keys, "doc_id", "left_semi")
+            touched = old_current.join(keys, "doc_id", "left_semi").persist()
+            held.append(touched)
             untouched = old_current.join(keys, "doc_id", "left_anti")
             seen = old_seen.unionByName(batch.select("doc_id", "added_at")).distinct()
             versions = (seen.join(keys, "doc_id", "left_semi")
                         .groupBy("doc_id").agg(F.count("*").alias("versions")))
             latest = latest_versions(touched.drop("versions").unionByName(batch))
-            refreshed = latest.join(versions, "doc_id").select(*CURRENT_SCHEMA_COLUMNS)
+            refreshed = latest.join(versions, "doc_id").select(*CURRENT_SCHEMA_COLUMNS).persist()
+            held.append(refreshed)
             current = untouched.unionByName(refreshed)
             changed = {"seen": seen, "current": current}
-            changed.update(self._derived(touched, refreshed))
+            changed.update(self._derived(touched, refreshed, held))
             return self.store.commit(changed, note)
         finally:
-            batch.unpersist()
+            for df in held:
+                df.unpersist()
 
-    def _derived(self, touched: DataFrame, refreshed: DataFrame) -> dict[str, DataFrame]:
+    def _derived(self, touched: DataFrame, refreshed: DataFrame, held: list) -> dict[str, DataFrame]:
         if not self.maintain:
             return {}
         out: dict[str, DataFrame] = {}
@@ -130,7 +134,9 @@ class SongStore:
                  .drop("_was", "versions"))
         moved_keys = sized_broadcast(moved.select("doc_id"))
         if {"tokens", "chart_polarity", "emotion_counts"} & set(self.maintain):
-            fresh = token_ops.kept_tokens(corpus_ops.prepare_corpus(moved), self.stop_words, self.custom_words)
+            fresh = token_ops.kept_tokens(corpus_ops.prepare_corpus(moved), self.stop_words,
+                                          self.custom_words).persist()
+            held.append(fresh)
             if "tokens" in self.maintain:
                 out["tokens"] = self.tokens().join(moved_keys, "doc_id", "left_anti").unionByName(fresh)
             if "chart_polarity" in self.maintain:
