@@ -5,15 +5,17 @@ from lexiflow.functions.buckets import chart_level, charted, decade, release_lab
 from lexiflow.functions.labels import file_label, topic_label
 from lexiflow.functions.text import (
     CONTRACTIONS,
+    RAW_WORD_PATTERN,
     WORD_PATTERN,
     clean_text,
     expand_contractions,
     extract_words,
     strip_special_chars,
+    text_words,
 )
 
 __all__ = [
-    "CONTRACTIONS", "WORD_PATTERN", "chart_level", "charted", "clean_text", "decade",
+    "CONTRACTIONS", "RAW_WORD_PATTERN", "WORD_PATTERN", "chart_level", "charted", "clean_text", "decade",
     "expand_contractions", "extract_words", "file_label", "release_label",
-    "strip_special_chars", "topic_label",
+    "strip_special_chars", "text_words", "topic_label",
 ]

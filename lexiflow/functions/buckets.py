@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from lexiflow.functions._col import as_col
 
+#: The two charted labels, in the order their flags are numbered.
+CHARTED_LABELS = ("Charted", "Uncharted")
+
 #: The studied release years: songs outside get no decade.
 FIRST_YEAR = 1978
 LAST_YEAR = 2015
@@ -30,7 +33,7 @@ def chart_level(peak) -> Column:
 def charted(peak) -> Column:
     """'Charted' for peaks 1-100, else (NULL included) 'Uncharted'."""
     p = as_col(peak)
-    return F.when(p.between(1, 100), F.lit("Charted")).otherwise(F.lit("Uncharted"))
+    return F.when(p.between(1, 100), F.lit(CHARTED_LABELS[0])).otherwise(F.lit(CHARTED_LABELS[1]))
 
 
 def release_label(decade_col, label: str | None = "NONE") -> Column:

@@ -33,6 +33,9 @@ SPECIAL_CHAR = "[^a-zA-Z0-9]"
 #: A word of cleaned text: a maximal run of lower-case ASCII letters and digits.
 WORD_PATTERN = "[a-z0-9]+"
 
+#: A word of uncleaned text, before lower-casing: a maximal run of ASCII letters and digits.
+RAW_WORD_PATTERN = "[A-Za-z0-9]+"
+
 
 def expand_contractions(text) -> Column:
     """Apply the ordered :data:`CONTRACTIONS` replacements; NULL stays NULL."""
@@ -55,3 +58,14 @@ def clean_text(text) -> Column:
 def extract_words(cleaned) -> Column:
     """The words of cleaned text as an array (empty for empty text, NULL for NULL)."""
     return F.regexp_extract_all(as_col(cleaned), F.lit(WORD_PATTERN), 0)
+
+
+def text_words(text) -> Column:
+    """The words cleaning would leave in raw ``text``, in order, not yet lower-cased.
+
+    Cleaning turns every character other than an ASCII letter or digit into a
+    space, so the words of the cleaned text are exactly the runs of ASCII
+    letters and digits in the contraction-expanded text.  Finding them there
+    and lower-casing each word skips two rewrites of the whole text.
+    """
+    return F.regexp_extract_all(expand_contractions(text), F.lit(RAW_WORD_PATTERN), 0)

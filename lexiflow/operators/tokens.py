@@ -11,20 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiflow.functions.text import extract_words
+from lexiflow.functions.text import extract_words, text_words
 from lexiflow.operators._joins import sized_broadcast
 from lexiflow.sources.schemas import TOKEN_ATTRIBUTES
 
 MIN_WORD_LENGTH = 3
 
 
-def tokenize(df: DataFrame, text_col: str = "lyrics", keep: list[str] | None = None) -> DataFrame:
-    """One row per word of cleaned ``text_col``: ``keep`` columns, ``pos``, ``word``.
+def tokenize(df: DataFrame, text_col: str = "lyrics", keep: list[str] | None = None,
+             cleaned: bool = True) -> DataFrame:
+    """One row per word of ``text_col``: ``keep`` columns, ``pos``, ``word``.
 
-    NULL or empty text yields no rows; numbers stay words.
+    With ``cleaned`` the column holds cleaned lyrics; otherwise it holds the
+    delivered text, and the words (and positions) are those its cleaned form
+    would give, found without writing the cleaned text out.  NULL or empty
+    text yields no rows; numbers stay words.
     """
     keep = ["doc_id"] if keep is None else keep
-    return df.select(*keep, F.posexplode(extract_words(text_col)).alias("pos", "word"))
+    if cleaned:
+        return df.select(*keep, F.posexplode(extract_words(text_col)).alias("pos", "word"))
+    found = df.select(*keep, F.posexplode(text_words(text_col)).alias("pos", "_word"))
+    return found.select(*keep, "pos", F.lower("_word").alias("word"))
 
 
 def _word_list(words: DataFrame, col: str = "word") -> DataFrame:
@@ -47,14 +54,16 @@ def drop_short_words(tokens: DataFrame, min_len: int = MIN_WORD_LENGTH) -> DataF
 
 
 def kept_tokens(corpus: DataFrame, stop_words: DataFrame, custom_words: DataFrame,
-                min_len: int = MIN_WORD_LENGTH, attributes: list[str] | None = None) -> DataFrame:
+                min_len: int = MIN_WORD_LENGTH, attributes: list[str] | None = None,
+                text_col: str = "lyrics", cleaned: bool = True) -> DataFrame:
     """The tidy token table: stop words, custom words and short words removed.
 
     Both word lists go into one broadcast anti join, in the same stage as
-    tokenising: no shuffle of the token rows.
+    tokenising: no shuffle of the token rows.  ``text_col`` and ``cleaned``
+    are as in :func:`tokenize`.
     """
     attributes = TOKEN_ATTRIBUTES if attributes is None else attributes
-    tokens = drop_short_words(tokenize(corpus, "lyrics", ["doc_id"] + attributes), min_len)
+    tokens = drop_short_words(tokenize(corpus, text_col, ["doc_id"] + attributes, cleaned), min_len)
     unwanted = _word_list(stop_words).unionByName(_word_list(custom_words)).distinct()
     kept = tokens.join(sized_broadcast(unwanted), "word", "left_anti")
     return kept.select("doc_id", "pos", "word", *attributes)

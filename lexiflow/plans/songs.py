@@ -29,16 +29,23 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_ops.prepare_corpus(current_songs(spark, data_dir))
 
 
+def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus with the delivered text kept, for jobs that only need its words."""
+    return corpus_ops.prepare_corpus(current_songs(spark, data_dir), keep_text=True)
+
+
 def lyric_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfiltered word occurrences of the current songs: ``doc_id, pos, word``."""
-    return token_ops.tokenize(corpus(spark, data_dir).select("doc_id", "lyrics"))
+    return token_ops.tokenize(token_corpus(spark, data_dir).select("doc_id", "text"), "text",
+                              cleaned=False)
 
 
-def kept_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def kept_token_table(spark: SparkSession, data_dir: str, attributes: list[str] | None = None) -> DataFrame:
     """The tidy token table, built lazily (not written)."""
-    return token_ops.kept_tokens(corpus(spark, data_dir),
+    return token_ops.kept_tokens(token_corpus(spark, data_dir),
                                  tables.read_stop_words(spark, data_dir),
-                                 tables.read_custom_words(spark, data_dir))
+                                 tables.read_custom_words(spark, data_dir),
+                                 attributes=attributes, text_col="text", cleaned=False)
 
 
 # -- corpus jobs ------------------------------------------------------------

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexiflow.operators import sentiment, tokens as token_ops, trends
+from lexiflow.operators import sentiment, trends
 from lexiflow.plans.sentiment import POLARITY_LEXICON, year_polarity
-from lexiflow.plans.songs import corpus
+from lexiflow.plans.songs import kept_token_table
 from lexiflow.sources import tables, workspace
 
 SPAN = 0.75
@@ -39,8 +39,7 @@ def polarity_trend_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     Returns the yearly polarity table.
     """
     out = out_dir or workspace.run_folder(spark, "polarity_trend_report")
-    kept = token_ops.kept_tokens(corpus(spark, data_dir), tables.read_stop_words(spark, data_dir),
-                                 tables.read_custom_words(spark, data_dir), attributes=["year"])
+    kept = kept_token_table(spark, data_dir, attributes=["year"])
     workspace.write_table(kept, f"{out}/tokens")
     tokens = spark.read.parquet(f"{out}/tokens")
     tagged = sentiment.tag_sentiment(tokens, tables.read_lexicon(spark, data_dir), POLARITY_LEXICON, ["year"])

@@ -134,8 +134,8 @@ class SongStore:
                  .drop("_was", "versions"))
         moved_keys = sized_broadcast(moved.select("doc_id"))
         if {"tokens", "chart_polarity", "emotion_counts"} & set(self.maintain):
-            fresh = token_ops.kept_tokens(corpus_ops.prepare_corpus(moved), self.stop_words,
-                                          self.custom_words).persist()
+            fresh = token_ops.kept_tokens(corpus_ops.prepare_corpus(moved, keep_text=True), self.stop_words,
+                                          self.custom_words, text_col="text", cleaned=False).persist()
             held.append(fresh)
             if "tokens" in self.maintain:
                 out["tokens"] = self.tokens().join(moved_keys, "doc_id", "left_anti").unionByName(fresh)

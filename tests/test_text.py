@@ -69,3 +69,25 @@ def test_labels(spark):
     assert _one(spark, labels.topic_label, 10, "int") == "Topic 10"
     assert _one(spark, labels.file_label, "file:/x/art/jpg/blue_sky_3.jpg") == " blue sky   "
     assert _one(spark, labels.file_label, "file:/x/jpg/vol2.jpg") == " vol  "
+
+
+def _token_rows(spark, values, cleaned):
+    from lexiflow.operators.tokens import tokenize
+
+    df = spark.createDataFrame(list(enumerate(values)), "doc_id long, v string")
+    source = df.select("doc_id", text.clean_text("v").alias("v")) if cleaned else df
+    return sorted(tuple(r) for r in tokenize(source, "v", cleaned=cleaned).collect())
+
+
+def test_raw_text_tokens_equal_cleaned_tokens(spark):
+    # The Kelvin sign and dotted capital I lower-case to ASCII letters, so
+    # words must be found before lower-casing for the two paths to agree.
+    values = ["Won't you DON'T it's 4ever", "Kelvin İstanbul cafés", "a\U0001F600b c",
+              "", None, "I'm, we'd  they've\ttheir's", "WON'T can't Can't"]
+    assert _token_rows(spark, values, cleaned=False) == _token_rows(spark, values, cleaned=True)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet=string.printable + "éü’'😀ß́Kİ", max_size=40), max_size=4))
+def test_raw_text_tokens_law(spark, values):
+    assert _token_rows(spark, values, cleaned=False) == _token_rows(spark, values, cleaned=True)
