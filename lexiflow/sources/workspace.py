@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,21 +48,43 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+#: Partition column of a keyed table's segments: the hash bucket of its key.
+BUCKET = "_bucket"
+
+#: Segments a keyed table may have before a commit folds them into one.
+MAX_SEGMENTS = 16
+
+
+def bucket_of(key, buckets: int) -> Column:
+    """The hash bucket (0 .. buckets - 1) of ``key``, the same on every run and machine."""
+    return F.pmod(F.xxhash64(key if isinstance(key, Column) else F.col(key)), F.lit(buckets)).cast("int")
+
+
 class SnapshotStore:
-    """A group of keyed tables committed together, one version at a time.
+    """A group of tables committed together, one version at a time.
 
     Each commit writes the new content of the changed tables to fresh folders,
-    then appends one line to the store's log naming the folder of every table.
-    Readers follow the newest log line, so a commit is all-or-nothing: a job
-    stopped before the log line is written leaves the previous version in
-    force, and the unfinished folders are never read.  Nothing is deleted.
+    then appends one line to the store's log naming the folders of every
+    table.  Readers follow the newest log line, so a commit is all-or-nothing:
+    a job stopped before the log line is written leaves the previous version
+    in force, and the unfinished folders are never read.  Nothing is deleted.
+
+    A *keyed* table is split into ``buckets`` hash buckets of its key.  A
+    commit passes the complete new content of only the buckets it touches;
+    they are written as one new segment (a folder partitioned by bucket), and
+    older segments stay in force for every other bucket.  A batch that
+    touches few keys therefore rewrites a few buckets, not the table.  When
+    a table gathers :data:`MAX_SEGMENTS` segments, the next commit folds all
+    of them into one.  Size ``buckets`` so one bucket is a comfortable task:
+    on a cluster, about the shuffle partition count of a full rewrite.
     """
 
     _LOG_SCHEMA = "version LONG, tables STRING, note STRING"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self._log = f"{self.root}/_log"
         self._head = None
 
@@ -81,21 +105,51 @@ class SnapshotStore:
     def version(self) -> int:
         return self._latest()[0]
 
-    def tables(self) -> dict[str, str]:
+    def tables(self) -> dict:
         return self._latest()[1]
 
-    def read(self, name: str, schema=None) -> DataFrame | None:
-        """The committed content of table ``name``, or None before its first commit."""
-        path = self.tables().get(name)
-        if path is None:
+    def table_buckets(self, name: str) -> int:
+        """The bucket count of keyed table ``name`` (the store's default before its first commit)."""
+        spec = self.tables().get(name)
+        return spec["buckets"] if isinstance(spec, dict) else self.buckets
+
+    def read(self, name: str, schema=None, buckets=None) -> DataFrame | None:
+        """The committed content of table ``name``, or None before its first commit.
+
+        For a keyed table, ``buckets`` limits the read to those bucket numbers;
+        the other buckets' folders are pruned from the scan.
+        """
+        spec = self.tables().get(name)
+        if spec is None:
             return None
+        if isinstance(spec, dict):
+            return self._read_keyed(spec, None if buckets is None else set(buckets))
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
-
-    def commit(self, changed: dict[str, DataFrame], note: str = "") -> int:
-        """Write ``changed`` tables and make them current together; returns the version."""
+        return reader.parquet(spec)
+
+    def _read_keyed(self, spec: dict, wanted: set | None) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(spec["schema"]))
+        stored = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+        parts = []
+        for path, live in spec["segments"]:
+            ids = sorted(live if wanted is None else set(live) & wanted)
+            if ids:
+                segment = self.spark.read.schema(stored).parquet(path)
+                parts.append(segment.where(F.col(BUCKET).isin(ids)).drop(BUCKET))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return reduce(DataFrame.unionByName, parts)
+
+    def commit(self, changed: dict[str, DataFrame], note: str = "",
+               keyed: dict[str, tuple[DataFrame, str, list[int]]] | None = None) -> int:
+        """Write the changed tables and make them current together; returns the version.
+
+        ``changed`` tables are replaced whole.  ``keyed`` maps a table name to
+        ``(content, key, bucket_ids)``: ``content`` is every row of those
+        buckets after the change (rows of other buckets must not appear).
+        """
         version, tables = self._latest()
         version += 1
         tables = dict(tables)
@@ -103,8 +157,30 @@ class SnapshotStore:
             path = f"{self.root}/{name}/{version:010d}-{uuid.uuid4().hex}"
             write_table(df, path)
             tables[name] = path
+        for name, (df, key, ids) in (keyed or {}).items():
+            tables[name] = self._write_keyed(name, tables.get(name), df, key, ids, version)
         entry = self.spark.createDataFrame(
             [(version, json.dumps(tables, sort_keys=True), note)], self._LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self._log)
         self._head = (version, tables)
         return version
+
+    def _write_keyed(self, name: str, old, df: DataFrame, key: str, ids, version: int) -> dict:
+        buckets = old["buckets"] if isinstance(old, dict) else self.buckets
+        ids = sorted(set(ids))
+        segments = []
+        if isinstance(old, dict):
+            segments = [[path, [b for b in live if b not in set(ids)]] for path, live in old["segments"]]
+            segments = [seg for seg in segments if seg[1]]
+            if len(segments) + 1 > MAX_SEGMENTS:
+                rest = self._read_keyed({**old, "segments": segments}, None)
+                df = rest.unionByName(df)
+                ids = sorted(set(ids).union(*[set(live) for _, live in segments]))
+                segments = []
+        path = f"{self.root}/{name}/{version:010d}-{uuid.uuid4().hex}"
+        # Rebalanced on the bucket: about one file per bucket, and adaptive
+        # execution splits a bucket too large for one task.
+        bucketed = df.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", BUCKET)
+        write_table(bucketed, path, [BUCKET])
+        segments.append([path, ids])
+        return {"key": key, "buckets": buckets, "schema": df.schema.json(), "segments": segments}

@@ -27,31 +27,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lexiflow.operators import corpus as corpus_ops
-from lexiflow.operators import diversity, sentiment, tokens as token_ops
+from lexiflow.operators import sentiment, tokens as token_ops
 from lexiflow.operators._joins import sized_broadcast
 from lexiflow.operators.versions import latest_versions
 from lexiflow.sources import schemas
+from lexiflow.sources.workspace import SnapshotStore, bucket_of
 
 CURRENT_SCHEMA = "doc_id BIGINT, text STRING, song STRING, year INT, album STRING, peak INT, " \
                  "us_pop STRING, us_rnb STRING, added_at TIMESTAMP, versions BIGINT"
 SEEN_SCHEMA = "doc_id BIGINT, added_at TIMESTAMP"
 TOKENS_SCHEMA = "doc_id BIGINT, pos INT, word STRING, song STRING, year INT, album STRING, peak INT, " \
                 "us_pop STRING, us_rnb STRING, decade STRING, chart_level STRING, charted STRING"
-POLARITY_PARTS_SCHEMA = "doc_id BIGINT, chart_level STRING, negative BIGINT, positive BIGINT"
+POLARITY_PARTS_SCHEMA = "doc_id BIGINT, chart_level STRING, matches BIGINT, negative BIGINT, positive BIGINT"
+POLARITY_TOTALS_SCHEMA = "chart_level STRING, matches BIGINT, negative BIGINT, positive BIGINT"
 EMOTION_PARTS_SCHEMA = "doc_id BIGINT, sentiment STRING, n BIGINT"
+EMOTION_TOTALS_SCHEMA = "sentiment STRING, n BIGINT"
+DECADE_COUNTS_SCHEMA = "decade STRING, charted STRING, n BIGINT"
 
 #: Derived tables a store can maintain besides the current versions.
 DERIVED = ("tokens", "chart_polarity", "emotion_counts", "decade_chart_counts")
 
+KEY = "doc_id"
+
 
 class SongStore:
-    """Latest song versions and their derived tables, kept in one versioned store."""
+    """Latest song versions and their derived tables, kept in one versioned store.
+
+    Per-song tables (current versions, delivery history, tokens, per-song
+    match counts) are keyed by ``doc_id`` in ``buckets`` hash buckets, so a
+    batch rewrites only the buckets holding its songs.  Result tables are
+    small totals, updated from the changed songs' old and new counts.
+    ``buckets`` defaults to the session's shuffle partition count.
+    """
 
     def __init__(self, spark: SparkSession, root: str, maintain=(), stop_words: DataFrame | None = None,
                  custom_words: DataFrame | None = None, lexicon: DataFrame | None = None,
-                 polarity_lexicon: str = "bing", emotion_lexicon: str = "nrc"):
-        from lexiflow.sources.workspace import SnapshotStore
-
+                 polarity_lexicon: str = "bing", emotion_lexicon: str = "nrc", buckets: int | None = None):
         unknown = set(maintain) - set(DERIVED)
         if unknown:
             raise ValueError(f"unknown derived tables: {sorted(unknown)}")
@@ -60,9 +71,11 @@ class SongStore:
             raise ValueError("token tables need stop_words and custom_words")
         if set(maintain) & {"chart_polarity", "emotion_counts"} and lexicon is None:
             raise ValueError("match tables need a lexicon")
+        if buckets is None:
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.spark = spark
         self.root = root.rstrip("/")
-        self.store = SnapshotStore(spark, self.root)
+        self.store = SnapshotStore(spark, self.root, buckets)
         self.maintain = tuple(maintain)
         # Static lookups are read once and kept for every batch.
         self.stop_words = None if stop_words is None else stop_words.select("word").distinct().persist()
@@ -76,8 +89,8 @@ class SongStore:
 
     # -- reading ----------------------------------------------------------------
 
-    def _table(self, name: str, schema: str) -> DataFrame:
-        df = self.store.read(name)
+    def _table(self, name: str, schema: str, buckets=None) -> DataFrame:
+        df = self.store.read(name, buckets=buckets)
         return df if df is not None else self.spark.createDataFrame([], schema)
 
     def current(self) -> DataFrame:
@@ -87,14 +100,13 @@ class SongStore:
         return self._table("tokens", TOKENS_SCHEMA)
 
     def chart_polarity(self) -> DataFrame:
-        return self._table("chart_polarity", "chart_level STRING, negative BIGINT, positive BIGINT, "
-                                             "polarity BIGINT, percent_positive DOUBLE")
+        return _polarity_from_totals(self._table("polarity_totals", POLARITY_TOTALS_SCHEMA))
 
     def emotion_counts(self) -> DataFrame:
-        return self._table("emotion_counts", "sentiment STRING, n BIGINT, level INT")
+        return _emotions_from_totals(self._table("emotion_totals", EMOTION_TOTALS_SCHEMA))
 
     def decade_chart_counts(self) -> DataFrame:
-        return self._table("decade_chart_counts", "decade STRING, charted STRING, n BIGINT")
+        return self._table("decade_chart_counts", DECADE_COUNTS_SCHEMA)
 
     # -- merging ------------------------------------------------------------------
 
@@ -104,61 +116,83 @@ class SongStore:
         batch = batch.select(*schemas.SONG_COLUMNS).persist()
         held = [batch]
         try:
-            old_current = self.current()
-            old_seen = self._table("seen", SEEN_SCHEMA)
-            keys = sized_broadcast(batch.select("doc_id").distinct())
-            touched = old_current.join(keys, "doc_id", "left_semi").persist()
+            # The buckets holding the batch's songs: at most ``buckets`` numbers.
+            n_buckets = self.store.table_buckets("current")
+            ids = [r[0] for r in batch.select(bucket_of(KEY, n_buckets)).distinct().collect()]
+            old_current = self._table("current", CURRENT_SCHEMA, ids)
+            old_seen = self._table("seen", SEEN_SCHEMA, ids)
+            keys = sized_broadcast(batch.select(KEY).distinct())
+            touched = old_current.join(keys, KEY, "left_semi").persist()
             held.append(touched)
-            untouched = old_current.join(keys, "doc_id", "left_anti")
-            seen = old_seen.unionByName(batch.select("doc_id", "added_at")).distinct()
-            versions = (seen.join(keys, "doc_id", "left_semi")
-                        .groupBy("doc_id").agg(F.count("*").alias("versions")))
+            untouched = old_current.join(keys, KEY, "left_anti")
+            seen = old_seen.unionByName(batch.select(KEY, "added_at")).distinct()
+            versions = (seen.join(keys, KEY, "left_semi")
+                        .groupBy(KEY).agg(F.count("*").alias("versions")))
             latest = latest_versions(touched.drop("versions").unionByName(batch))
-            refreshed = latest.join(versions, "doc_id").select(*CURRENT_SCHEMA_COLUMNS).persist()
+            refreshed = latest.join(versions, KEY).select(*CURRENT_SCHEMA_COLUMNS).persist()
             held.append(refreshed)
-            current = untouched.unionByName(refreshed)
-            changed = {"seen": seen, "current": current}
-            changed.update(self._derived(touched, refreshed, held))
-            return self.store.commit(changed, note)
+            keyed = {"seen": (seen, KEY, ids), "current": (untouched.unionByName(refreshed), KEY, ids)}
+            changed: dict[str, DataFrame] = {}
+            self._derived(touched, refreshed, ids, held, changed, keyed)
+            return self.store.commit(changed, note, keyed)
         finally:
             for df in held:
                 df.unpersist()
 
-    def _derived(self, touched: DataFrame, refreshed: DataFrame, held: list) -> dict[str, DataFrame]:
+    def _derived(self, touched: DataFrame, refreshed: DataFrame, ids: list, held: list,
+                 changed: dict, keyed: dict) -> None:
         if not self.maintain:
-            return {}
-        out: dict[str, DataFrame] = {}
-        previous = touched.select("doc_id", F.col("added_at").alias("_was"))
-        moved = (refreshed.join(previous, "doc_id", "left")
+            return
+        previous = touched.select(KEY, F.col("added_at").alias("_was"))
+        moved = (refreshed.join(previous, KEY, "left")
                  .where(F.col("_was").isNull() | (F.col("_was") != F.col("added_at")))
                  .drop("_was", "versions"))
-        moved_keys = sized_broadcast(moved.select("doc_id"))
+        moved_keys = sized_broadcast(moved.select(KEY))
         if {"tokens", "chart_polarity", "emotion_counts"} & set(self.maintain):
             fresh = token_ops.kept_tokens(corpus_ops.prepare_corpus(moved, keep_text=True), self.stop_words,
                                           self.custom_words, text_col="text", cleaned=False).persist()
             held.append(fresh)
             if "tokens" in self.maintain:
-                out["tokens"] = self.tokens().join(moved_keys, "doc_id", "left_anti").unionByName(fresh)
+                kept = self._table("tokens", TOKENS_SCHEMA, ids).join(moved_keys, KEY, "left_anti")
+                keyed["tokens"] = (kept.unionByName(fresh), KEY, ids)
             if "chart_polarity" in self.maintain:
-                parts = (sentiment.tag_sentiment(fresh, self.polarity_entries, columns=["doc_id", "chart_level"])
-                         .groupBy("doc_id", "chart_level")
-                         .agg(F.count_if(F.col("sentiment") == "negative").alias("negative"),
-                              F.count_if(F.col("sentiment") == "positive").alias("positive")))
-                parts = (self._table("polarity_parts", POLARITY_PARTS_SCHEMA)
-                         .join(moved_keys, "doc_id", "left_anti").unionByName(parts))
-                out["polarity_parts"] = parts
-                out["chart_polarity"] = _polarity_from_parts(parts)
+                new_parts = (sentiment.tag_sentiment(fresh, self.polarity_entries, columns=[KEY, "chart_level"])
+                             .groupBy(KEY, "chart_level")
+                             .agg(F.count("*").alias("matches"),
+                                  F.count_if(F.col("sentiment") == "negative").alias("negative"),
+                                  F.count_if(F.col("sentiment") == "positive").alias("positive")))
+                changed["polarity_totals"] = self._updated_parts(
+                    "polarity_parts", POLARITY_PARTS_SCHEMA, "polarity_totals", POLARITY_TOTALS_SCHEMA,
+                    new_parts, moved_keys, ids, ["chart_level"], ["matches", "negative", "positive"],
+                    keyed, held)
             if "emotion_counts" in self.maintain:
                 emotions = sentiment.emotion_tokens(fresh, self.emotion_entries, self.emotion_lexicon,
-                                                    columns=["doc_id"])
-                parts = emotions.groupBy("doc_id", "sentiment").agg(F.count("*").alias("n"))
-                parts = (self._table("emotion_parts", EMOTION_PARTS_SCHEMA)
-                         .join(moved_keys, "doc_id", "left_anti").unionByName(parts))
-                out["emotion_parts"] = parts
-                out["emotion_counts"] = _emotions_from_parts(parts)
+                                                    columns=[KEY])
+                new_parts = emotions.groupBy(KEY, "sentiment").agg(F.count("*").alias("n"))
+                changed["emotion_totals"] = self._updated_parts(
+                    "emotion_parts", EMOTION_PARTS_SCHEMA, "emotion_totals", EMOTION_TOTALS_SCHEMA,
+                    new_parts, moved_keys, ids, ["sentiment"], ["n"], keyed, held)
         if "decade_chart_counts" in self.maintain:
-            out["decade_chart_counts"] = self._decade_counts(refreshed, touched)
-        return out
+            changed["decade_chart_counts"] = self._decade_counts(refreshed, touched)
+
+    def _updated_parts(self, parts_name: str, parts_schema: str, totals_name: str, totals_schema: str,
+                       new_parts: DataFrame, moved_keys: DataFrame, ids: list, by: list[str],
+                       measures: list[str], keyed: dict, held: list) -> DataFrame:
+        """Replace the moved songs' per-song counts; return the totals updated by their difference.
+
+        The totals change by (new counts - old counts) of the moved songs
+        only, so a batch never re-reads the per-song counts of the others.
+        """
+        new_parts = new_parts.persist()
+        held.append(new_parts)
+        old_parts = self._table(parts_name, parts_schema, ids)
+        keyed[parts_name] = (old_parts.join(moved_keys, KEY, "left_anti").unionByName(new_parts), KEY, ids)
+        gone = old_parts.join(moved_keys, KEY, "left_semi").select(
+            *by, *[(-F.col(m)).alias(m) for m in measures])
+        delta = gone.unionByName(new_parts.select(*by, *measures))
+        totals = self._table(totals_name, totals_schema).unionByName(delta)
+        summed = totals.groupBy(*by).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+        return summed.where(F.col(measures[0]) > 0)
 
     def _decade_counts(self, refreshed: DataFrame, touched: DataFrame) -> DataFrame:
         """Old counts minus the touched songs' old buckets plus their new buckets."""
@@ -175,18 +209,15 @@ class SongStore:
 CURRENT_SCHEMA_COLUMNS = [c.split()[0] for c in CURRENT_SCHEMA.split(", ")]
 
 
-def _polarity_from_parts(parts: DataFrame) -> DataFrame:
+def _polarity_from_totals(totals: DataFrame) -> DataFrame:
     pos, neg = F.col("positive"), F.col("negative")
-    return (parts.groupBy("chart_level")
-            .agg(F.sum("negative").cast("bigint").alias("negative"), F.sum("positive").cast("bigint").alias("positive"))
-            .select("chart_level", "negative", "positive", (pos - neg).alias("polarity"),
-                    (F.try_divide(pos, pos + neg) * F.lit(100.0)).alias("percent_positive")))
+    return totals.select("chart_level", "negative", "positive", (pos - neg).alias("polarity"),
+                         (F.try_divide(pos, pos + neg) * F.lit(100.0)).alias("percent_positive"))
 
 
-def _emotions_from_parts(parts: DataFrame) -> DataFrame:
-    counts = parts.groupBy("sentiment").agg(F.sum("n").cast("bigint").alias("n"))
+def _emotions_from_totals(totals: DataFrame) -> DataFrame:
     rank = Window.orderBy(F.col("n").asc(), F.col("sentiment").asc_nulls_first())
-    return counts.withColumn("level", F.row_number().over(rank))
+    return totals.select("sentiment", "n").withColumn("level", F.row_number().over(rank))
 
 
 # -- streams --------------------------------------------------------------------

@@ -1,0 +1,75 @@
+"""The versioned store: whole tables, keyed tables rewritten bucket by bucket, and folding."""
+
+from pyspark.sql import functions as F
+
+from lexiflow.sources.workspace import MAX_SEGMENTS, SnapshotStore, bucket_of
+
+
+def _content(store, name):
+    return {r["k"]: r["v"] for r in store.read(name).collect()}
+
+
+def _buckets_of(spark, keys, n):
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    return sorted({r[0] for r in df.select(bucket_of("k", n)).collect()})
+
+
+def _change(spark, store, model, updates):
+    """Apply ``updates`` (key -> value, None deletes) to the keyed table through touched buckets only."""
+    n = store.table_buckets("t")
+    ids = _buckets_of(spark, list(updates), n)
+    for k, v in updates.items():
+        if v is None:
+            model.pop(k, None)
+        else:
+            model[k] = v
+    rows = [(k, v) for k, v in model.items()]
+    everything = spark.createDataFrame(rows, "k long, v string")
+    content = everything.where(bucket_of("k", n).isin(ids))
+    return store.commit({}, "change", {"t": (content, "k", ids)})
+
+
+def test_keyed_commit_rewrites_touched_buckets_only(spark, scratch):
+    store = SnapshotStore(spark, f"{scratch}/s", buckets=8)
+    model = {}
+    _change(spark, store, model, {k: f"v{k}" for k in range(100)})
+    assert _content(store, "t") == model
+    _change(spark, store, model, {7: "new"})
+    segments = store.tables()["t"]["segments"]
+    assert len(segments) == 2
+    assert segments[-1][1] == _buckets_of(spark, [7], 8)
+    assert _content(store, "t") == model
+    # A reader opened later sees the same version.
+    again = SnapshotStore(spark, f"{scratch}/s")
+    assert again.version == store.version and _content(again, "t") == model
+    assert again.read("t", buckets=_buckets_of(spark, [7], 8)).where(F.col("k") == 7).first()["v"] == "new"
+
+
+def test_emptied_bucket_reads_empty(spark, scratch):
+    store = SnapshotStore(spark, f"{scratch}/s", buckets=4)
+    model = {}
+    _change(spark, store, model, {1: "a", 2: "b", 3: "c"})
+    gone = [k for k in (1, 2, 3) if _buckets_of(spark, [k], 4) == _buckets_of(spark, [1], 4)]
+    _change(spark, store, model, {k: None for k in gone})
+    assert _content(store, "t") == model
+
+
+def test_segments_fold(spark, scratch):
+    store = SnapshotStore(spark, f"{scratch}/s", buckets=32)
+    model = {}
+    _change(spark, store, model, {k: "0" for k in range(64)})
+    for step in range(MAX_SEGMENTS + 4):
+        _change(spark, store, model, {(step * 7) % 64: str(step + 1)})
+        assert len(store.tables()["t"]["segments"]) <= MAX_SEGMENTS
+    assert _content(store, "t") == model
+
+
+def test_whole_tables_and_keyed_commit_together(spark, scratch):
+    store = SnapshotStore(spark, f"{scratch}/s", buckets=4)
+    small = spark.createDataFrame([("x", 1)], "a string, b int")
+    content = spark.createDataFrame([(5, "five")], "k long, v string")
+    version = store.commit({"small": small}, "both", {"t": (content, "k", _buckets_of(spark, [5], 4))})
+    assert version == 1
+    assert store.read("small").collect()[0]["b"] == 1
+    assert _content(store, "t") == {5: "five"}
+    assert store.read("missing") is None
