@@ -8,9 +8,10 @@ sort, then per-partition offsets.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from lexiflow.operators._joins import sized_broadcast
@@ -58,22 +59,33 @@ def dtm_cells(counts: DataFrame, vocab: DataFrame) -> DataFrame:
     return counts.join(terms, "word").select("document", "term_index", "term", "n")
 
 
-def vocabulary_terms(vocab: DataFrame) -> list[str]:
-    """The vocabulary in index order, as the model needs it on the driver."""
-    return [r["term"] for r in vocab.orderBy("term_index").select("term").collect()]
+#: Schema of a written vector table: the vector column read back as MLlib's vector type.
+VECTORS_SCHEMA = T.StructType([T.StructField("document", T.StringType()),
+                               T.StructField("features", VectorUDT())])
 
 
-def dtm_vectors(cells: DataFrame, terms: list[str]) -> DataFrame:
-    """``document, features``: one sparse count vector per document over ``terms``.
+def vector_cells(cells: DataFrame, vocab_size: int) -> DataFrame:
+    """``document, features``: each document's sparse count vector, in its stored form.
 
-    Cells are grouped by document after the (small) count shuffle and
-    expanded back to the document's words for Spark's ``CountVectorizerModel``,
-    which maps them onto the fixed vocabulary order.
+    MLlib stores a vector as ``struct<type, size, indices, values>`` (type 0
+    is sparse).  Each document gathers one ``(term_index, n)`` pair per
+    distinct term - never one entry per occurrence - so a document's list is
+    bounded by the vocabulary, however long the document.  Write the result
+    and read it back with :data:`VECTORS_SCHEMA` (:func:`read_vectors`) to get
+    vectors MLlib can fit.
     """
-    words = (cells.groupBy("document")
-             .agg(F.flatten(F.collect_list(F.array_repeat("term", F.col("n").cast("int")))).alias("_words")))
-    model = CountVectorizerModel.from_vocabulary(terms, inputCol="_words", outputCol="features")
-    return model.transform(words).select("document", "features")
+    pairs = (cells.groupBy("document")
+             .agg(F.array_sort(F.collect_list(F.struct("term_index", F.col("n").cast("double").alias("n"))))
+                  .alias("_pairs")))
+    vector = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(vocab_size).cast("int").alias("size"),
+                      F.col("_pairs.term_index").cast("array<int>").alias("indices"),
+                      F.col("_pairs.n").alias("values"))
+    return pairs.select("document", vector.alias("features"))
+
+
+def read_vectors(spark, path: str) -> DataFrame:
+    """A written vector table with ``features`` typed as MLlib vectors."""
+    return spark.read.schema(VECTORS_SCHEMA).parquet(path)
 
 
 def dtm_summary(counts: DataFrame) -> DataFrame:

@@ -41,6 +41,8 @@ class MatrixRun:
     vectors: str
 
     def read(self, spark: SparkSession, what: str) -> DataFrame:
+        if what == "vectors":
+            return dtm.read_vectors(spark, self.vectors)
         return spark.read.parquet(getattr(self, what))
 
 
@@ -66,8 +68,7 @@ def build_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     vocab = spark.read.parquet(run.vocabulary)
     workspace.write_table(dtm.dtm_cells(counts, vocab), run.cells)
     cells = spark.read.parquet(run.cells)
-    terms = dtm.vocabulary_terms(vocab)
-    vectors = (dtm.dtm_vectors(cells.select("document", "term", "n"), terms)
+    vectors = (dtm.vector_cells(cells.select("document", "term_index", "n"), vocab.count())
                .repartition(MATRIX_PARTITIONS, "document").sortWithinPartitions("document"))
     workspace.write_table(vectors, run.vectors)
     _MATRICES[key] = run

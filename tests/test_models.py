@@ -1,5 +1,7 @@
 """Document-term matrix, k-means and the post-model tables on hand-made inputs."""
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ def matrix(spark, tokens):
     counts = dtm.doc_term_counts(dtm.clean_source_tokens(tokens))
     vocab = dtm.vocabulary(counts).persist()
     cells = dtm.dtm_cells(counts, vocab).persist()
-    vectors = dtm.dtm_vectors(cells, dtm.vocabulary_terms(vocab)).coalesce(1).persist()
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/vectors"
+    dtm.vector_cells(cells, vocab.count()).coalesce(1).write.parquet(path)
+    vectors = dtm.read_vectors(spark, path).persist()
     return counts, vocab, cells, vectors
 
 
