@@ -80,7 +80,7 @@ def _token_rows(spark, values, cleaned):
 
 
 def test_raw_text_tokens_equal_cleaned_tokens(spark):
-    # The Kelvin sign and dotted capital I lower-case to ASCII letters, so
+    # Made-up text.  The Kelvin sign and dotted capital I lower-case to ASCII letters, so
     # words must be found before lower-casing for the two paths to agree.
     values = ["Won't you DON'T it's 4ever", "Kelvin İstanbul cafés", "a\U0001F600b c",
               "", None, "I'm, we'd  they've\ttheir's", "WON'T can't Can't"]
