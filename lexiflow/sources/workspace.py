@@ -51,9 +51,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 #: Partition column of a keyed table's segments: the hash bucket of its key.
 BUCKET = "_bucket"
 
-#: Segments a keyed table may have before a commit folds them into one.
+#: Segments a keyed table may have before a commit folds them into one.  A
+#: table records, one character per bucket, the hex number of the segment
+#: holding it, so a log line grows with the bucket count only.
 MAX_SEGMENTS = 16
 
+#: Owner mark of a bucket no segment holds yet.
+NO_SEGMENT = "-"
+
 
 def bucket_of(key, buckets: int) -> Column:
     """The hash bucket (0 .. buckets - 1) of ``key``, the same on every run and machine."""
@@ -129,11 +134,16 @@ class SnapshotStore:
             reader = reader.schema(schema)
         return reader.parquet(spec)
 
+    def segments(self, name: str) -> list[tuple[str, list[int]]]:
+        """The segments of keyed table ``name``: each folder with the buckets it holds."""
+        spec = self.tables().get(name)
+        return _segment_buckets(spec) if isinstance(spec, dict) else []
+
     def _read_keyed(self, spec: dict, wanted: set | None) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(spec["schema"]))
         stored = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
         parts = []
-        for path, live in spec["segments"]:
+        for path, live in _segment_buckets(spec):
             ids = sorted(live if wanted is None else set(live) & wanted)
             if ids:
                 segment = self.spark.read.schema(stored).parquet(path)
@@ -168,19 +178,36 @@ class SnapshotStore:
     def _write_keyed(self, name: str, old, df: DataFrame, key: str, ids, version: int) -> dict:
         buckets = old["buckets"] if isinstance(old, dict) else self.buckets
         ids = sorted(set(ids))
-        segments = []
-        if isinstance(old, dict):
-            segments = [[path, [b for b in live if b not in set(ids)]] for path, live in old["segments"]]
-            segments = [seg for seg in segments if seg[1]]
-            if len(segments) + 1 > MAX_SEGMENTS:
-                rest = self._read_keyed({**old, "segments": segments}, None)
-                df = rest.unionByName(df)
-                ids = sorted(set(ids).union(*[set(live) for _, live in segments]))
-                segments = []
+        paths = list(old["segments"]) if isinstance(old, dict) else []
+        owner = list(old["owner"]) if isinstance(old, dict) else [NO_SEGMENT] * buckets
+        for b in ids:
+            owner[b] = NO_SEGMENT
+        # Segments left holding no bucket are dropped from the table.
+        kept = sorted({int(c, 16) for c in owner if c != NO_SEGMENT})
+        renumber = {was: f"{i:x}" for i, was in enumerate(kept)}
+        paths = [paths[i] for i in kept]
+        owner = [c if c == NO_SEGMENT else renumber[int(c, 16)] for c in owner]
+        if len(paths) + 1 > MAX_SEGMENTS:
+            rest = self._read_keyed({**old, "segments": paths, "owner": "".join(owner)}, None)
+            df = rest.unionByName(df)
+            ids = sorted(set(ids) | {b for b, c in enumerate(owner) if c != NO_SEGMENT})
+            paths, owner = [], [NO_SEGMENT] * buckets
         path = f"{self.root}/{name}/{version:010d}-{uuid.uuid4().hex}"
         # Rebalanced on the bucket: about one file per bucket, and adaptive
         # execution splits a bucket too large for one task.
         bucketed = df.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", BUCKET)
         write_table(bucketed, path, [BUCKET])
-        segments.append([path, ids])
-        return {"key": key, "buckets": buckets, "schema": df.schema.json(), "segments": segments}
+        for b in ids:
+            owner[b] = f"{len(paths):x}"
+        paths.append(path)
+        return {"key": key, "buckets": buckets, "schema": df.schema.json(), "segments": paths,
+                "owner": "".join(owner)}
+
+
+def _segment_buckets(spec: dict) -> list[tuple[str, list[int]]]:
+    """Each segment folder of a keyed table spec with the bucket numbers it holds."""
+    held: dict[int, list[int]] = {}
+    for b, c in enumerate(spec["owner"]):
+        if c != NO_SEGMENT:
+            held.setdefault(int(c, 16), []).append(b)
+    return [(path, held.get(i, [])) for i, path in enumerate(spec["segments"])]

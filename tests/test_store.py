@@ -35,9 +35,10 @@ def test_keyed_commit_rewrites_touched_buckets_only(spark, scratch):
     _change(spark, store, model, {k: f"v{k}" for k in range(100)})
     assert _content(store, "t") == model
     _change(spark, store, model, {7: "new"})
-    segments = store.tables()["t"]["segments"]
+    segments = store.segments("t")
     assert len(segments) == 2
     assert segments[-1][1] == _buckets_of(spark, [7], 8)
+    assert len(store.tables()["t"]["owner"]) == 8
     assert _content(store, "t") == model
     # A reader opened later sees the same version.
     again = SnapshotStore(spark, f"{scratch}/s")
@@ -60,7 +61,7 @@ def test_segments_fold(spark, scratch):
     _change(spark, store, model, {k: "0" for k in range(64)})
     for step in range(MAX_SEGMENTS + 4):
         _change(spark, store, model, {(step * 7) % 64: str(step + 1)})
-        assert len(store.tables()["t"]["segments"]) <= MAX_SEGMENTS
+        assert len(store.segments("t")) <= MAX_SEGMENTS
     assert _content(store, "t") == model
 
 

@@ -72,7 +72,7 @@ def test_stream_restart_matches_batch(spark, scratch):
     assert store.store.version == first_version + 3
     # The last micro-batch held one song, so it rewrote one bucket of each keyed table.
     for name in ("current", "seen", "tokens", "polarity_parts", "emotion_parts"):
-        assert len(store.store.tables()[name]["segments"][-1][1]) == 1, name
+        assert len(store.store.segments(name)[-1][1]) == 1, name
 
     all_rows = batches[0]
     for b in batches[1:]:
