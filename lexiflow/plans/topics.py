@@ -125,11 +125,16 @@ def fit_topic_model(spark: SparkSession, data_dir: str, k: int = topics.TOPICS,
     matrix = build_matrix(spark, data_dir)
     out = out_dir or workspace.run_folder(spark, "lda")
     run = TopicRun(matrix, f"{out}/model", f"{out}/beta", f"{out}/gamma")
-    vectors = matrix.read(spark, "vectors")
-    model = topics.fit_lda(vectors, k=k, seed=seed)
-    model.write().save(run.model)
-    workspace.write_table(topics.topic_terms(model, matrix.read(spark, "vocabulary")), run.beta)
-    workspace.write_table(topics.document_topics(model, vectors), run.gamma)
+    # Every optimizer pass reads all vectors: keep them in executor memory (or
+    # local disk) for the fit; a lost block is re-read from the written matrix.
+    vectors = matrix.read(spark, "vectors").persist()
+    try:
+        model = topics.fit_lda(vectors, k=k, seed=seed)
+        model.write().save(run.model)
+        workspace.write_table(topics.topic_terms(model, matrix.read(spark, "vocabulary")), run.beta)
+        workspace.write_table(topics.document_topics(model, vectors), run.gamma)
+    finally:
+        vectors.unpersist()
     _LDA_RUNS[key] = run
     return run
 
@@ -200,10 +205,13 @@ def fit_cluster_model(spark: SparkSession, data_dir: str, k: int = clusters.CLUS
     matrix = build_matrix(spark, data_dir)
     out = out_dir or workspace.run_folder(spark, "kmeans")
     run = ClusterRun(matrix, k, f"{out}/model", f"{out}/assignments")
-    vectors = matrix.read(spark, "vectors")
-    model = clusters.fit_kmeans(vectors, k=k, seed=seed)
-    model.write().save(run.model)
-    workspace.write_table(clusters.document_clusters(model, vectors), run.assignments)
+    vectors = matrix.read(spark, "vectors").persist()
+    try:
+        model = clusters.fit_kmeans(vectors, k=k, seed=seed)
+        model.write().save(run.model)
+        workspace.write_table(clusters.document_clusters(model, vectors), run.assignments)
+    finally:
+        vectors.unpersist()
     _KMEANS_RUNS[key] = run
     return run
 
