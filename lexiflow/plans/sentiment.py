@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexiflow.operators import coverage, lexicon as lex_ops, relations, sentiment
-from lexiflow.plans.songs import kept_token_table, lyric_token_table
+from lexiflow.plans.songs import lyric_token_table, shared_token_table
 from lexiflow.sources import tables
 
 #: The polarity lexicon used for chart and year polarity.
@@ -18,12 +18,12 @@ def normalized_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bing_matches(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     """Kept occurrences joined to every polarity-lexicon entry of their word."""
-    return sentiment.tag_sentiment(kept_token_table(spark, data_dir), tables.read_lexicon(spark, data_dir),
+    return sentiment.tag_sentiment(shared_token_table(spark, data_dir), tables.read_lexicon(spark, data_dir),
                                    POLARITY_LEXICON, columns)
 
 
 def emotion_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment.emotion_tokens(kept_token_table(spark, data_dir), tables.read_lexicon(spark, data_dir),
+    return sentiment.emotion_tokens(shared_token_table(spark, data_dir), tables.read_lexicon(spark, data_dir),
                                     columns=["doc_id", "pos", "decade", "chart_level"])
 
 
@@ -46,15 +46,15 @@ def lexicon_lookup(spark: SparkSession, data_dir: str, words=("happy", "ecstatic
 
 
 def lexicon_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coverage.lexicon_match_counts(kept_token_table(spark, data_dir), normalized_lexicon(spark, data_dir))
+    return coverage.lexicon_match_counts(shared_token_table(spark, data_dir), normalized_lexicon(spark, data_dir))
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coverage.lexicon_coverage(kept_token_table(spark, data_dir), normalized_lexicon(spark, data_dir))
+    return coverage.lexicon_coverage(shared_token_table(spark, data_dir), normalized_lexicon(spark, data_dir))
 
 
 def approximate_lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coverage.approximate_lexicon_coverage(kept_token_table(spark, data_dir),
+    return coverage.approximate_lexicon_coverage(shared_token_table(spark, data_dir),
                                                  normalized_lexicon(spark, data_dir))
 
 
@@ -70,7 +70,7 @@ def word_form_coverage(spark: SparkSession, data_dir: str, pattern: str = "sex")
 
 def sentiment_tagging(spark: SparkSession, data_dir: str, lexicons=None) -> DataFrame:
     """Each kept occurrence with every normalised entry of its word in ``lexicons`` (all by default)."""
-    tagged = sentiment.tag_sentiment(kept_token_table(spark, data_dir), normalized_lexicon(spark, data_dir),
+    tagged = sentiment.tag_sentiment(shared_token_table(spark, data_dir), normalized_lexicon(spark, data_dir),
                                      lexicons, ["doc_id", "pos"])
     return tagged.select("doc_id", "pos", "word", "sentiment", "lexicon")
 

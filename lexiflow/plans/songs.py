@@ -48,6 +48,28 @@ def kept_token_table(spark: SparkSession, data_dir: str, attributes: list[str] |
                                  attributes=attributes, text_col="text", cleaned=False)
 
 
+#: Written token tables by (application, data folder).
+_TOKEN_TABLES: dict = {}
+
+
+def shared_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tidy token table, written once per application and data folder, then read.
+
+    Every job over kept tokens reads this table, so the songs are merged,
+    cleaned and tokenised once however many jobs follow, and each job scans
+    only the token columns it uses.  The table is written below
+    ``spark.checkpoint.dir``, so it outlives any executor; a new application
+    builds it afresh from the folder's current tables.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    path = _TOKEN_TABLES.get(key)
+    if path is None:
+        path = f"{workspace.run_folder(spark, 'kept_tokens')}/kept_tokens"
+        workspace.write_table(kept_token_table(spark, data_dir), path)
+        _TOKEN_TABLES[key] = path
+    return spark.read.schema(schemas.KEPT_TOKENS).parquet(path)
+
+
 # -- corpus jobs ------------------------------------------------------------
 
 def corpus_preparation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,10 +148,15 @@ def listed_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kept_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the tidy token table, write it for reuse, and return the written table."""
-    out = out_dir or workspace.run_folder(spark, "kept_tokens")
-    workspace.write_table(kept_token_table(spark, data_dir), f"{out}/kept_tokens")
-    return spark.read.parquet(f"{out}/kept_tokens")
+    """Build the tidy token table, write it for reuse, and return the written table.
+
+    Without ``out_dir`` this is the application's shared token table
+    (:func:`shared_token_table`), which the sentiment jobs read.
+    """
+    if out_dir is None:
+        return shared_token_table(spark, data_dir)
+    workspace.write_table(kept_token_table(spark, data_dir), f"{out_dir}/kept_tokens")
+    return spark.read.schema(schemas.KEPT_TOKENS).parquet(f"{out_dir}/kept_tokens")
 
 
 # -- song counts --------------------------------------------------------------
@@ -143,11 +170,11 @@ def decade_chart_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexical_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diversity.lexical_diversity(kept_token_table(spark, data_dir))
+    return diversity.lexical_diversity(shared_token_table(spark, data_dir))
 
 
 def approximate_lexical_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diversity.approximate_lexical_diversity(kept_token_table(spark, data_dir))
+    return diversity.approximate_lexical_diversity(shared_token_table(spark, data_dir))
 
 
 def diversity_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexiflow.operators import sentiment, trends
 from lexiflow.plans.sentiment import POLARITY_LEXICON, year_polarity
-from lexiflow.plans.songs import kept_token_table
+from lexiflow.plans.songs import shared_token_table
 from lexiflow.sources import tables, workspace
 
 SPAN = 0.75
@@ -33,15 +33,13 @@ def loess_polarity_trend(spark: SparkSession, data_dir: str, span: float = SPAN,
 
 
 def polarity_trend_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the token table once, then write yearly polarity and both trend tables.
+    """Read the written token table, then write yearly polarity and both trend tables.
 
     Each trend reads the written yearly table, so the token work runs once.
     Returns the yearly polarity table.
     """
     out = out_dir or workspace.run_folder(spark, "polarity_trend_report")
-    kept = kept_token_table(spark, data_dir, attributes=["year"])
-    workspace.write_table(kept, f"{out}/tokens")
-    tokens = spark.read.parquet(f"{out}/tokens")
+    tokens = shared_token_table(spark, data_dir).select("word", "year")
     tagged = sentiment.tag_sentiment(tokens, tables.read_lexicon(spark, data_dir), POLARITY_LEXICON, ["year"])
     workspace.write_table(sentiment.polarity_by_year(tagged).coalesce(1), f"{out}/year_polarity")
     yearly = spark.read.parquet(f"{out}/year_polarity")

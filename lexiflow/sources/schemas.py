@@ -80,6 +80,10 @@ CORPUS_COLUMNS = [f.name for f in CORPUS.fields]
 #: Song attributes carried on every kept token.
 TOKEN_ATTRIBUTES = ["song", "year", "album", "peak", "us_pop", "us_rnb", "decade", "chart_level", "charted"]
 
+#: The written tidy token table.
+KEPT_TOKENS = ("doc_id BIGINT, pos INT, word STRING, song STRING, year INT, album STRING, peak INT, "
+               "us_pop STRING, us_rnb STRING, decade STRING, chart_level STRING, charted STRING")
+
 TABLES = {
     "songs": SONGS,
     "source_tokens": SOURCE_TOKENS,
