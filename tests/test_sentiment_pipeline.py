@@ -128,3 +128,14 @@ def test_year_polarity(spark, folder):
                    2016: (0, 2, 2, True), None: (2, 0, -2, False)}
     report = trends.polarity_trend_report(spark, folder)
     assert report.count() == len(got)
+
+
+def test_token_table_written_once_and_equal_to_lazy_build(spark, folder):
+    first = songs.shared_token_table(spark, folder)
+    again = songs.shared_token_table(spark, folder)
+    assert first.inputFiles() == again.inputFiles()
+    cols = first.columns
+    lazy = songs.kept_token_table(spark, folder).select(*cols)
+    assert _rows(first, *cols) == _rows(lazy, *cols)
+    assert sentiment.chart_level_polarity(spark, folder).count() >= 1
+    assert songs.shared_token_table(spark, folder).inputFiles() == first.inputFiles()
