@@ -19,9 +19,34 @@ from lexiflow.sources import csv, schemas, tables, workspace
 
 # -- shared building blocks -------------------------------------------------
 
+#: Written tables by (table, application, data folder).
+_SHARED: dict = {}
+
+
+def _shared(spark: SparkSession, data_dir: str, name: str, build, schema) -> DataFrame:
+    """``build()`` written once per application and data folder below the shared folder, then read.
+
+    The written copy outlives any executor; a new application builds it
+    afresh from the folder's current tables.
+    """
+    key = (name, spark.sparkContext.applicationId, data_dir)
+    path = _SHARED.get(key)
+    if path is None:
+        path = f"{workspace.run_folder(spark, name)}/{name}"
+        workspace.write_table(build(), path)
+        _SHARED[key] = path
+    return spark.read.schema(schema).parquet(path)
+
+
 def current_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest delivered version of each song (all nine song columns)."""
-    return latest_versions(tables.read_songs(spark, data_dir))
+    """The latest delivered version of each song (all nine song columns).
+
+    Merging the deliveries sorts all of their text, so it runs once per
+    application and folder; every corpus and token job reads the written
+    table.
+    """
+    return _shared(spark, data_dir, "current_songs",
+                   lambda: latest_versions(tables.read_songs(spark, data_dir)), schemas.SONGS)
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,33 +66,22 @@ def lyric_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kept_token_table(spark: SparkSession, data_dir: str, attributes: list[str] | None = None) -> DataFrame:
-    """The tidy token table, built lazily (not written)."""
+    """The tidy token table as a plan over the written current songs (not itself written)."""
     return token_ops.kept_tokens(token_corpus(spark, data_dir),
                                  tables.read_stop_words(spark, data_dir),
                                  tables.read_custom_words(spark, data_dir),
                                  attributes=attributes, text_col="text", cleaned=False)
 
 
-#: Written token tables by (application, data folder).
-_TOKEN_TABLES: dict = {}
-
-
 def shared_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tidy token table, written once per application and data folder, then read.
 
-    Every job over kept tokens reads this table, so the songs are merged,
-    cleaned and tokenised once however many jobs follow, and each job scans
-    only the token columns it uses.  The table is written below
-    ``spark.checkpoint.dir``, so it outlives any executor; a new application
-    builds it afresh from the folder's current tables.
+    Every job over kept tokens reads this table, so the songs are cleaned
+    and tokenised once however many jobs follow, and each job scans only the
+    token columns it uses.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
-    path = _TOKEN_TABLES.get(key)
-    if path is None:
-        path = f"{workspace.run_folder(spark, 'kept_tokens')}/kept_tokens"
-        workspace.write_table(kept_token_table(spark, data_dir), path)
-        _TOKEN_TABLES[key] = path
-    return spark.read.schema(schemas.KEPT_TOKENS).parquet(path)
+    return _shared(spark, data_dir, "kept_tokens", lambda: kept_token_table(spark, data_dir),
+                   schemas.KEPT_TOKENS)
 
 
 # -- corpus jobs ------------------------------------------------------------
