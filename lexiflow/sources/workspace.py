@@ -69,10 +69,11 @@ class SnapshotStore:
     """A group of tables committed together, one version at a time.
 
     Each commit writes the new content of the changed tables to fresh folders,
-    then appends one line to the store's log naming the folders of every
-    table.  Readers follow the newest log line, so a commit is all-or-nothing:
-    a job stopped before the log line is written leaves the previous version
-    in force, and the unfinished folders are never read.  Nothing is deleted.
+    then writes one log entry, in a folder named by its version, naming the
+    folders of every table.  Readers list the log and read only the newest
+    entry, so a commit is all-or-nothing: a job stopped before its entry is
+    written leaves the previous version in force, and the unfinished folders
+    are never read.  Nothing is deleted.
 
     A *keyed* table is split into ``buckets`` hash buckets of its key.  A
     commit passes the complete new content of only the buckets it touches;
@@ -93,14 +94,29 @@ class SnapshotStore:
         self._log = f"{self.root}/_log"
         self._head = None
 
-    def refresh(self):
-        """Re-read the log (another writer may have committed since)."""
+    def _newest_version(self) -> int:
+        """The greatest committed version, from a listing of the log (no entry is read).
+
+        Each entry lives in a folder named by its zero-padded version; a
+        folder whose write did not finish holds no visible file and is skipped.
+        """
         try:
-            log = self.spark.read.schema(self._LOG_SCHEMA).json(self._log)
-            row = log.orderBy(F.desc("version")).select("version", "tables").first()
+            listing = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                       .option("pathGlobFilter", "*.json").load(self._log))
         except AnalysisException:
-            row = None
-        self._head = (0, {}) if row is None else (row["version"], json.loads(row["tables"]))
+            return 0
+        found = listing.select(F.max(F.regexp_extract("path", r"/(\d{10})/[^/]+$", 1).cast("long"))).first()[0]
+        return found or 0
+
+    def refresh(self):
+        """Re-read the newest log entry (another writer may have committed since)."""
+        version = self._newest_version()
+        if version == 0:
+            self._head = (0, {})
+            return self._head
+        row = (self.spark.read.schema(self._LOG_SCHEMA).json(f"{self._log}/{version:010d}")
+               .select("version", "tables").first())
+        self._head = (row["version"], json.loads(row["tables"]))
         return self._head
 
     def _latest(self):
@@ -171,7 +187,9 @@ class SnapshotStore:
             tables[name] = self._write_keyed(name, tables.get(name), df, key, ids, version)
         entry = self.spark.createDataFrame(
             [(version, json.dumps(tables, sort_keys=True), note)], self._LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self._log)
+        # One folder per version: a second writer committing the same version
+        # finds the folder taken and fails instead of overwriting.
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self._log}/{version:010d}")
         self._head = (version, tables)
         return version
 

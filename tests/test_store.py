@@ -1,5 +1,8 @@
 """The versioned store: whole tables, keyed tables rewritten bucket by bucket, and folding."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from lexiflow.sources.workspace import MAX_SEGMENTS, SnapshotStore, bucket_of
@@ -74,3 +77,18 @@ def test_whole_tables_and_keyed_commit_together(spark, scratch):
     assert store.read("small").collect()[0]["b"] == 1
     assert _content(store, "t") == {5: "five"}
     assert store.read("missing") is None
+
+
+def test_stale_writer_fails_and_unfinished_entry_is_skipped(spark, scratch):
+    a = SnapshotStore(spark, f"{scratch}/s", buckets=4)
+    b = SnapshotStore(spark, f"{scratch}/s", buckets=4)
+    assert a.version == 0 and b.version == 0
+    one = spark.createDataFrame([("a",)], "v string")
+    a.commit({"t": one})
+    with pytest.raises(Exception):
+        b.commit({"t": spark.createDataFrame([("b",)], "v string")})
+    # An entry folder whose write never finished holds no visible file.
+    os.makedirs(f"{scratch}/s/_log/0000000002/_temporary/0")
+    reader = SnapshotStore(spark, f"{scratch}/s")
+    assert reader.version == 1
+    assert [r["v"] for r in reader.read("t").collect()] == ["a"]
