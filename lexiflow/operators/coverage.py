@@ -27,7 +27,7 @@ def lexicon_match_counts(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def _coverage(words_in_lyrics, matches: DataFrame, lexicon: DataFrame) -> DataFrame:
     every = Window.partitionBy()  # one row per matched lexicon: a handful of rows
-    return (matches.join(F.broadcast(lexicon_sizes(lexicon)), "lexicon")
+    return (matches.join(sized_broadcast(lexicon_sizes(lexicon)), "lexicon")
             .select("lexicon",
                     words_in_lyrics.alias("words_in_lyrics"),
                     "word_in_lexicon",

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.operators._joins import sized_broadcast
+
 #: Lexicons left out of polarity work (a finance lexicon).
 EXCLUDED_LEXICONS = ("loughran",)
 
@@ -49,7 +51,7 @@ def lexicon_sizes(lexicon: DataFrame) -> DataFrame:
 
 def with_lexicon_size(lexicon: DataFrame) -> DataFrame:
     """Every entry with its lexicon's distinct word count; ``score`` dropped."""
-    return (lexicon.join(F.broadcast(lexicon_sizes(lexicon)), "lexicon")
+    return (lexicon.join(sized_broadcast(lexicon_sizes(lexicon)), "lexicon")
             .select("word", "sentiment", "lexicon", "word_in_lexicon"))
 
 
