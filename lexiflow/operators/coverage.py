@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lexiflow.operators._joins import sized_broadcast
-from lexiflow.operators.diversity import HLL_LG_K
 from lexiflow.operators.lexicon import lexicon_sizes
 
 
+#: Precision of the corpus-wide sketches (log2 of the HLL register count): one
+#: vocabulary-sized set per lexicon, so a finer sketch than per-title counts.
+COVERAGE_LG_K = 14
+
+
 def _lexicon_words(lexicon: DataFrame) -> DataFrame:
     return lexicon.select("word", "lexicon").distinct()
 
@@ -51,7 +55,7 @@ def lexicon_coverage(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     return _coverage(size, matches, lexicon)
 
 
-def approximate_lexicon_coverage(tokens: DataFrame, lexicon: DataFrame, lg_k: int = 14) -> DataFrame:
+def approximate_lexicon_coverage(tokens: DataFrame, lexicon: DataFrame, lg_k: int = COVERAGE_LG_K) -> DataFrame:
     """As :func:`lexicon_coverage` with HLL sketch estimates of the distinct counts.
 
     Sketches merge map-side, so neither the vocabulary nor the matches are
