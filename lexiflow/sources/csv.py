@@ -9,7 +9,10 @@ round trip; the string ``NA`` reads back as NULL.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexiflow.sources import schemas
@@ -48,3 +51,64 @@ def read_token_csv(spark: SparkSession, path: str, schema: T.StructType = schema
     return (spark.read.schema(schema)
             .options(**_COMMON, multiLine="false", mode="FAILFAST")
             .csv(path))
+
+
+def syntactic_name(name: str) -> str:
+    """A header made usable as a column name the way lyrics exports are usually read.
+
+    Each character other than a letter, digit, dot or underscore becomes a
+    dot (``US R&B`` -> ``US.R.B``); a name that is empty or starts with a
+    digit, dot-digit or underscore gets an ``X`` in front.
+    """
+    out = re.sub(r"[^A-Za-z0-9._]", ".", name)
+    if out == "" or re.match(r"^(\d|\.\d|_)", out):
+        out = "X" + out
+    return out
+
+
+def read_raw_lyrics_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A raw lyrics export: header row, quoted line breaks and doubled quotes, ``NA`` as missing.
+
+    Every value is read as a string - no schema inference pass over the
+    files - and the headers are made syntactic (:func:`syntactic_name`).
+    :func:`select_corpus` casts the columns it keeps.  Quoted line breaks need
+    the multi-line parser, so each file is read by one task; large exports
+    should arrive as many files.
+    """
+    raw = (spark.read.options(header="true", multiLine="true", quote='"', escape='"', nullValue="NA",
+                              mode="FAILFAST")
+           .csv(path))
+    renamed = raw.toDF(*[syntactic_name(c) for c in raw.columns])
+    return renamed.select("*", F.col("_metadata.file_modification_time").alias("_loaded_at"))
+
+
+#: Raw export column -> song table column, for the columns the corpus keeps.
+RAW_LYRICS_COLUMNS = {
+    "text": "text",
+    "song": "song",
+    "year": "year",
+    "album": "album",
+    "peak": "peak",
+    "US.Pop": "us_pop",
+    "US.R.B": "us_rnb",
+}
+
+
+def select_corpus(raw: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Raw export rows as song deliveries: the kept columns renamed and typed, one row each.
+
+    Every row is kept as its own song: ``doc_id`` is unique within one load
+    (write the result before reusing it, as ids are not stable across
+    loads), and ``added_at`` is the modification time of the file the row
+    came from.  A ``year`` or ``peak`` that is not a whole number reads as NULL.
+    """
+    mapping = RAW_LYRICS_COLUMNS if mapping is None else mapping
+    cols = {target: F.col(f"`{source}`") for source, target in mapping.items()}
+    types = {f.name: f.dataType for f in schemas.SONGS.fields}
+    return raw.select(
+        F.monotonically_increasing_id().alias("doc_id"),
+        *[F.expr(f"try_cast(`{source}` AS {types[target].simpleString()})").alias(target)
+          if types[target] != T.StringType() else cols[target].alias(target)
+          for source, target in mapping.items()],
+        F.col("_loaded_at").alias("added_at"),
+    ).select(*schemas.SONG_COLUMNS)

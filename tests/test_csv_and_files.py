@@ -37,3 +37,29 @@ def test_folder_catalog(spark, scratch):
 def test_catalog_never_reads_bytes(spark, data_root):
     plan = catalog.cover_catalog(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan
+
+
+def test_raw_lyrics_export(spark, scratch):
+    from lexiflow.operators.corpus import prepare_corpus
+
+    # A made-up raw export: an unnamed row-number column, spaces and '&' in
+    # headers, a quoted line break, doubled quotes and NA values.
+    os.makedirs(f"{scratch}/raw")
+    with open(f"{scratch}/raw/export.csv", "w") as fh:
+        fh.write('"","text","artist","song","year","album","peak","US Pop","US R&B"\n')
+        fh.write('"1","I won\'t cry,\nI ""can\'t"" cry","someone","Alpha","1979","First","2","3","NA"\n')
+        fh.write('"2","Dark rain","someone","Beta","NA","NA","NA","NA","NA"\n')
+        fh.write('"3","Dark rain","someone","Beta","NA","NA","NA","NA","NA"\n')
+    raw = csv.read_raw_lyrics_csv(spark, f"{scratch}/raw")
+    assert {"US.Pop", "US.R.B", "text", "song"} <= set(raw.columns)
+    songs = csv.select_corpus(raw)
+    assert songs.columns == schemas.SONG_COLUMNS
+    rows = sorted(songs.collect(), key=lambda r: r["song"])
+    assert len(rows) == 3 and len({r["doc_id"] for r in rows}) == 3
+    alpha = rows[0]
+    assert alpha["text"] == "I won't cry,\nI \"can't\" cry"
+    assert (alpha["year"], alpha["peak"], alpha["us_pop"], alpha["us_rnb"]) == (1979, 2, "3", None)
+    assert rows[1]["year"] is None and rows[1]["album"] is None and rows[1]["added_at"] is not None
+    corpus = {r["song"]: r for r in prepare_corpus(songs).collect()}
+    assert corpus["Alpha"]["lyrics"] == "i will not cry  i  can not  cry"
+    assert (corpus["Alpha"]["decade"], corpus["Alpha"]["chart_level"]) == ("1970s", "Top 10")
