@@ -35,7 +35,9 @@ def tokenize(df: DataFrame, text_col: str = "lyrics", keep: list[str] | None = N
 
 
 def _word_list(words: DataFrame, col: str = "word") -> DataFrame:
-    return words.select(F.col(col).alias("word")).where(F.col("word").isNotNull()).distinct()
+    """The listed words, NULLs dropped.  Repeats stay: an anti join ignores them,
+    and deduplicating a small list would cost a shuffle."""
+    return words.select(F.col(col).alias("word")).where(F.col("word").isNotNull())
 
 
 def drop_listed_words(tokens: DataFrame, words: DataFrame, col: str = "word") -> DataFrame:
@@ -64,6 +66,6 @@ def kept_tokens(corpus: DataFrame, stop_words: DataFrame, custom_words: DataFram
     """
     attributes = TOKEN_ATTRIBUTES if attributes is None else attributes
     tokens = drop_short_words(tokenize(corpus, text_col, ["doc_id"] + attributes, cleaned), min_len)
-    unwanted = _word_list(stop_words).unionByName(_word_list(custom_words)).distinct()
+    unwanted = _word_list(stop_words).unionByName(_word_list(custom_words))
     kept = tokens.join(sized_broadcast(unwanted), "word", "left_anti")
     return kept.select("doc_id", "pos", "word", *attributes)
