@@ -129,10 +129,17 @@ class SnapshotStore:
     def tables(self) -> dict:
         return self._latest()[1]
 
-    def table_buckets(self, name: str) -> int:
-        """The bucket count of keyed table ``name`` (the store's default before its first commit)."""
-        spec = self.tables().get(name)
-        return spec["buckets"] if isinstance(spec, dict) else self.buckets
+    def key_buckets(self) -> int:
+        """The bucket count of every keyed table in the store.
+
+        It is fixed by the first keyed table written; until then it is the
+        count the store was opened with.  One count for all tables keeps the
+        bucket numbers of a batch valid for each of them.
+        """
+        counts = {spec["buckets"] for spec in self.tables().values() if isinstance(spec, dict)}
+        if len(counts) > 1:
+            raise ValueError(f"keyed tables of {self.root} disagree on their bucket count: {sorted(counts)}")
+        return counts.pop() if counts else self.buckets
 
     def read(self, name: str, schema=None, buckets=None) -> DataFrame | None:
         """The committed content of table ``name``, or None before its first commit.
@@ -194,7 +201,7 @@ class SnapshotStore:
         return version
 
     def _write_keyed(self, name: str, old, df: DataFrame, key: str, ids, version: int) -> dict:
-        buckets = old["buckets"] if isinstance(old, dict) else self.buckets
+        buckets = self.key_buckets()
         ids = sorted(set(ids))
         paths = list(old["segments"]) if isinstance(old, dict) else []
         owner = list(old["owner"]) if isinstance(old, dict) else [NO_SEGMENT] * buckets

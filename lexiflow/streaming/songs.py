@@ -117,7 +117,7 @@ class SongStore:
         held = [batch]
         try:
             # The buckets holding the batch's songs: at most ``buckets`` numbers.
-            n_buckets = self.store.table_buckets("current")
+            n_buckets = self.store.key_buckets()
             ids = [r[0] for r in batch.select(bucket_of(KEY, n_buckets)).distinct().collect()]
             old_current = self._table("current", CURRENT_SCHEMA, ids)
             old_seen = self._table("seen", SEEN_SCHEMA, ids)

@@ -19,7 +19,7 @@ def _buckets_of(spark, keys, n):
 
 def _change(spark, store, model, updates):
     """Apply ``updates`` (key -> value, None deletes) to the keyed table through touched buckets only."""
-    n = store.table_buckets("t")
+    n = store.key_buckets()
     ids = _buckets_of(spark, list(updates), n)
     for k, v in updates.items():
         if v is None:
@@ -92,3 +92,17 @@ def test_stale_writer_fails_and_unfinished_entry_is_skipped(spark, scratch):
     reader = SnapshotStore(spark, f"{scratch}/s")
     assert reader.version == 1
     assert [r["v"] for r in reader.read("t").collect()] == ["a"]
+
+
+def test_bucket_count_fixed_by_first_keyed_table(spark, scratch):
+    first = SnapshotStore(spark, f"{scratch}/s", buckets=4)
+    model = {}
+    _change(spark, first, model, {1: "a"})
+    # Reopened with another count, the store keeps the one its tables use,
+    # also for a keyed table it writes for the first time.
+    again = SnapshotStore(spark, f"{scratch}/s", buckets=32)
+    assert again.key_buckets() == 4
+    content = spark.createDataFrame([(9, "z")], "k long, v string")
+    again.commit({}, "new table", {"u": (content, "k", _buckets_of(spark, [9], 4))})
+    assert again.tables()["u"]["buckets"] == 4
+    assert {r["k"]: r["v"] for r in again.read("u").collect()} == {9: "z"}
