@@ -1,5 +1,7 @@
 """Physical plan shapes the jobs rely on at scale: broadcast lookups, pruned scans, hash aggregates."""
 
+import re
+
 from lexiflow.plans import sentiment, songs
 
 
@@ -28,3 +30,11 @@ def test_token_build_does_not_shuffle_tokens(spark, data_root, capsys):
     # The token rows are generated, filtered and anti-joined without an exchange;
     # the only exchange feeds the broadcast word list.
     assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
+
+
+def test_top_k_limits_each_partition_before_the_shuffle(spark, data_root, capsys):
+    from lexiflow.plans import topics
+
+    plan = _plan(topics.rank_documents_per_topic(spark, f"{data_root}/sf0.001"), capsys)
+    # A topic holding most documents ships at most n rows per input partition.
+    assert re.search(r"WindowGroupLimit.*?row_number\(\), 5, Partial", plan, re.S)
