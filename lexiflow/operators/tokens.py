@@ -55,17 +55,24 @@ def drop_short_words(tokens: DataFrame, min_len: int = MIN_WORD_LENGTH) -> DataF
     return tokens.where(F.length("word") >= min_len)
 
 
+def unwanted_words(stop_words: DataFrame, custom_words: DataFrame) -> DataFrame:
+    """Both word lists as one lookup, marked for broadcast when its size allows."""
+    return sized_broadcast(_word_list(stop_words).unionByName(_word_list(custom_words)))
+
+
 def kept_tokens(corpus: DataFrame, stop_words: DataFrame, custom_words: DataFrame,
                 min_len: int = MIN_WORD_LENGTH, attributes: list[str] | None = None,
-                text_col: str = "lyrics", cleaned: bool = True) -> DataFrame:
+                text_col: str = "lyrics", cleaned: bool = True,
+                unwanted: DataFrame | None = None) -> DataFrame:
     """The tidy token table: stop words, custom words and short words removed.
 
     Both word lists go into one broadcast anti join, in the same stage as
     tokenising: no shuffle of the token rows.  ``text_col`` and ``cleaned``
-    are as in :func:`tokenize`.
+    are as in :func:`tokenize`; ``unwanted`` passes a lookup already built by
+    :func:`unwanted_words`, for callers that tokenise many batches.
     """
     attributes = TOKEN_ATTRIBUTES if attributes is None else attributes
     tokens = drop_short_words(tokenize(corpus, text_col, ["doc_id"] + attributes, cleaned), min_len)
-    unwanted = _word_list(stop_words).unionByName(_word_list(custom_words))
-    kept = tokens.join(sized_broadcast(unwanted), "word", "left_anti")
+    lookup = unwanted if unwanted is not None else unwanted_words(stop_words, custom_words)
+    kept = tokens.join(lookup, "word", "left_anti")
     return kept.select("doc_id", "pos", "word", *attributes)

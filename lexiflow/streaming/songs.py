@@ -80,6 +80,9 @@ class SongStore:
         # Static lookups are read once and kept for every batch.
         self.stop_words = None if stop_words is None else stop_words.select("word").distinct().persist()
         self.custom_words = None if custom_words is None else custom_words.select("word").distinct().persist()
+        # The broadcast decision for the word lists is made once, not per batch.
+        self.unwanted = (None if self.stop_words is None or self.custom_words is None
+                         else token_ops.unwanted_words(self.stop_words, self.custom_words))
         self.polarity_entries = self.emotion_entries = None
         if lexicon is not None:
             entries = lexicon.select("word", "sentiment", "lexicon")
@@ -150,7 +153,8 @@ class SongStore:
         moved_keys = sized_broadcast(moved.select(KEY))
         if {"tokens", "chart_polarity", "emotion_counts"} & set(self.maintain):
             fresh = token_ops.kept_tokens(corpus_ops.prepare_corpus(moved, keep_text=True), self.stop_words,
-                                          self.custom_words, text_col="text", cleaned=False).persist()
+                                          self.custom_words, text_col="text", cleaned=False,
+                                          unwanted=self.unwanted).persist()
             held.append(fresh)
             if "tokens" in self.maintain:
                 kept = self._table("tokens", TOKENS_SCHEMA, ids).join(moved_keys, KEY, "left_anti")
