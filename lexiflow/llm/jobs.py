@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import byte_bpe, exact_dedup, language_codes, packing, surrogates, tag_paths, training_order
+from lexiflow.llm import byte_bpe, exact_dedup, language_codes, packing, shingle_join, surrogates, tag_paths, training_order
 from lexiflow.sources.tables import table_path
 from lexiflow.sources.workspace import run_folder
 
@@ -27,6 +27,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_copies(docs, exact_dedup.build_text_index(docs, run_folder(spark, "text_index")))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return shingle_join.near_duplicates(_documents(spark, data_dir), run_folder(spark, "near_copies"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
