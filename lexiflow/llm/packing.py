@@ -18,6 +18,7 @@ packed as often as they occur.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,15 +84,18 @@ def _use(counts: dict[int, int], filling: tuple[int, ...]) -> int:
 
 def best_fit_plan(counts: dict[int, int], capacity: int) -> Plan:
     """Fill each sequence from its longest piece on with the longest piece that still fits."""
-    counts, plan = dict(counts), []
-    while counts:
-        order = sorted(counts, reverse=True)
-        filling, room = [order[0]], capacity - order[0]
-        for size in order:
-            while size <= room and filling.count(size) < counts[size]:
-                filling.append(size)
-                room -= size
+    counts, plan, sizes = dict(counts), [], sorted(counts)
+    while sizes:
+        filling, room, at = [sizes[-1]], capacity - sizes[-1], len(sizes)
+        while room and (at := bisect_right(sizes, room, 0, at)):
+            size = sizes[at - 1]
+            free = min(room // size, counts[size] - filling.count(size))
+            filling += [size] * free
+            room -= size * free
+            at -= 1
         plan.append((tuple(filling), _use(counts, tuple(filling))))
+        for size in set(filling) - counts.keys():
+            del sizes[bisect_left(sizes, size)]
     return plan
 
 
@@ -159,6 +163,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY, steps: int
         if spare < 0:
             continue
         if fillings is None:
+            budget.left -= len(left)
             incumbent = plan + best_fit_plan(left, capacity)
             if sequences(incumbent) < sequences(best):
                 best = incumbent

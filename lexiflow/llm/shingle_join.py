@@ -227,13 +227,26 @@ def _rare_lists(sets: DataFrame) -> DataFrame:
     """
     items = sets.select("set", "n", F.explode("items").alias("key"))
     often = items.groupBy("key").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    ranked = (items.join(often, "key").groupBy("set", "n").agg(F.sort_array(F.collect_list(F.struct("df", "key"))).alias("shared"))
-              .where(_enough(F.size("shared"), F.col("n"))))
-    length = F.size("shared") - F.ceil(F.col("n") * PERCENT / 100).cast("int") + 1
-    central = F.aggregate("shared", F.lit(0).cast("long"), lambda a, s: a + s["df"]) / F.col("n")
-    return ranked.select("set", "n", central.alias("central"), (F.col("n") - F.size("shared")).alias("own"),
-                         F.posexplode(F.slice("shared", 1, length)).alias("at", "s")).select(
-        "s.key", "set", "n", (F.col("own") + F.col("at") + 1).alias("place"), "s.df", "central")
+    shared = items.join(often, "key").groupBy("set", "n").agg(F.collect_list(F.struct("df", "key")).alias("shared"))
+
+    def rarest(batches):
+        for batch in slices(batches):
+            columns = [[] for _ in range(6)]
+            ends = np.r_[0, np.cumsum(pc.list_value_length(batch.column(2)).to_numpy())]
+            dfs, keys = (x.to_numpy() for x in batch.column(2).flatten().flatten())
+            for owner, n, a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), ends, ends[1:]):
+                length = b - a + PERCENT * -n // 100 + 1
+                if length > 0:
+                    first = a + np.lexsort((keys[a:b], dfs[a:b]))[:length]
+                    place = np.arange(length) + 1 + n - (b - a)
+                    for column, values in zip(columns, (keys[first], np.full(length, owner), np.full(length, n), place,
+                                                        dfs[first], np.full(length, dfs[a:b].sum() / n))):
+                        column.append(values)
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.float64())
+            arrays = [pa.array(np.concatenate([np.zeros(0, kind.to_pandas_dtype()), *c]), kind) for c, kind in zip(columns, kinds)]
+            yield pa.RecordBatch.from_arrays(arrays, ["key", "set", "n", "place", "df", "central"])
+
+    return shared.mapInArrow(rarest, "key long, set long, n int, place int, df long, central double")
 
 
 def light_limit(by_size: dict[int, tuple[int, int]]) -> int:
