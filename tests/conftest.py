@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 os.environ["TZ"] = "UTC"
+os.environ["PYTHONPATH"] = os.pathsep.join([os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")])
 time.tzset()
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
