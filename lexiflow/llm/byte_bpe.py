@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECE_CHARS = 1 << 16
 
 #: Rows handled at a time inside a task.
-SLICE_ROWS = 512
+SLICE_ROWS = 256
 
 _SAFE = re.compile(r"(?<=\w)(?=[ \n])")
 
@@ -83,10 +83,15 @@ def encode(text: str | None, encoding: tiktoken.Encoding, piece_chars: int = PIE
 
 
 def slices(batches, rows: int = SLICE_ROWS):
-    """Arrow batches cut into runs of at most ``rows`` rows, so that outputs stay small."""
+    """Arrow batches cut into runs of at most ``rows`` rows, so that outputs stay small.
+
+    Memory of finished batches goes back to the system, since workers outlive their tasks.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
