@@ -48,7 +48,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text", s
                 .groupBy(*keys, "term").agg(F.log(F.count(F.lit(1)).cast("double")).alias("log_weight")))
 
     def sample(i: int) -> Column:
-        h = F.xxhash64("term", F.lit(i), "block")
+        h = F.xxhash64("term", F.col("block") * BLOCK + i)
         r = F.get(gamma, h.bitwiseAND(_GRID * _GRID - 1).cast("int"))
         log_c = F.get(log_gamma, F.shiftrightunsigned(h, 14).bitwiseAND(_GRID * _GRID - 1).cast("int"))
         b = F.shiftrightunsigned(h, 28) / float(1 << 36)
