@@ -13,23 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from lexiflow.functions import buckets, text
 from lexiflow.operators import corpus as corpus_ops
 from lexiflow.operators import diversity, relations, tokens as token_ops
-from lexiflow.operators.versions import latest_versions
+from lexiflow.operators.versions import latest_rows, latest_versions
 from lexiflow.sources import csv, schemas, tables, workspace
 
 
 # -- shared building blocks -------------------------------------------------
 
-#: Written tables by (table, application, data folder).
+#: Written tables by (table, application, state of the input files).
 _SHARED: dict = {}
 
 
-def _shared(spark: SparkSession, data_dir: str, name: str, build, schema) -> DataFrame:
-    """``build()`` written once per application and data folder below the shared folder, then read.
+def _shared(spark: SparkSession, data_dir: str, name: str, inputs: list[str], build, schema) -> DataFrame:
+    """``build()`` written once per application and state of its ``inputs``, then read.
 
-    The written copy outlives any executor; a new application builds it
-    afresh from the folder's current tables.
+    The written copy outlives any executor.  Rows delivered later change the
+    input files, so the next job builds the table afresh.
     """
-    key = (name, spark.sparkContext.applicationId, data_dir)
+    state = workspace.input_state(spark, *(tables.table_path(data_dir, table) for table in inputs))
+    key = (name, spark.sparkContext.applicationId, data_dir, state)
     path = _SHARED.get(key)
     if path is None:
         path = f"{workspace.run_folder(spark, name)}/{name}"
@@ -41,12 +42,16 @@ def _shared(spark: SparkSession, data_dir: str, name: str, build, schema) -> Dat
 def current_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivered version of each song (all nine song columns).
 
-    Merging the deliveries sorts all of their text, so it runs once per
-    application and folder; every corpus and token job reads the written
-    table.
+    The winning rows are found on their ids and times alone.  The merge runs
+    once per state of the deliveries; every token job reads the written table.
     """
-    return _shared(spark, data_dir, "current_songs",
-                   lambda: latest_versions(tables.read_songs(spark, data_dir)), schemas.SONGS)
+    return _shared(spark, data_dir, "current_songs", ["songs"],
+                   lambda: latest_rows(tables.read_songs(spark, data_dir)), schemas.SONGS)
+
+
+def song_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year and peak of the current songs; no other column is read, and nothing is written."""
+    return latest_versions(tables.read_songs(spark, data_dir).select("doc_id", "added_at", "year", "peak"))
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +85,7 @@ def shared_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
     and tokenised once however many jobs follow, and each job scans only the
     token columns it uses.
     """
-    return _shared(spark, data_dir, "kept_tokens", lambda: kept_token_table(spark, data_dir),
+    return _shared(spark, data_dir, "kept_tokens", ["songs", "stop_words", "custom_words"], lambda: kept_token_table(spark, data_dir),
                    schemas.KEPT_TOKENS)
 
 
@@ -125,19 +130,19 @@ def special_char_stripping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_decade(spark: SparkSession, data_dir: str, first: int = buckets.FIRST_YEAR,
                    last: int = buckets.LAST_YEAR) -> DataFrame:
-    current = current_songs(spark, data_dir)
+    current = song_attributes(spark, data_dir)
     return current.select("doc_id", "year", buckets.decade("year", first, last).alias("decade"))
 
 
 def chart_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = current_songs(spark, data_dir)
+    current = song_attributes(spark, data_dir)
     return current.select("doc_id", "peak", buckets.chart_level("peak").alias("chart_level"),
                           buckets.charted("peak").alias("charted"))
 
 
 def missing_decade_policy(spark: SparkSession, data_dir: str, label: str | None = "NONE") -> DataFrame:
     """Current songs with a missing decade relabelled (``label``) or dropped (``label=None``)."""
-    current = current_songs(spark, data_dir).select("doc_id", buckets.decade("year").alias("decade"))
+    current = song_attributes(spark, data_dir).select("doc_id", buckets.decade("year").alias("decade"))
     return corpus_ops.resolve_missing(current, "decade", label, "release").select("doc_id", "release")
 
 
@@ -176,7 +181,8 @@ def kept_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 # -- song counts --------------------------------------------------------------
 
 def decade_chart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diversity.decade_chart_counts(corpus(spark, data_dir).select("decade", "charted"))
+    current = song_attributes(spark, data_dir)
+    return diversity.decade_chart_counts(current.select(buckets.decade("year").alias("decade"), buckets.charted("peak").alias("charted")))
 
 
 def decade_chart_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +210,6 @@ def current_song_versions(spark: SparkSession, data_dir: str, store_dir: str | N
     from lexiflow.streaming.songs import SongStore
 
     store = SongStore(spark, store_dir or workspace.run_folder(spark, "current_song_versions"))
-    store.apply(tables.read_songs(spark, data_dir), note="batch upsert")
+    store.apply(tables.read_songs(spark, data_dir))
     return store.current()
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from lexiflow.operators import clusters, dtm, ranking, relations, sources, topics
 from lexiflow.sources import tables, workspace
 
-#: Partitions of the written matrix: fixed, so a refit sees the same split.
-MATRIX_PARTITIONS = 8
+#: Cells of the matrix that share a partition of the written vectors.  The count
+#: depends on the matrix alone, so a refit sees the same split.
+PARTITION_CELLS = 1_000_000
 
 
 def kept_source_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,10 @@ _LDA_RUNS: dict = {}
 _KMEANS_RUNS: dict = {}
 
 
-def _app_key(spark: SparkSession, *parts):
-    return (spark.sparkContext.applicationId, *parts)
+def _app_key(spark: SparkSession, data_dir: str, *parts):
+    """What a run depends on: the application, the state of the token files and the settings."""
+    state = workspace.input_state(spark, tables.table_path(data_dir, "source_tokens"))
+    return (spark.sparkContext.applicationId, data_dir, state, *parts)
 
 
 def build_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> MatrixRun:
@@ -62,14 +65,15 @@ def build_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         return _MATRICES[key]
     out = out_dir or workspace.run_folder(spark, "document_term_matrix")
     run = MatrixRun(out, f"{out}/cells", f"{out}/vocabulary", f"{out}/vectors")
-    counts = doc_term_count_table(spark, data_dir)
+    workspace.write_table(doc_term_count_table(spark, data_dir), f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
     vocab = dtm.vocabulary(counts)
     workspace.write_table(vocab.select("term_index", "term", "total"), run.vocabulary)
     vocab = spark.read.parquet(run.vocabulary)
     workspace.write_table(dtm.dtm_cells(counts, vocab), run.cells)
     cells = spark.read.parquet(run.cells)
     vectors = (dtm.vector_cells(cells.select("document", "term_index", "n"), vocab.count())
-               .repartition(MATRIX_PARTITIONS, "document").sortWithinPartitions("document"))
+               .repartition(1 + cells.count() // PARTITION_CELLS, "document").sortWithinPartitions("document"))
     workspace.write_table(vectors, run.vectors)
     _MATRICES[key] = run
     return run

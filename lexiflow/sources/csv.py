@@ -97,16 +97,16 @@ RAW_LYRICS_COLUMNS = {
 def select_corpus(raw: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
     """Raw export rows as song deliveries: the kept columns renamed and typed, one row each.
 
-    Every row is kept as its own song: ``doc_id`` is unique within one load
-    (write the result before reusing it, as ids are not stable across
-    loads), and ``added_at`` is the modification time of the file the row
+    Every row is kept as its own song: ``doc_id`` hashes
+    the row's file and place, so loads of other files never share one (write
+    the result before reusing it), and ``added_at`` is the modification time of the file the row
     came from.  A ``year`` or ``peak`` that is not a whole number reads as NULL.
     """
     mapping = RAW_LYRICS_COLUMNS if mapping is None else mapping
     cols = {target: F.col(f"`{source}`") for source, target in mapping.items()}
     types = {f.name: f.dataType for f in schemas.SONGS.fields}
     return raw.select(
-        F.monotonically_increasing_id().alias("doc_id"),
+        F.xxhash64(F.input_file_name(), F.col("_loaded_at"), F.monotonically_increasing_id()).alias("doc_id"),
         *[F.expr(f"try_cast(`{source}` AS {types[target].simpleString()})").alias(target)
           if types[target] != T.StringType() else cols[target].alias(target)
           for source, target in mapping.items()],

@@ -1,4 +1,4 @@
-"""Shared folders for job outputs and a small versioned store for keyed tables.
+"""Shared folders for job outputs, and the state of input files.
 
 Jobs write their tables below the folder the cluster names in
 ``spark.checkpoint.dir``: every executor can reach it, so it survives the loss
@@ -8,14 +8,10 @@ job never overwrites or removes anything it did not create.
 
 from __future__ import annotations
 
-import json
 import uuid
-from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,191 +44,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-#: Partition column of a keyed table's segments: the hash bucket of its key.
-BUCKET = "_bucket"
+def input_state(spark: SparkSession, *paths: str) -> int:
+    """A number that changes whenever a file below ``paths`` is added, removed or rewritten.
 
-#: Segments a keyed table may have before a commit folds them into one.  A
-#: table records, one character per bucket, the hex number of the segment
-#: holding it, so a log line grows with the bucket count only.
-MAX_SEGMENTS = 16
-
-#: Owner mark of a bucket no segment holds yet.
-NO_SEGMENT = "-"
-
-
-def bucket_of(key, buckets: int) -> Column:
-    """The hash bucket (0 .. buckets - 1) of ``key``, the same on every run and machine."""
-    return F.pmod(F.xxhash64(key if isinstance(key, Column) else F.col(key)), F.lit(buckets)).cast("int")
-
-
-class SnapshotStore:
-    """A group of tables committed together, one version at a time.
-
-    Each commit writes the new content of the changed tables to fresh folders,
-    then writes one log entry, in a folder named by its version, naming the
-    folders of every table.  Readers list the log and read only the newest
-    entry, so a commit is all-or-nothing: a job stopped before its entry is
-    written leaves the previous version in force, and the unfinished folders
-    are never read.  Nothing is deleted.
-
-    A *keyed* table is split into ``buckets`` hash buckets of its key.  A
-    commit passes the complete new content of only the buckets it touches;
-    they are written as one new segment (a folder partitioned by bucket), and
-    older segments stay in force for every other bucket.  A batch that
-    touches few keys therefore rewrites a few buckets, not the table.  When
-    a table gathers :data:`MAX_SEGMENTS` segments, the next commit folds all
-    of them into one.  Size ``buckets`` so one bucket is a comfortable task:
-    on a cluster, about the shuffle partition count of a full rewrite.
+    It hashes the files' paths, sizes and modification times; no content is read.
     """
-
-    _LOG_SCHEMA = "version LONG, tables STRING, note STRING"
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        self._log = f"{self.root}/_log"
-        self._head = None
-
-    def _newest_version(self) -> int:
-        """The greatest committed version, from a listing of the log (no entry is read).
-
-        Each entry lives in a folder named by its zero-padded version; a
-        folder whose write did not finish holds no visible file and is skipped.
-        """
-        try:
-            listing = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                       .option("pathGlobFilter", "*.json").load(self._log))
-        except AnalysisException:
-            return 0
-        found = listing.select(F.max(F.regexp_extract("path", r"/(\d{10})/[^/]+$", 1).cast("long"))).first()[0]
-        return found or 0
-
-    def refresh(self):
-        """Re-read the newest log entry (another writer may have committed since)."""
-        version = self._newest_version()
-        if version == 0:
-            self._head = (0, {})
-            return self._head
-        row = (self.spark.read.schema(self._LOG_SCHEMA).json(f"{self._log}/{version:010d}")
-               .select("version", "tables").first())
-        self._head = (row["version"], json.loads(row["tables"]))
-        return self._head
-
-    def _latest(self):
-        return self._head if self._head is not None else self.refresh()
-
-    @property
-    def version(self) -> int:
-        return self._latest()[0]
-
-    def tables(self) -> dict:
-        return self._latest()[1]
-
-    def key_buckets(self) -> int:
-        """The bucket count of every keyed table in the store.
-
-        It is fixed by the first keyed table written; until then it is the
-        count the store was opened with.  One count for all tables keeps the
-        bucket numbers of a batch valid for each of them.
-        """
-        counts = {spec["buckets"] for spec in self.tables().values() if isinstance(spec, dict)}
-        if len(counts) > 1:
-            raise ValueError(f"keyed tables of {self.root} disagree on their bucket count: {sorted(counts)}")
-        return counts.pop() if counts else self.buckets
-
-    def read(self, name: str, schema=None, buckets=None) -> DataFrame | None:
-        """The committed content of table ``name``, or None before its first commit.
-
-        For a keyed table, ``buckets`` limits the read to those bucket numbers;
-        the other buckets' folders are pruned from the scan.
-        """
-        spec = self.tables().get(name)
-        if spec is None:
-            return None
-        if isinstance(spec, dict):
-            return self._read_keyed(spec, None if buckets is None else set(buckets))
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(spec)
-
-    def segments(self, name: str) -> list[tuple[str, list[int]]]:
-        """The segments of keyed table ``name``: each folder with the buckets it holds."""
-        spec = self.tables().get(name)
-        return _segment_buckets(spec) if isinstance(spec, dict) else []
-
-    def _read_keyed(self, spec: dict, wanted: set | None) -> DataFrame:
-        schema = T.StructType.fromJson(json.loads(spec["schema"]))
-        stored = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-        parts = []
-        for path, live in _segment_buckets(spec):
-            ids = sorted(live if wanted is None else set(live) & wanted)
-            if ids:
-                segment = self.spark.read.schema(stored).parquet(path)
-                parts.append(segment.where(F.col(BUCKET).isin(ids)).drop(BUCKET))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        return reduce(DataFrame.unionByName, parts)
-
-    def commit(self, changed: dict[str, DataFrame], note: str = "",
-               keyed: dict[str, tuple[DataFrame, str, list[int]]] | None = None) -> int:
-        """Write the changed tables and make them current together; returns the version.
-
-        ``changed`` tables are replaced whole.  ``keyed`` maps a table name to
-        ``(content, key, bucket_ids)``: ``content`` is every row of those
-        buckets after the change (rows of other buckets must not appear).
-        """
-        version, tables = self._latest()
-        version += 1
-        tables = dict(tables)
-        for name, df in changed.items():
-            path = f"{self.root}/{name}/{version:010d}-{uuid.uuid4().hex}"
-            write_table(df, path)
-            tables[name] = path
-        for name, (df, key, ids) in (keyed or {}).items():
-            tables[name] = self._write_keyed(name, tables.get(name), df, key, ids, version)
-        entry = self.spark.createDataFrame(
-            [(version, json.dumps(tables, sort_keys=True), note)], self._LOG_SCHEMA)
-        # One folder per version: a second writer committing the same version
-        # finds the folder taken and fails instead of overwriting.
-        entry.coalesce(1).write.mode("errorifexists").json(f"{self._log}/{version:010d}")
-        self._head = (version, tables)
-        return version
-
-    def _write_keyed(self, name: str, old, df: DataFrame, key: str, ids, version: int) -> dict:
-        buckets = self.key_buckets()
-        ids = sorted(set(ids))
-        paths = list(old["segments"]) if isinstance(old, dict) else []
-        owner = list(old["owner"]) if isinstance(old, dict) else [NO_SEGMENT] * buckets
-        for b in ids:
-            owner[b] = NO_SEGMENT
-        # Segments left holding no bucket are dropped from the table.
-        kept = sorted({int(c, 16) for c in owner if c != NO_SEGMENT})
-        renumber = {was: f"{i:x}" for i, was in enumerate(kept)}
-        paths = [paths[i] for i in kept]
-        owner = [c if c == NO_SEGMENT else renumber[int(c, 16)] for c in owner]
-        if len(paths) + 1 > MAX_SEGMENTS:
-            rest = self._read_keyed({**old, "segments": paths, "owner": "".join(owner)}, None)
-            df = rest.unionByName(df)
-            ids = sorted(set(ids) | {b for b, c in enumerate(owner) if c != NO_SEGMENT})
-            paths, owner = [], [NO_SEGMENT] * buckets
-        path = f"{self.root}/{name}/{version:010d}-{uuid.uuid4().hex}"
-        # Rebalanced on the bucket: about one file per bucket, and adaptive
-        # execution splits a bucket too large for one task.
-        bucketed = df.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", BUCKET)
-        write_table(bucketed, path, [BUCKET])
-        for b in ids:
-            owner[b] = f"{len(paths):x}"
-        paths.append(path)
-        return {"key": key, "buckets": buckets, "schema": df.schema.json(), "segments": paths,
-                "owner": "".join(owner)}
-
-
-def _segment_buckets(spec: dict) -> list[tuple[str, list[int]]]:
-    """Each segment folder of a keyed table spec with the bucket numbers it holds."""
-    held: dict[int, list[int]] = {}
-    for b, c in enumerate(spec["owner"]):
-        if c != NO_SEGMENT:
-            held.setdefault(int(c, 16), []).append(b)
-    return [(path, held.get(i, [])) for i, path in enumerate(spec["segments"])]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()[0] or 0

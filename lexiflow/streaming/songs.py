@@ -1,216 +1,140 @@
-"""Keyed song tables kept current from deliveries, in batches or as a stream.
-
-:class:`SongStore` holds the latest version of every song plus the tables
-derived from it - the tidy tokens, per-song match counts and the aggregate
-results - in one :class:`~lexiflow.sources.workspace.SnapshotStore`, so all of
-them move to a new version together.
-
-Applying deliveries is a merge, not an append: a song's current row is the
-delivery with the greatest ``added_at`` among everything seen so far, and
-``versions`` counts the distinct ``added_at`` values seen.  Both are set
-operations, so re-applying a batch, or applying batches in another order,
-gives the same tables.  Only songs named in a batch are recomputed; tokens and
-match counts are rebuilt only for songs whose current version changed, and
-the results are re-aggregated from the per-song counts, not from the tokens.
-
-The stream wrapper feeds each micro-batch to :meth:`SongStore.apply` through
-``foreachBatch`` with a checkpoint folder, so a stopped stream resumes where
-it left off; a batch replayed after a failure changes nothing.  No watermark
-is used: a late delivery is merged like any other and never replaces a newer
-version.
+"""Song tables kept current from deliveries, in batches or as a stream.
+
+Every batch writes only its own rows: the latest version of each of its songs,
+with the times it saw, their tokens and their match counts.  Reading keeps, per
+song, the rows of the batch that holds its greatest ``added_at``.  So a batch
+costs in proportion to its songs, late and repeated deliveries change nothing,
+and the order of batches doesn't matter.
+
+A batch counts once its mark is written, which happens last.  If it stops before
+that, the stream delivers it again and it writes a new attempt; the unfinished
+one is never read.  :meth:`SongStore.compact` copies the current rows to a new
+store, without those that later versions replaced.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lexiflow.operators import corpus as corpus_ops
-from lexiflow.operators import sentiment, tokens as token_ops
-from lexiflow.operators._joins import sized_broadcast
+from lexiflow.operators import diversity, sentiment, tokens as token_ops
 from lexiflow.operators.versions import latest_versions
+from lexiflow.functions import buckets
 from lexiflow.sources import schemas
-from lexiflow.sources.workspace import SnapshotStore, bucket_of
-
-CURRENT_SCHEMA = "doc_id BIGINT, text STRING, song STRING, year INT, album STRING, peak INT, " \
-                 "us_pop STRING, us_rnb STRING, added_at TIMESTAMP, versions BIGINT"
-SEEN_SCHEMA = "doc_id BIGINT, added_at TIMESTAMP"
-TOKENS_SCHEMA = "doc_id BIGINT, pos INT, word STRING, song STRING, year INT, album STRING, peak INT, " \
-                "us_pop STRING, us_rnb STRING, decade STRING, chart_level STRING, charted STRING"
-POLARITY_PARTS_SCHEMA = "doc_id BIGINT, chart_level STRING, matches BIGINT, negative BIGINT, positive BIGINT"
-POLARITY_TOTALS_SCHEMA = "chart_level STRING, matches BIGINT, negative BIGINT, positive BIGINT"
-EMOTION_PARTS_SCHEMA = "doc_id BIGINT, sentiment STRING, n BIGINT"
-EMOTION_TOTALS_SCHEMA = "sentiment STRING, n BIGINT"
-DECADE_COUNTS_SCHEMA = "decade STRING, charted STRING, n BIGINT"
+from lexiflow.sources.workspace import write_table
+
+KEY = "doc_id"
+
+#: Columns of each stored table; every table also has its batch attempt as partition column.
+STORED = {
+    "songs": "doc_id BIGINT, text STRING, song STRING, year INT, album STRING, peak INT, us_pop STRING, "
+             "us_rnb STRING, added_at TIMESTAMP, times ARRAY<TIMESTAMP>",
+    "tokens": "doc_id BIGINT, pos INT, word STRING, song STRING, year INT, album STRING, peak INT, "
+              "us_pop STRING, us_rnb STRING, decade STRING, chart_level STRING, charted STRING",
+    "chart_polarity": "doc_id BIGINT, chart_level STRING, matches BIGINT, negative BIGINT, positive BIGINT",
+    "emotion_counts": "doc_id BIGINT, sentiment STRING, n BIGINT",
+    "finished": "songs BIGINT",
+}
 
 #: Derived tables a store can maintain besides the current versions.
 DERIVED = ("tokens", "chart_polarity", "emotion_counts", "decade_chart_counts")
 
-KEY = "doc_id"
-
 
 class SongStore:
-    """Latest song versions and their derived tables, kept in one versioned store.
-
-    Per-song tables (current versions, delivery history, tokens, per-song
-    match counts) are keyed by ``doc_id`` in ``buckets`` hash buckets, so a
-    batch rewrites only the buckets holding its songs.  Result tables are
-    small totals, updated from the changed songs' old and new counts.
-    ``buckets`` defaults to the session's shuffle partition count.
-    """
+    """Latest song versions and the tables derived from them, below one folder."""
 
     def __init__(self, spark: SparkSession, root: str, maintain=(), stop_words: DataFrame | None = None,
                  custom_words: DataFrame | None = None, lexicon: DataFrame | None = None,
-                 polarity_lexicon: str = "bing", emotion_lexicon: str = "nrc", buckets: int | None = None):
+                 polarity_lexicon: str = "bing", emotion_lexicon: str = "nrc"):
         unknown = set(maintain) - set(DERIVED)
         if unknown:
             raise ValueError(f"unknown derived tables: {sorted(unknown)}")
-        needs_tokens = bool(set(maintain) & {"tokens", "chart_polarity", "emotion_counts"})
-        if needs_tokens and (stop_words is None or custom_words is None):
+        if set(maintain) & {"tokens", "chart_polarity", "emotion_counts"} and (stop_words is None or custom_words is None):
             raise ValueError("token tables need stop_words and custom_words")
         if set(maintain) & {"chart_polarity", "emotion_counts"} and lexicon is None:
             raise ValueError("match tables need a lexicon")
-        if buckets is None:
-            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.store = SnapshotStore(spark, self.root, buckets)
-        self.maintain = tuple(maintain)
-        # Static lookups are read once and kept for every batch.
-        self.stop_words = None if stop_words is None else stop_words.select("word").distinct().persist()
-        self.custom_words = None if custom_words is None else custom_words.select("word").distinct().persist()
-        # The broadcast decision for the word lists is made once, not per batch.
-        self.unwanted = (None if self.stop_words is None or self.custom_words is None
-                         else token_ops.unwanted_words(self.stop_words, self.custom_words))
-        self.polarity_entries = self.emotion_entries = None
-        if lexicon is not None:
-            entries = lexicon.select("word", "sentiment", "lexicon")
-            self.polarity_entries = entries.where(F.col("lexicon") == polarity_lexicon).persist()
-            self.emotion_entries = entries.where(F.col("lexicon") == emotion_lexicon).persist()
-        self.emotion_lexicon = emotion_lexicon
-
-    # -- reading ----------------------------------------------------------------
-
-    def _table(self, name: str, schema: str, buckets=None) -> DataFrame:
-        df = self.store.read(name, buckets=buckets)
-        return df if df is not None else self.spark.createDataFrame([], schema)
+        self.spark, self.root, self.maintain = spark, root.rstrip("/"), tuple(maintain)
+        self.stop_words, self.custom_words, self.lexicon = stop_words, custom_words, lexicon
+        self.polarity_lexicon, self.emotion_lexicon = polarity_lexicon, emotion_lexicon
+
+    def _stored(self, name: str) -> DataFrame:
+        """All rows of a stored table, those of unfinished batches included."""
+        schema = f"{STORED[name]}, attempt STRING"
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
+    def _winners(self) -> DataFrame:
+        """Per song, the finished attempt that holds its latest version, and how many versions were seen."""
+        seen = (self._stored("songs").select(KEY, "added_at", "attempt", F.explode("times").alias("time"))
+                .join(self._stored("finished").select("attempt"), "attempt", "left_semi"))
+        return (seen.groupBy(KEY).agg(F.max(F.struct("added_at", "attempt")).alias("latest"), F.count_distinct("time").alias("versions"))
+                .select(KEY, F.col("latest.attempt").alias("attempt"), "versions"))
+
+    def _live(self, name: str) -> DataFrame:
+        return self._stored(name).join(self._winners().drop("versions"), [KEY, "attempt"], "left_semi").drop("attempt")
 
     def current(self) -> DataFrame:
-        return self._table("current", CURRENT_SCHEMA)
+        return self._stored("songs").join(self._winners(), [KEY, "attempt"]).select(*schemas.SONG_COLUMNS, "versions")
 
     def tokens(self) -> DataFrame:
-        return self._table("tokens", TOKENS_SCHEMA)
+        return self._live("tokens")
 
     def chart_polarity(self) -> DataFrame:
-        return _polarity_from_totals(self._table("polarity_totals", POLARITY_TOTALS_SCHEMA))
+        sums = [F.sum(c).alias(c) for c in ("negative", "positive")]
+        return _polarity_from_totals(self._live("chart_polarity").groupBy("chart_level").agg(*sums))
 
     def emotion_counts(self) -> DataFrame:
-        return _emotions_from_totals(self._table("emotion_totals", EMOTION_TOTALS_SCHEMA))
+        return _emotions_from_totals(self._live("emotion_counts").groupBy("sentiment").agg(F.sum("n").alias("n")))
 
     def decade_chart_counts(self) -> DataFrame:
-        return self._table("decade_chart_counts", DECADE_COUNTS_SCHEMA)
-
-    # -- merging ------------------------------------------------------------------
-
-    def apply(self, batch: DataFrame, note: str = "") -> int:
-        """Merge one batch of deliveries and commit every maintained table; returns the version."""
-        self.store.refresh()
-        batch = batch.select(*schemas.SONG_COLUMNS).persist()
-        held = [batch]
-        try:
-            # The buckets holding the batch's songs: at most ``buckets`` numbers.
-            n_buckets = self.store.key_buckets()
-            ids = [r[0] for r in batch.select(bucket_of(KEY, n_buckets)).distinct().collect()]
-            old_current = self._table("current", CURRENT_SCHEMA, ids)
-            old_seen = self._table("seen", SEEN_SCHEMA, ids)
-            keys = sized_broadcast(batch.select(KEY).distinct())
-            touched = old_current.join(keys, KEY, "left_semi").persist()
-            held.append(touched)
-            untouched = old_current.join(keys, KEY, "left_anti")
-            seen = old_seen.unionByName(batch.select(KEY, "added_at")).distinct()
-            versions = (seen.join(keys, KEY, "left_semi")
-                        .groupBy(KEY).agg(F.count("*").alias("versions")))
-            latest = latest_versions(touched.drop("versions").unionByName(batch))
-            refreshed = latest.join(versions, KEY).select(*CURRENT_SCHEMA_COLUMNS).persist()
-            held.append(refreshed)
-            keyed = {"seen": (seen, KEY, ids), "current": (untouched.unionByName(refreshed), KEY, ids)}
-            changed: dict[str, DataFrame] = {}
-            self._derived(touched, refreshed, ids, held, changed, keyed)
-            return self.store.commit(changed, note, keyed)
-        finally:
-            for df in held:
-                df.unpersist()
-
-    def _derived(self, touched: DataFrame, refreshed: DataFrame, ids: list, held: list,
-                 changed: dict, keyed: dict) -> None:
-        if not self.maintain:
-            return
-        previous = touched.select(KEY, F.col("added_at").alias("_was"))
-        moved = (refreshed.join(previous, KEY, "left")
-                 .where(F.col("_was").isNull() | (F.col("_was") != F.col("added_at")))
-                 .drop("_was", "versions"))
-        moved_keys = sized_broadcast(moved.select(KEY))
+        return diversity.decade_chart_counts(self._live("songs").select(
+            buckets.decade("year").alias("decade"), buckets.charted("peak").alias("charted")))
+
+    def _write(self, name: str, attempt: str, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{name}/attempt={attempt}"
+        write_table(df, path)
+        return self.spark.read.schema(STORED[name]).parquet(path)
+
+    def apply(self, batch: DataFrame) -> None:
+        """Merge one batch of deliveries."""
+        attempt = uuid.uuid4().hex
+        batch = batch.select(*schemas.SONG_COLUMNS)
+        times = batch.groupBy(KEY).agg(F.collect_set("added_at").alias("times"))
+        songs = self._write("songs", attempt, latest_versions(batch).join(times, KEY).select(*schemas.SONG_COLUMNS, "times"))
         if {"tokens", "chart_polarity", "emotion_counts"} & set(self.maintain):
-            fresh = token_ops.kept_tokens(corpus_ops.prepare_corpus(moved, keep_text=True), self.stop_words,
-                                          self.custom_words, text_col="text", cleaned=False,
-                                          unwanted=self.unwanted).persist()
-            held.append(fresh)
-            if "tokens" in self.maintain:
-                kept = self._table("tokens", TOKENS_SCHEMA, ids).join(moved_keys, KEY, "left_anti")
-                keyed["tokens"] = (kept.unionByName(fresh), KEY, ids)
+            tokens = self._write("tokens", attempt, token_ops.kept_tokens(
+                corpus_ops.prepare_corpus(songs, keep_text=True), self.stop_words, self.custom_words, text_col="text", cleaned=False))
             if "chart_polarity" in self.maintain:
-                new_parts = (sentiment.tag_sentiment(fresh, self.polarity_entries, columns=[KEY, "chart_level"])
-                             .groupBy(KEY, "chart_level")
-                             .agg(F.count("*").alias("matches"),
-                                  F.count_if(F.col("sentiment") == "negative").alias("negative"),
-                                  F.count_if(F.col("sentiment") == "positive").alias("positive")))
-                changed["polarity_totals"] = self._updated_parts(
-                    "polarity_parts", POLARITY_PARTS_SCHEMA, "polarity_totals", POLARITY_TOTALS_SCHEMA,
-                    new_parts, moved_keys, ids, ["chart_level"], ["matches", "negative", "positive"],
-                    keyed, held)
+                entries = self.lexicon.where(F.col("lexicon") == self.polarity_lexicon)
+                self._write("chart_polarity", attempt, sentiment.tag_sentiment(tokens, entries, columns=[KEY, "chart_level"])
+                            .groupBy(KEY, "chart_level").agg(F.count("*").alias("matches"),
+                                                             F.count_if(F.col("sentiment") == "negative").alias("negative"),
+                                                             F.count_if(F.col("sentiment") == "positive").alias("positive")))
             if "emotion_counts" in self.maintain:
-                emotions = sentiment.emotion_tokens(fresh, self.emotion_entries, self.emotion_lexicon,
-                                                    columns=[KEY])
-                new_parts = emotions.groupBy(KEY, "sentiment").agg(F.count("*").alias("n"))
-                changed["emotion_totals"] = self._updated_parts(
-                    "emotion_parts", EMOTION_PARTS_SCHEMA, "emotion_totals", EMOTION_TOTALS_SCHEMA,
-                    new_parts, moved_keys, ids, ["sentiment"], ["n"], keyed, held)
-        if "decade_chart_counts" in self.maintain:
-            changed["decade_chart_counts"] = self._decade_counts(refreshed, touched)
-
-    def _updated_parts(self, parts_name: str, parts_schema: str, totals_name: str, totals_schema: str,
-                       new_parts: DataFrame, moved_keys: DataFrame, ids: list, by: list[str],
-                       measures: list[str], keyed: dict, held: list) -> DataFrame:
-        """Replace the moved songs' per-song counts; return the totals updated by their difference.
-
-        The totals change by (new counts - old counts) of the moved songs
-        only, so a batch never re-reads the per-song counts of the others.
-        """
-        new_parts = new_parts.persist()
-        held.append(new_parts)
-        old_parts = self._table(parts_name, parts_schema, ids)
-        keyed[parts_name] = (old_parts.join(moved_keys, KEY, "left_anti").unionByName(new_parts), KEY, ids)
-        gone = old_parts.join(moved_keys, KEY, "left_semi").select(
-            *by, *[(-F.col(m)).alias(m) for m in measures])
-        delta = gone.unionByName(new_parts.select(*by, *measures))
-        totals = self._table(totals_name, totals_schema).unionByName(delta)
-        summed = totals.groupBy(*by).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-        return summed.where(F.col(measures[0]) > 0)
-
-    def _decade_counts(self, refreshed: DataFrame, touched: DataFrame) -> DataFrame:
-        """Old counts minus the touched songs' old buckets plus their new buckets."""
-        def buckets_of(df, sign):
-            return (corpus_ops.prepare_corpus(df.drop("versions"))
-                    .where(F.col("decade").isNotNull())
-                    .groupBy("decade", "charted").agg((F.count("*") * F.lit(sign)).alias("n")))
-        delta = buckets_of(touched, -1).unionByName(buckets_of(refreshed, 1))
-        return (self.decade_chart_counts().unionByName(delta)
-                .groupBy("decade", "charted").agg(F.sum("n").cast("bigint").alias("n"))
-                .where(F.col("n") > 0))
-
-
-CURRENT_SCHEMA_COLUMNS = [c.split()[0] for c in CURRENT_SCHEMA.split(", ")]
+                entries = self.lexicon.where(F.col("lexicon") == self.emotion_lexicon)
+                self._write("emotion_counts", attempt, sentiment.emotion_tokens(tokens, entries, self.emotion_lexicon, columns=[KEY])
+                            .groupBy(KEY, "sentiment").agg(F.count("*").alias("n")))
+        self._write("finished", attempt, songs.agg(F.count("*").alias("songs")))
+
+    def compact(self, root: str) -> SongStore:
+        """Copy the current rows to a new store below ``root``, which then takes over."""
+        new = SongStore(self.spark, root, self.maintain, self.stop_words, self.custom_words, self.lexicon,
+                        self.polarity_lexicon, self.emotion_lexicon)
+        attempt = uuid.uuid4().hex
+        times = self._stored("songs").join(self._stored("finished").select("attempt"), "attempt", "left_semi").select(
+            KEY, F.explode("times").alias("time")).groupBy(KEY).agg(F.collect_set("time").alias("times"))
+        songs = new._write("songs", attempt, self._live("songs").drop("times").join(times, KEY).select(*schemas.SONG_COLUMNS, "times"))
+        for name in set(self.maintain) & {"tokens", "chart_polarity", "emotion_counts"} | ({"tokens"} if set(self.maintain) & {"chart_polarity", "emotion_counts"} else set()):
+            new._write(name, attempt, self._live(name))
+        new._write("finished", attempt, songs.agg(F.count("*").alias("songs")))
+        return new
 
 
 def _polarity_from_totals(totals: DataFrame) -> DataFrame:
@@ -256,7 +180,7 @@ def run_song_stream(store: SongStore, deliveries: DataFrame, checkpoint_dir: str
     checkpoint = checkpoint_dir or f"{store.root}/_stream_checkpoint"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, note=f"stream batch {batch_id}")
+        store.apply(batch)
 
     writer = deliveries.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

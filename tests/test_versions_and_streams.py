@@ -62,17 +62,17 @@ def test_stream_restart_matches_batch(spark, scratch):
     maintain = ("tokens", "chart_polarity", "emotion_counts", "decade_chart_counts")
     store = SongStore(spark, f"{scratch}/store", maintain, **lookups)
     run_song_stream(store, song_deliveries(spark, incoming, max_files_per_trigger=1))
-    first_version = store.store.version
     # Stopped; more deliveries arrive; a new store object resumes from the checkpoint.
     for b in batches[2:]:
         _deliver(incoming, b)
     store = SongStore(spark, f"{scratch}/store", maintain, **lookups)
     run_song_stream(store, song_deliveries(spark, incoming, max_files_per_trigger=1))
-    assert first_version == 2
-    assert store.store.version == first_version + 3
-    # The last micro-batch held one song, so it rewrote one bucket of each keyed table.
-    for name in ("current", "seen", "tokens", "polarity_parts", "emotion_parts"):
-        assert len(store.store.segments(name)[-1][1]) == 1, name
+    assert store._stored("finished").count() == 5
+    # A batch that stopped before its mark was written leaves no trace in any table.
+    unfinished = SongStore(spark, store.root, maintain, **lookups)
+    unfinished._write("songs", "stopped", batches[0].withColumn("times", F.array("added_at"))
+                      .withColumn("added_at", F.lit(dt.datetime(2027, 1, 1))))
+    compacted = store.compact(f"{scratch}/compacted")
 
     all_rows = batches[0]
     for b in batches[1:]:
@@ -87,6 +87,7 @@ def test_stream_restart_matches_batch(spark, scratch):
         (store.emotion_counts(), sentiment.emotion_counts(spark, folder)),
         (store.decade_chart_counts(), song_jobs.decade_chart_counts(spark, folder)),
     ]
+    checks += [(compacted.tokens(), checks[1][1]), (compacted.current(), checks[0][1]), (compacted.emotion_counts(), checks[3][1])]
     for got, expected in checks:
         cols = expected.columns
         assert not differences(_rows(got, cols), _rows(expected, cols)), cols
@@ -105,3 +106,29 @@ def test_stream_job_on_tables(spark, data_root):
 def test_unknown_derived_table(spark, scratch):
     with pytest.raises(ValueError):
         SongStore(spark, scratch, maintain=("nope",))
+
+
+def test_equal_batches_write_equally_many_rows(spark, scratch):
+    lookups = dict(stop_words=fixtures.stop_words(spark), custom_words=fixtures.custom_words(spark))
+    store = SongStore(spark, f"{scratch}/store", ("tokens",), **lookups)
+    for number in range(3):
+        store.apply(fixtures.songs(spark).withColumn("doc_id", F.col("doc_id") + 100 * number))
+    written = [r["count"] for r in store._stored("tokens").groupBy("attempt").count().collect()]
+    assert len(written) == 3 and len(set(written)) == 1
+
+
+def test_jobs_see_rows_delivered_later(spark, scratch):
+    folder = fixtures.write_tables(spark, f"{scratch}/tables", songs=fixtures.songs(spark),
+                                   stop_words=fixtures.stop_words(spark), custom_words=fixtures.custom_words(spark))
+    before = song_jobs.release_decade(spark, folder).count(), song_jobs.kept_tokens(spark, folder).count()
+    new = fixtures.songs(spark, [(77, "Golden harbour lights", "Nu", 1999, 3)], added_at=T2)
+    new.write.mode("append").parquet(f"{folder}/songs.parquet")
+    assert song_jobs.release_decade(spark, folder).count() == before[0] + 1
+    assert song_jobs.kept_tokens(spark, folder).count() > before[1]
+
+
+def test_narrow_jobs_do_not_read_text(spark, data_root):
+    for job in (song_jobs.release_decade, song_jobs.chart_buckets, song_jobs.missing_decade_policy,
+                song_jobs.decade_chart_counts, song_jobs.decade_chart_nodes):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert "text" not in plan.replace("InMemory", ""), job.__name__
