@@ -42,8 +42,8 @@ WORDS = 5
 PERCENT = 75
 
 #: Text bytes whose shingles one task counts at a time, and shingles a batch gathers before it ships them.
-BUCKET_BYTES = 16_000_000
-BATCH_SHINGLES = 1_500_000
+BUCKET_BYTES = 10_000_000
+BATCH_SHINGLES = 1_000_000
 
 #: Largest set that may count as light.
 MAX_LIGHT = 12
@@ -136,6 +136,8 @@ def _count_shared(rows: pa.Table) -> pa.Table:
         ids, counts = np.unique(sets[shared], return_counts=True)
         found_sets.append(ids)
         found_counts.append(counts)
+    del rows, shipped, items, sets
+    pa.default_memory_pool().release_unused()
     ids, counts = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (found_sets, found_counts))
     documents = documents.append_column("shared", pa.nulls(len(documents), pa.int64()))
     return pa.concat_tables([documents, pa.table(

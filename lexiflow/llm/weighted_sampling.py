@@ -42,7 +42,8 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text", s
     """
     values = _gamma_values(texts)
     gamma, log_gamma = values.scalar(), values.select(F.transform("gamma", lambda g: F.log(g))).scalar()
-    words = F.filter(F.split(F.coalesce(text_column, F.lit("")), r"\s+"), lambda w: w != "")
+    words = F.split(F.coalesce(text_column, F.lit("")), r"\s+")
+    words = F.when(F.array_contains(words, ""), F.filter(words, lambda w: w != "")).otherwise(words)
     weighted = (texts.select(*keys, F.explode_outer(words).alias("word"))
                 .select(*keys, F.xxhash64("word").alias("term"))
                 .groupBy(*keys, "term").agg(F.log(F.count(F.lit(1)).cast("double")).alias("log_weight")))
