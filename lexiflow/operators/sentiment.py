@@ -58,9 +58,12 @@ def sentiment_counts(tagged: DataFrame, by=("chart_level",)) -> DataFrame:
 
 def emotion_tokens(tokens: DataFrame, lexicon: DataFrame, emotion_lexicon: str = "nrc",
                    columns: list[str] | None = None) -> DataFrame:
-    """Occurrences tagged with the emotions of ``emotion_lexicon`` (polarity labels left out)."""
+    """Occurrences tagged with the emotions of ``emotion_lexicon`` (polarity labels left out).
+
+    An entry without a label gives rows with a NULL ``sentiment``; the counts below leave them out.
+    """
     entries = (select_lexicons(lexicon, emotion_lexicon)
-               .where(F.col("sentiment").isNotNull() & ~F.col("sentiment").isin(list(POLARITY_LABELS))))
+               .where(F.col("sentiment").isNull() | ~F.col("sentiment").isin(list(POLARITY_LABELS))))
     return tag_sentiment(tokens, entries, None, columns)
 
 
@@ -69,12 +72,12 @@ def emotion_counts(emotions: DataFrame) -> DataFrame:
 
     The ranking window runs over one row per emotion label, a handful of rows.
     """
-    counts = emotions.groupBy("sentiment").agg(F.count("*").alias("n"))
+    counts = emotions.where(F.col("sentiment").isNotNull()).groupBy("sentiment").agg(F.count("*").alias("n"))
     rank = Window.orderBy(F.col("n").asc(), F.col("sentiment").asc_nulls_first())
     return counts.withColumn("level", F.row_number().over(rank))
 
 
 def mood_by_decade(emotions: DataFrame) -> DataFrame:
-    """Emotion occurrences per decade; rows without a decade are left out."""
-    return (emotions.where(F.col("decade").isNotNull())
+    """Emotion occurrences per decade; rows without a decade or an emotion are left out."""
+    return (emotions.where(F.col("decade").isNotNull() & F.col("sentiment").isNotNull())
             .groupBy("sentiment", "decade").agg(F.count("*").alias("n")))

@@ -77,7 +77,7 @@ EMOTION_CTE = KEPT_CTE + """,
 emotions AS (
   SELECT k.doc_id, k.pos, k.word, l.sentiment, k.decade, k.chart_level
   FROM kept k JOIN lexicon l ON l.word = k.word AND l.lexicon = 'nrc'
-  WHERE l.sentiment NOT IN ('positive', 'negative'))"""
+  WHERE l.sentiment IS NULL OR l.sentiment NOT IN ('positive', 'negative'))"""
 
 
 def _polarity(by: str) -> str:
@@ -185,15 +185,34 @@ SENTIMENT_COUNTS_SQL = f"WITH {BING_CTE} SELECT sentiment, chart_level, count(*)
 EMOTION_TOKENS_SQL = f"WITH {EMOTION_CTE} SELECT * FROM emotions"
 EMOTION_COUNTS_SQL = f"""WITH {EMOTION_CTE}
 SELECT sentiment, n, CAST(row_number() OVER (ORDER BY n, sentiment) AS INTEGER) AS level
-FROM (SELECT sentiment, count(*) AS n FROM emotions GROUP BY sentiment)"""
+FROM (SELECT sentiment, count(*) AS n FROM emotions WHERE sentiment IS NOT NULL GROUP BY sentiment)"""
 MOOD_BY_DECADE_SQL = f"""WITH {EMOTION_CTE}
-SELECT sentiment, decade, count(*) AS n FROM emotions WHERE decade IS NOT NULL GROUP BY 1, 2"""
+SELECT sentiment, decade, count(*) AS n FROM emotions WHERE decade IS NOT NULL AND sentiment IS NOT NULL GROUP BY 1, 2"""
 MOOD_DECADE_NODES_SQL = f"""WITH {EMOTION_CTE},
-edges AS (SELECT sentiment, decade, count(*) AS n FROM emotions WHERE decade IS NOT NULL GROUP BY 1, 2)
+edges AS (SELECT sentiment, decade, count(*) AS n FROM emotions WHERE decade IS NOT NULL AND sentiment IS NOT NULL GROUP BY 1, 2)
 SELECT 'from' AS side, sentiment AS node, CAST(sum(n) AS BIGINT) AS total FROM edges GROUP BY sentiment
 UNION ALL
 SELECT 'to' AS side, decade AS node, CAST(sum(n) AS BIGINT) AS total FROM edges GROUP BY decade"""
 
+WORD_COMPANIONS_SQL = f"""WITH {KEPT_CTE},
+held AS (SELECT DISTINCT doc_id, word FROM kept),
+sizes AS (SELECT word, count(*)::DOUBLE AS songs FROM held GROUP BY word),
+total AS (SELECT count(DISTINCT doc_id)::DOUBLE AS n FROM held),
+cells AS (
+  SELECT a.word, b.word AS companion, count(*)::DOUBLE AS o, any_value(x.songs) AS x, any_value(y.songs) AS y, any_value(n) AS n
+  FROM held a JOIN held b ON a.doc_id = b.doc_id AND a.word <> b.word
+  JOIN sizes x ON x.word = a.word JOIN sizes y ON y.word = b.word CROSS JOIN total
+  WHERE a.word IN ('happy', 'ecstatic') GROUP BY 1, 2),
+scored AS (
+  SELECT *, 2 * (o * ln(o * n / (x * y))
+                 + CASE WHEN x > o THEN (x - o) * ln((x - o) * n / (x * (n - y))) ELSE 0 END
+                 + CASE WHEN y > o THEN (y - o) * ln((y - o) * n / ((n - x) * y)) ELSE 0 END
+                 + CASE WHEN n - x - y + o > 0 THEN (n - x - y + o) * ln((n - x - y + o) * n / ((n - x) * (n - y))) ELSE 0 END) AS strength
+  FROM cells WHERE o * n > x * y)
+SELECT word, companion, CAST(o AS BIGINT) AS songs, strength,
+       CAST(row_number() OVER (PARTITION BY word ORDER BY strength DESC, companion) AS INTEGER) AS rank
+FROM scored QUALIFY rank <= 10"""
+
 LINEAR_POLARITY_TREND_SQL = f"""WITH {YEAR_POLARITY_CTE},
 fit AS (SELECT year, polarity,
                regr_slope(CAST(polarity AS DOUBLE), CAST(year AS DOUBLE)) OVER () AS slope,
@@ -256,6 +275,17 @@ DTM_SLICE_SQL = f"""WITH {COUNTS_CTE}
 SELECT document, word, n FROM counts ORDER BY n DESC, document, word LIMIT 1"""
 
 #: Job name -> reference SQL.  Streaming jobs end equal to their batch jobs.
+SOURCE_KEYWORDS_SQL = """
+WITH words AS (SELECT source, word, count(*)::DOUBLE AS a FROM source_tokens WHERE word <> '' GROUP BY 1, 2),
+cells AS (SELECT *, sum(a) OVER (PARTITION BY word) - a AS b, sum(a) OVER (PARTITION BY source) AS c, sum(a) OVER () AS n FROM words),
+scored AS (
+  SELECT *, 2 * (a * ln(a * n / (c * (a + b))) + CASE WHEN b > 0 THEN b * ln(b * n / ((n - c) * (a + b))) ELSE 0 END) AS keyness
+  FROM cells WHERE n > c AND a * (n - c) > b * c)
+SELECT source, word, CAST(a AS BIGINT) AS occurrences, keyness,
+       CAST(row_number() OVER (PARTITION BY source ORDER BY keyness DESC, word) AS INTEGER) AS rank
+FROM scored QUALIFY rank <= 10"""
+
+
 BY_JOB = {
     "corpus_preparation": CORPUS_PREPARATION_SQL,
     "corpus_csv_export": CORPUS_CSV_EXPORT_SQL,
@@ -291,6 +321,7 @@ BY_JOB = {
     "emotion_counts": EMOTION_COUNTS_SQL,
     "mood_by_decade": MOOD_BY_DECADE_SQL,
     "mood_decade_nodes": MOOD_DECADE_NODES_SQL,
+    "word_companions": WORD_COMPANIONS_SQL,
     "linear_polarity_trend": LINEAR_POLARITY_TREND_SQL,
     "loess_polarity_trend": LOESS_POLARITY_TREND_SQL,
     "polarity_trend_report": POLARITY_TREND_REPORT_SQL,
@@ -302,6 +333,7 @@ BY_JOB = {
     "cover_catalog": COVER_CATALOG_SQL,
     "source_genre_counts": SOURCE_GENRE_COUNTS_SQL,
     "source_word_totals": SOURCE_WORD_TOTALS_SQL,
+    "source_keywords": SOURCE_KEYWORDS_SQL,
     "doc_term_counts": DOC_TERM_COUNTS_SQL,
     "document_term_matrix": DOCUMENT_TERM_MATRIX_SQL,
     "dtm_summary": DTM_SUMMARY_SQL,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexiflow.functions import buckets, text
 from lexiflow.operators import corpus as corpus_ops
-from lexiflow.operators import diversity, relations, tokens as token_ops
+from lexiflow.operators import association, diversity, relations, tokens as token_ops
 from lexiflow.operators.versions import latest_rows, latest_versions
 from lexiflow.sources import csv, schemas, tables, workspace
 
@@ -91,6 +91,20 @@ def shared_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- corpus jobs ------------------------------------------------------------
 
+def raw_lyrics_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import stored CSV exports of raw lyrics as song deliveries.
+
+    Writes ``imported`` (every record with its file and place) and ``songs``
+    (the same rows as deliveries, ready for :func:`corpus_preparation`) and
+    returns the first.
+    """
+    out = out_dir or workspace.run_folder(spark, "raw_lyrics_import")
+    workspace.write_table(csv.export_records(tables.read_table(spark, data_dir, "raw_lyrics_csv")), f"{out}/imported")
+    imported = spark.read.parquet(f"{out}/imported")
+    workspace.write_table(imported.select(*schemas.SONG_COLUMNS), f"{out}/songs.parquet")
+    return imported
+
+
 def corpus_preparation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean and bucket the current songs; write them as a Parquet table and a CSV folder.
 
@@ -197,6 +211,11 @@ def approximate_lexical_diversity(spark: SparkSession, data_dir: str) -> DataFra
     return diversity.approximate_lexical_diversity(shared_token_table(spark, data_dir))
 
 
+def word_companions(spark: SparkSession, data_dir: str, words=("happy", "ecstatic"), n: int = 10) -> DataFrame:
+    """The kept words most strongly tied to each of ``words`` by appearing in the same songs."""
+    return association.word_companions(shared_token_table(spark, data_dir).select("doc_id", "word"), words, n)
+
+
 def diversity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return diversity.diversity_summary(lexical_diversity(spark, data_dir))
 

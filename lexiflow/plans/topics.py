@@ -16,7 +16,7 @@ from pyspark.ml.clustering import KMeansModel, LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.operators import clusters, dtm, ranking, relations, sources, topics
+from lexiflow.operators import association, clusters, dtm, ranking, relations, sources, topics
 from lexiflow.sources import tables, workspace
 
 #: Cells of the matrix that share a partition of the written vectors.  The count
@@ -104,6 +104,11 @@ def source_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.source_word_totals(tables.read_source_tokens(spark, data_dir).select("source", "genre"))
 
 
+def source_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The words most typical of each source compared with all other sources."""
+    return association.source_keywords(tables.read_source_tokens(spark, data_dir), n)
+
+
 # -- LDA ------------------------------------------------------------------------
 
 @dataclass
@@ -246,3 +251,27 @@ def cluster_terms_wide(spark: SparkSession, data_dir: str, n: int = 8) -> DataFr
 
 def cluster_terms_long(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     return ranking.cluster_terms_long(cluster_terms_wide(spark, data_dir, n))
+
+
+# -- both models ------------------------------------------------------------------
+
+def topic_study_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit topics and clusters on one matrix, write their tables, and count how both group each source's documents.
+
+    Models, document topics and assignments are written by the fits; the top
+    terms, top documents, affinities and the report go to ``out_dir``.
+    """
+    out = out_dir or workspace.run_folder(spark, "topic_study_report")
+    gamma, assigned = lda_document_topics(spark, data_dir), kmeans_document_clusters(spark, data_dir)
+    written = {"document_topics": gamma, "document_clusters": assigned,
+               "top_terms_per_topic": top_terms_per_topic(spark, data_dir), "top_terms_per_cluster": top_terms_per_cluster(spark, data_dir),
+               "top_documents_per_topic": top_documents_per_topic(spark, data_dir),
+               "source_topic_affinity": source_topic_affinity(spark, data_dir)}
+    for name, table in written.items():
+        workspace.write_table(table, f"{out}/{name}")
+    leading = gamma.groupBy("document").agg(F.max_by("topic", F.struct("gamma", -F.col("topic"))).alias("topic"))
+    documents = kept_source_tokens(spark, data_dir).groupBy("source", "document").agg(F.count("*").alias("n"))
+    report = (documents.join(leading, "document").join(assigned, "document").groupBy("source", "topic", "cluster")
+              .agg(F.count("*").alias("documents"), F.sum("n").alias("n_tokens")))
+    workspace.write_table(report, f"{out}/report")
+    return spark.read.parquet(f"{out}/report")

@@ -9,6 +9,8 @@ round trip; the string ``NA`` reads back as NULL.
 
 from __future__ import annotations
 
+import csv
+import io
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,10 +48,14 @@ def read_corpus_csv(spark: SparkSession, path: str, schema: T.StructType = schem
             .csv(path))
 
 
-def read_token_csv(spark: SparkSession, path: str, schema: T.StructType = schemas.SOURCE_TOKENS) -> DataFrame:
-    """Read a tokenised CSV table; one token per line, so files split freely."""
+def read_token_csv(spark: SparkSession, path: str, schema: T.StructType = schemas.SOURCE_TOKENS,
+                   line_breaks: bool = True) -> DataFrame:
+    """Read a tokenised CSV table; every value stays as written, but for ``NA``, which is NULL.
+
+    Without ``line_breaks`` inside fields, large files are split among tasks.
+    """
     return (spark.read.schema(schema)
-            .options(**_COMMON, multiLine="false", mode="FAILFAST")
+            .options(**_COMMON, multiLine=str(line_breaks).lower(), mode="FAILFAST", emptyValue="")
             .csv(path))
 
 
@@ -112,3 +118,30 @@ def select_corpus(raw: DataFrame, mapping: dict[str, str] | None = None) -> Data
           for source, target in mapping.items()],
         F.col("_loaded_at").alias("added_at"),
     ).select(*schemas.SONG_COLUMNS)
+
+
+#: Header of a stored export -> song table column.
+EXPORT_COLUMNS = {"text": "text", "song": "song", "year": "year", "album": "album", "peak": "peak", "US Pop": "us_pop", "US R&B": "us_rnb"}
+
+
+def _parse_export(content: str | None) -> list[tuple[str | None, ...]]:
+    """The records of one CSV file: the columns of ``EXPORT_COLUMNS``, found by name; ``NA`` and absent columns are None."""
+    csv.field_size_limit(2**31 - 1)
+    header, *records = [*csv.reader(io.StringIO(content or "", newline=""))] or [[]]
+    places = [header.index(name) if name in header else None for name in EXPORT_COLUMNS]
+    return [tuple(None if at is None or record[at] == "NA" else record[at] for at in places) for record in records if record]
+
+
+def export_records(files: DataFrame) -> DataFrame:
+    """Stored CSV exports (``file_name, exported_at, content``) as song deliveries, one row per record.
+
+    ``record`` counts a file's records from 1.  ``doc_id`` hashes file name and
+    record, so importing a file again gives the same ids.
+    """
+    parse = F.udf(_parse_export, T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in EXPORT_COLUMNS.values()])), useArrow=False)
+    rows = files.select("file_name", "exported_at", F.posexplode(parse("content")).alias("place", "r"))
+    record = (F.col("place") + 1).cast("long")
+    typed = {f.name: f.dataType.simpleString() for f in schemas.SONGS.fields}
+    return rows.select("file_name", record.alias("record"), F.xxhash64("file_name", record).alias("doc_id"),
+                       *(F.col(f"r.{name}").try_cast(typed[name]).alias(name) for name in EXPORT_COLUMNS.values()),
+                       F.col("exported_at").alias("added_at"))

@@ -84,7 +84,15 @@ TOKEN_ATTRIBUTES = ["song", "year", "album", "peak", "us_pop", "us_rnb", "decade
 KEPT_TOKENS = ("doc_id BIGINT, pos INT, word STRING, song STRING, year INT, album STRING, peak INT, "
                "us_pop STRING, us_rnb STRING, decade STRING, chart_level STRING, charted STRING")
 
+#: Raw lyrics exports, one stored CSV file per row.
+RAW_LYRICS_CSV = _fields(
+    ("file_name", T.StringType(), False),
+    ("exported_at", T.TimestampType(), False),
+    ("content", T.StringType(), False),
+)
+
 TABLES = {
+    "raw_lyrics_csv": RAW_LYRICS_CSV,
     "songs": SONGS,
     "source_tokens": SOURCE_TOKENS,
     "lexicon": LEXICON,

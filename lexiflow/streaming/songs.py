@@ -118,7 +118,7 @@ class SongStore:
                                                              F.count_if(F.col("sentiment") == "negative").alias("negative"),
                                                              F.count_if(F.col("sentiment") == "positive").alias("positive")))
             if "emotion_counts" in self.maintain:
-                entries = self.lexicon.where(F.col("lexicon") == self.emotion_lexicon)
+                entries = self.lexicon.where((F.col("lexicon") == self.emotion_lexicon) & F.col("sentiment").isNotNull())
                 self._write("emotion_counts", attempt, sentiment.emotion_tokens(tokens, entries, self.emotion_lexicon, columns=[KEY])
                             .groupBy(KEY, "sentiment").agg(F.count("*").alias("n")))
         self._write("finished", attempt, songs.agg(F.count("*").alias("songs")))

@@ -30,8 +30,9 @@ def test_folder_catalog(spark, scratch):
     for name in ("blue_sky.jpg", "vol2.jpg"):
         with open(f"{scratch}/covers/jpg/{name}", "wb") as fh:
             fh.write(b"\xff\xd8\xff")
-    got = {os.path.basename(r["path"]): r["label"] for r in catalog.folder_catalog(spark, f"{scratch}/covers").collect()}
-    assert got == {"blue_sky.jpg": " blue sky ", "vol2.jpg": " vol  "}
+    open(f"{scratch}/covers/top 1.png", "wb").close()
+    got = {r["path"]: r["label"] for r in catalog.folder_catalog(spark, f"{scratch}/covers").collect()}
+    assert got == {"jpg/blue_sky.jpg": " blue sky ", "jpg/vol2.jpg": " vol  ", "top 1.png": "top   png"}
 
 
 def test_catalog_never_reads_bytes(spark, data_root):
@@ -63,3 +64,34 @@ def test_raw_lyrics_export(spark, scratch):
     corpus = {r["song"]: r for r in prepare_corpus(songs).collect()}
     assert corpus["Alpha"]["lyrics"] == "i will not cry  i  can not  cry"
     assert (corpus["Alpha"]["decade"], corpus["Alpha"]["chart_level"]) == ("1970s", "Top 10")
+
+
+def test_stored_exports(spark):
+    # Made-up exports: quoted line breaks, doubled quotes, a backslash, columns in any order, CRLF, a header alone.
+    files = [
+        ("a.csv", 'peak,text,"Notes, misc",song,US R&B,year\n3,"one,\ntwo ""x"" \\",?, Alpha ,NA,1979\n"NA","",?,1999,7,soon\n'),
+        ("b.csv", "song,text\r\nBeta,NA\r\nBeta,NA"),
+        ("c.csv", "song,text\n"),
+    ]
+    df = spark.createDataFrame([(name, dt.datetime(2026, 1, 2), content) for name, content in files], schemas.RAW_LYRICS_CSV)
+    got = csv.export_records(df)
+    assert [f.dataType for f in got.select(*schemas.SONG_COLUMNS).schema] == [f.dataType for f in schemas.SONGS]
+    rows = got.orderBy("file_name", "record").collect()
+    assert [tuple(r)[:2] + tuple(r)[3:-1] for r in rows] == [
+        ("a.csv", 1, 'one,\ntwo "x" \\', " Alpha ", 1979, None, 3, None, None),
+        ("a.csv", 2, "", "1999", None, None, None, None, "7"),
+        ("b.csv", 1, None, "Beta", None, None, None, None, None),
+        ("b.csv", 2, None, "Beta", None, None, None, None, None),
+    ]
+    again = {r["record"]: r["doc_id"] for r in csv.export_records(df.where("file_name = 'a.csv'")).collect()}
+    assert again == {r["record"]: r["doc_id"] for r in rows if r["file_name"] == "a.csv"}
+    assert len({r["doc_id"] for r in rows}) == 4
+
+
+def test_token_csv_round_trip(spark, scratch):
+    # Made-up words with every character that CSV treats specially.
+    words = ["plain", "", " edge ", "007", 'say "hi"', "a,b", "two\nlines", "NA", None, "back\\slash"]
+    rows = [("s", "g", None if i % 3 == 0 else str(i), w) for i, w in enumerate(words)]
+    csv.write_corpus_csv(spark.createDataFrame(rows, schemas.SOURCE_TOKENS), f"{scratch}/tokens")
+    back = csv.read_token_csv(spark, f"{scratch}/tokens")
+    assert not differences([tuple(r) for r in back.collect()], [r[:3] + (None if r[3] == "NA" else r[3],) for r in rows])

@@ -143,3 +143,12 @@ def test_kmeans_assignments_are_nearest(spark, data_root):
         v = vectors[r["document"]].toArray()
         dists = [float(((v - c) ** 2).sum()) for c in centres]
         assert dists[r["cluster"] - 1] == pytest.approx(min(dists))
+
+
+def test_topic_study_counts_every_document_once_per_source(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    report = topic_jobs.topic_study_report(spark, folder, scratch + "/study")
+    got = {r["source"]: (r["d"], r["n"]) for r in report.groupBy("source").agg(F.sum("documents").alias("d"), F.sum("n_tokens").alias("n")).collect()}
+    kept = topic_jobs.kept_source_tokens(spark, folder).groupBy("source").agg(F.countDistinct("document").alias("d"), F.count("*").alias("n"))
+    assert got == {r["source"]: (r["d"], r["n"]) for r in kept.collect()}
+    assert spark.read.parquet(scratch + "/study/top_terms_per_cluster").count() > 0
