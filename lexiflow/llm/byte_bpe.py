@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -62,6 +63,14 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=4)
+def token_bytes(path: str) -> pa.Array:
+    """The raw bytes of every id, in order of the ids; null where an id is not used."""
+    encoding = load_encoding(path)
+    used = {encoding.encode_single_token(token): token for token in encoding.token_byte_values()}
+    return pa.array([used.get(i) for i in range(encoding.n_vocab)], pa.binary())
+
+
 def split_long(text: str, piece_chars: int = PIECE_CHARS) -> Iterator[str]:
     """``text`` in pieces of at least ``piece_chars`` characters, cut at safe boundaries only."""
     start = 0
@@ -119,9 +128,14 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_column: str = "text", id
 def decode_ids(tokens: DataFrame, ranks_path: str, ids_column: str = "ids", bytes_column: str = "decoded") -> DataFrame:
     """``tokens`` with the raw bytes of each id list as a ``binary`` column (null ids: empty)."""
     def run(batches):
-        encoding = load_encoding(ranks_path)
+        tokens = token_bytes(ranks_path)
         for batch in slices(batches):
-            raw = [encoding.decode_bytes(ids or []) for ids in batch.column(ids_column).to_pylist()]
-            yield with_column(batch, bytes_column, pa.array(raw, pa.binary()))
+            ids = batch.column(ids_column)
+            found = tokens.take(ids.flatten())
+            if found.null_count:
+                raise KeyError("an id is not in the vocabulary")
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(), dtype=np.int32)
+            texts = pa.ListArray.from_arrays(pa.array(np.r_[np.int32(0), ends]), found)
+            yield with_column(batch, bytes_column, pc.binary_join(texts, b""))
 
     return tokens.mapInArrow(run, _schema(tokens, bytes_column, T.BinaryType()))

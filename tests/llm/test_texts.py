@@ -21,6 +21,14 @@ def test_bpe_round_trip(spark):
         assert row.ids == encoding.encode_ordinary(text)
 
 
+def test_decoding_missing_and_cut_ids(spark):
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    half = byte_bpe.load_encoding(ranks).encode_single_token(b"\xc3")
+    rows = spark.createDataFrame([(0, None), (1, []), (2, [half]), (3, [half, half])], "id long, ids array<int>").coalesce(1)
+    found = {r["id"]: bytes(r["decoded"]) for r in byte_bpe.decode_ids(rows, ranks).collect()}
+    assert found == {0: b"", 1: b"", 2: b"\xc3", 3: b"\xc3\xc3"}
+
+
 def test_splitting_long_texts_changes_no_id():
     encoding = byte_bpe.load_encoding(tokenizer_file("byte_bpe_50k.json"))
     text = "It's a  test,\n\n with 12 numbers \t and spaces   here. " * 20
