@@ -23,7 +23,7 @@ link, repeated rows included.  Shingles and sets are told apart by 64-bit hashes
 from __future__ import annotations
 
 import hashlib
-from itertools import combinations, count
+from itertools import chain, combinations, count
 from math import comb
 
 import numpy as np
@@ -56,24 +56,29 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def _rolled(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each run of ``width`` words."""
+    runs = max(0, len(hashes) - width + 1)
+    rolled = np.full(runs, width, np.uint64)
+    for i in range(width):
+        rolled *= _ODD
+        rolled += hashes[i : runs + i]
+    return _mix(rolled)
+
+
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     """The sorted shingle hashes of each text."""
     words = [(text or "").encode("utf-8", "replace").lower().split() for text in texts]
-    flat = np.empty(sum(map(len, words)), object)
-    flat[:] = [w for own in words for w in own]
+    flat = np.fromiter(chain.from_iterable(words), object, sum(map(len, words)))
     hashes = pd.util.hash_array(flat, categorize=False) if len(flat) else np.zeros(0, np.uint64)
-    sets, at = [], 0
-    for own in words:
-        h = hashes[at : at + len(own)]
-        at += len(own)
-        width = min(WORDS, len(h))
-        if width:
-            rolled = np.full(len(h) - width + 1, width, np.uint64)
-            for i in range(width):
-                rolled = rolled * _ODD + h[i : len(h) - width + 1 + i]
-            sets.append(np.unique(_mix(rolled)))
-        else:
-            sets.append(h)
+    shingles, sets, at = _rolled(hashes, WORDS), [], 0
+    for n in map(len, words):
+        own = shingles[at : at + n - WORDS + 1] if n >= WORDS else _rolled(hashes[at : at + n], n)[: min(n, 1)]
+        own = np.sort(own)
+        new = np.ones(len(own), bool)
+        np.not_equal(own[1:], own[:-1], out=new[1:])
+        sets.append(own[new])
+        at += n
     return sets
 
 
@@ -85,27 +90,32 @@ _COUNTED = "bucket int, id {kind}, set long, n int, sets binary, owners binary,
 
 
 def _ship(sets: dict[int, np.ndarray], buckets: int):
-    """Rows for the counting tasks: shingles seen once in this batch with their owners, and those seen more often."""
+    """Rows for the counting tasks: shingles seen once in this batch with their owners, and those seen more often.
+
+    Each task owns a range of the hashes, so one sort serves both to find repeats and to deal the shingles out.
+    """
     ids = np.array(list(sets), np.int64)
     items = np.concatenate(list(sets.values()))
     owners = np.repeat(np.arange(len(ids), dtype=np.uint32), [len(s) for s in sets.values()])
     order = np.argsort(items)
     items, owners = items[order], owners[order]
     new = np.r_[True, items[1:] != items[:-1]]
-    often = ~(new & np.r_[new[1:], True])
-    own = np.bincount(owners[often], minlength=len(ids))
-    yield {"bucket": int(items[0] % np.uint64(buckets)), "sets": ids.tobytes(), "owners": own.astype(np.uint32).tobytes()}
-    bucket = (items % np.uint64(buckets)).astype(np.int32)
-    short = (items >> np.uint64(32)).astype(np.uint32)
-    for which, once in ((~often, True), (often & new, False)):
-        order = np.argsort(bucket[which], kind="stable")
-        cuts = np.searchsorted(bucket[which][order], np.arange(buckets + 1))
+    once = new & np.r_[new[1:], True]
+    own = np.bincount(owners[~once], minlength=len(ids))
+    yield {"bucket": int(ids[0] % buckets), "sets": ids.tobytes(), "owners": own.astype(np.uint32).tobytes()}
+    starts = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
+    for which, single in ((once, True), (new & ~once, False)):
+        chosen, holders = items[which], owners[which]
+        cuts = np.r_[np.searchsorted(chosen, starts), len(chosen)]
+        short = chosen.astype(np.uint32)  # the lower half; the range tells the rest
         for b in np.flatnonzero(np.diff(cuts)):
-            part = order[cuts[b] : cuts[b + 1]]
-            row = {"bucket": int(b), ("items" if once else "repeated"): short[which][part].tobytes()}
-            if once:
-                used, index = np.unique(owners[which][part], return_inverse=True)
-                row |= {"sets": ids[used].tobytes(), "owners": index.astype(np.uint16 if len(used) < 1 << 16 else np.uint32).tobytes()}
+            part = slice(cuts[b], cuts[b + 1])
+            row = {"bucket": int(b), ("items" if single else "repeated"): short[part].tobytes()}
+            if single:
+                used = np.zeros(len(ids), bool)
+                used[holders[part]] = True
+                index = (np.cumsum(used) - 1)[holders[part]]
+                row |= {"sets": ids[used].tobytes(), "owners": index.astype(np.uint16 if used.sum() < 1 << 16 else np.uint32).tobytes()}
             yield row
 
 

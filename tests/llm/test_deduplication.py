@@ -47,7 +47,9 @@ def brute_force(rows):
     return {i: (len(sets[i]), root[i]) for i in sets}
 
 
-def test_near_copies_match_brute_force(spark, scratch):
+@pytest.mark.parametrize("bucket_bytes", [shingle_join.BUCKET_BYTES, 700])
+def test_near_copies_match_brute_force(spark, scratch, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(shingle_join, "BUCKET_BYTES", bucket_bytes)
     rng = random.Random(11)
     rows, passage = [], [f"passage{i}" for i in range(12)]
     for family in range(12):
