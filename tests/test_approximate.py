@@ -15,9 +15,10 @@ def test_approximate_lexical_diversity(spark, data_root, folder):
     approx = {tuple(r[c] for c in key): r["word_count"]
               for r in songs.approximate_lexical_diversity(spark, path).collect()}
     assert approx.keys() == exact.keys()
-    # lg_k = 12: relative standard error about 1.6%; allow four of them, and small sets are exact.
+    # lg_k = 12: relative standard error about 1.6%; allow four of them.  Up to 100 words counts are exact.
     for k, n in exact.items():
-        assert abs(approx[k] - n) <= max(1.0, 0.065 * n), (k, approx[k], n)
+        assert abs(approx[k] - n) <= (0 if n <= 100 else 0.065 * n), (k, approx[k], n)
+    assert sum(abs(approx[k] - n) <= 0.05 * n for k, n in exact.items()) >= 0.95 * len(exact)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

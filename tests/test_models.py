@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.operators import clusters, dtm, ranking, sources, topics
 from lexiflow.plans import topics as topic_jobs
+from lexiflow.sources import schemas
 from tests import fixtures
 
 
@@ -133,6 +134,26 @@ def test_lda_laws_and_repeat(spark, data_root):
     assert a == b
 
 
+def test_topics_tell_groups_of_documents_apart(spark, scratch):
+    # Made-up documents: each source keeps to words of its own.
+    words = {"sailor": ["harbour", "anchor", "tide", "mast"], "baker": ["flour", "oven", "yeast", "crust"],
+             "miner": ["shaft", "ore", "lamp", "seam"]}
+    rows = [(source, "made up", f"{source} {d}", word) for source, own in words.items() for d in range(8) for word in own
+            for _ in range(60 + d)]
+    tokens = spark.createDataFrame(rows, schemas.SOURCE_TOKENS)
+    folder = fixtures.write_tables(spark, scratch, source_tokens=tokens)
+    leading = {}
+    for r in topic_jobs.lda_document_topics(spark, folder).groupBy("document").agg(F.max_by("topic", "gamma").alias("topic")).collect():
+        leading.setdefault(r["document"].split()[0], set()).add(r["topic"])
+    assert sorted(map(sorted, leading.values())) == [[1], [2], [3]]
+    for source, own in words.items():
+        found = topic_jobs.lda_term_lookup(spark, folder, own[0]).collect()
+        assert len(found) == 3 and {max(found, key=lambda r: r["beta"])["topic"]} == leading[source]
+    nodes = {(r["side"], r["node"]): r["total"] for r in topic_jobs.source_topic_nodes(spark, folder).collect()}
+    assert {node for side, node in nodes if side == "to"} == {"Topic 1", "Topic 2", "Topic 3"}
+    assert {node: total for (side, node), total in nodes.items() if side == "from"} == pytest.approx(dict.fromkeys(words, 1.0))
+
+
 def test_kmeans_assignments_are_nearest(spark, data_root):
     folder = f"{data_root}/sf0.001"
     run = topic_jobs.fit_cluster_model(spark, folder, out_dir=topic_jobs.workspace.run_folder(spark, "k"))

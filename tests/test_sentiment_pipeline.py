@@ -4,6 +4,7 @@ import pytest
 
 from lexiflow.plans import sentiment, songs, trends
 from tests import fixtures
+from tests.rowcompare import differences
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +58,36 @@ def test_lexical_diversity(spark, folder):
     ])
 
 
+def test_diversity_summary(spark, folder):
+    got = _rows(songs.diversity_summary(spark, folder), "Release", "Charted", "n_songs", "mean_word_count")
+    assert got == sorted([("1970s", "Charted", 1, 3.0), ("1980s", "Charted", 2, 5.0), ("1990s", "Charted", 1, 6.0),
+                          ("1990s", "Uncharted", 1, 6.0), ("NONE", "Uncharted", 2, 3.5), ("2010s", "Uncharted", 1, 2.0)])
+
+
+def test_word_removal(spark, folder):
+    def words(job, doc_id):
+        return " ".join(r["word"] for r in job(spark, folder).where(f"doc_id = {doc_id}").orderBy("pos").collect())
+
+    assert words(songs.stop_word_removal, 1) == "i cry i cry happy happy love"
+    assert words(songs.short_word_removal, 1) == "will not cry can not cry happy happy love"
+    # The list holds " tin " with spaces, which is not the word.
+    assert words(songs.listed_word_removal, 3) == "sexy caf sexy tin radio 1999"
+
+
+def test_missing_decades_are_relabelled_or_dropped(spark, folder):
+    relabelled = dict(_rows(songs.missing_decade_policy(spark, folder), "doc_id", "release"))
+    dropped = dict(_rows(songs.missing_decade_policy(spark, folder, label=None), "doc_id", "release"))
+    assert (relabelled[6], relabelled[7], len(relabelled)) == ("NONE", "NONE", 10)
+    assert dropped == {k: v for k, v in relabelled.items() if k not in (6, 7)}
+
+
+def test_lexicon_labels(spark, folder):
+    rows = _rows(sentiment.lexicon_normalization(spark, folder).where("word IN ('happy', 'rain', 'sad', 'lost')"), "word", "lexicon", "sentiment")
+    assert rows == [("happy", "AFINN", "positive"), ("happy", "bing", "positive"), ("happy", "nrc", "joy"), ("happy", "nrc", "positive"),
+                    ("happy", "nrc", "trust"), ("lost", "bing", "negative"), ("rain", "AFINN", "positive"),
+                    ("sad", "AFINN", "negative"), ("sad", "bing", "negative")]
+
+
 def test_decade_chart_counts(spark, folder):
     got = _rows(songs.decade_chart_counts(spark, folder), "decade", "charted", "n")
     assert got == sorted([("1970s", "Charted", 1), ("1980s", "Charted", 2), ("1990s", "Charted", 1),
@@ -126,8 +157,15 @@ def test_year_polarity(spark, folder):
     assert got == {1979: (2, 3, 1, True), 1980: (2, 0, -2, False), 1989: (0, 2, 2, True),
                    1990: (2, 1, -1, False), 1999: (1, 3, 2, True), 2010: (1, 1, 0, True),
                    2016: (0, 2, 2, True), None: (2, 0, -2, False)}
-    report = trends.polarity_trend_report(spark, folder)
-    assert report.count() == len(got)
+
+
+def test_trend_report_writes_its_tables(spark, folder, scratch):
+    report = trends.polarity_trend_report(spark, folder, f"{scratch}/report")
+    assert report.count() == sentiment.year_polarity(spark, folder).count()
+    for name, job in (("linear_trend", trends.linear_polarity_trend), ("loess_trend", trends.loess_polarity_trend)):
+        written, expected = spark.read.parquet(f"{scratch}/report/{name}"), job(spark, folder)
+        assert written.columns == expected.columns and expected.count() > 0
+        assert not differences(*([tuple(r) for r in df.collect()] for df in (written, expected)))
 
 
 def test_token_table_written_once_and_equal_to_lazy_build(spark, folder):
