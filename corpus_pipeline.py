@@ -23,9 +23,12 @@ SURROGATE_KEY = b"surrogates"
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language (no text, or no letter) and fill in languages that are missing."""
-    found = language_codes.identify(docs, language_codes.fit(docs))
-    return found.where(F.col("lang_pred") != language_codes.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without text or without a letter, and fill in languages that are missing.
+
+    Where no document has a language to learn from, all get ``und``.
+    """
+    found = language_codes.identify(docs.where(F.col("text").rlike(r"\p{L}")), language_codes.fit(docs))
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

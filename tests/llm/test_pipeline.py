@@ -12,3 +12,10 @@ def test_pipeline_keeps_one_of_each_text(spark, scratch):
     kept = {r.doc_id for r in packed}
     assert 4 in kept and len(kept) == 2 and kept < {1, 2, 3, 4}
     assert len({r.sequence_id for r in packed}) == 1
+
+
+def test_documents_without_labels_are_kept(spark):
+    rows = [(1, "some text", None), (2, "ещё один", None), (3, "123 !!", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert {r.doc_id: r.lang for r in kept} == {1: "und", 2: "und"}
