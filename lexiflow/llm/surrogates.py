@@ -11,6 +11,10 @@ the check digit of a card number follows its other digits.
 :func:`colliding_surrogates` checks, over all documents, that no surrogate
 stands for two entities.
 
+A secret is whatever is assigned to a name like ``password`` or ``api_key``: all
+between the quotes, or all up to the next space.  An ordinary word may be a
+password too, so it is replaced as well.
+
 Defined results: a null text stays null, and a text without entities stays as
 it is.  An entity written in other letter case or other separators gets the same
 surrogate in that writing.
@@ -32,11 +36,15 @@ from lexiflow.llm.byte_bpe import slices, with_column
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAME = r"[^\W\d_a-zß-öø-ÿа-яά-ώ][^\W\d_]+(?:-[^\W\d_]+)?"
+#: What a secret is called, alone or as a part of a longer name: ``client_secret``, ``DB_PASSWORD``, ``apiKeyOld``.
+_SECRET_NAME = (r"(?i:(?:passwd|password|(?:(?<![^\W_])|(?-i:(?<=[a-z\d])(?=[A-Z])))(?:api[_-]?key|access[_-]?key|auth|key|pwd|secret|token))"
+                r"(?:[_-][^\W_]+|(?-i:[A-Z][a-z\d]+)){0,8}+(?![^\W_]))")
 
 #: Kinds of entities in the order they are tried; the named group is what gets replaced.
 PATTERNS = {
-    "secret": r"""(?i:\b(?:api[_-]?key|access[_-]?key|auth|key|passwd|password|pwd|secret|token)\b["']?\s*[:=]\s*["']?)"""
-              r"""(?P<secret>(?=[^\s"']*\d)[A-Za-z0-9_+/.~-]{8,}=*)""",
+    "secret": rf"""{_SECRET_NAME}\\?["'`]?\s*(?::\s*\w+\s+=\s|:=|=>|==?|:(?!:))\s*"""
+              r"""(?:(?P<quote>\\?["'`])(?=(?:(?!(?P=quote))(?:\\.|[^\n]))++(?P=quote))|["'`](?!["'`]))?"""
+              r"""(?P<secret>(?(quote)(?:(?!(?P=quote))(?:\\.|[^\n]))++|(?!["'`])\S*[^\s"'`,;.:)\]}>]))""",
     "secret_id": r"(?<![A-Za-z0-9])(?P<secret_id>(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{30,}|sk-[A-Za-z0-9_-]{20,}|(?=[0-9]*[a-fA-F])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,128})(?![A-Za-z0-9])",
     "email": r"(?<![\w.%+-])(?P<email>[\w.%+-]+@[^\W_](?:[\w-]*[^\W_])?(?:\.[^\W_](?:[\w-]*[^\W_])?)+)",
     "ip": rf"(?<![\d.])(?P<ip>(?:{_OCTET}\.){{3}}{_OCTET})(?!\d|\.\d)",
@@ -47,7 +55,7 @@ PATTERNS = {
     "person": rf"\b(?:Mrs|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Señora|Señor|Sra|Sr|Monsieur|Madame|Mme|Г-жа|Г-н|Κύριος|Κυρία)\.? (?P<person>{_NAME}(?: {_NAME})?)",
 }
 _ENTITY = re.compile("|".join(PATTERNS.values()))
-_WORTH_A_LOOK = re.compile(r"[@\d]|\b(?:M(?:r|s|iss|me|adame|onsieur)|Dr|Prof|Herr|Frau|Se?ñ?o?ra?|Г-|Κυρ|Κύρ)")
+_WORTH_A_LOOK = re.compile(r"[@\d]|(?i:key|auth|passwd|password|pwd|secret|token)[\w-]{0,80}+[\\\"'`]*\s*[:=]|\b(?:M(?:r|s|iss|me|adame|onsieur)|Dr|Prof|Herr|Frau|Se?ñ?o?ra?|Г-|Κυρ|Κύρ)")
 
 #: Letters that may stand in for each other: vowels and consonants of each script, in lower case.
 _LOWER = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñý", "αεηιουω", "βγδζθκλμνξπρστφχψ",
@@ -94,23 +102,28 @@ def _choices(char: str, secret: bool) -> Sequence[str]:
     """The characters that may stand in for ``char``; only itself when it belongs to the format."""
     if char in "0123456789":
         return "0123456789"
-    if secret:
-        return next((group for group in ("abcdef", "ghijklmnopqrstuvwxyz") if char in group), char)
+    if secret and (group := next((g for g in ("abcdef", "ghijklmnopqrstuvwxyz", "!#$%&*?@^") if char in g), None)):
+        return group
     if char in _GROUPS:
         return _GROUPS[char]
     return next(([chr(i) for i in range(ord(a), ord(b) + 1)] for a, b in _RANGES if a <= char <= b), char)
 
 
 def _shuffle(places: list[str], choices: list[Sequence[str]], key: bytes) -> str:
-    """Read ``places`` as one number, move it along the keyed cycle, and write it out again."""
-    value, size = 0, 1
-    for place, options in zip(places, choices):
-        value, size = value * len(options) + options.index(place), size * len(options)
-    value, out = _cycle(value, size, key), []
-    for options in reversed(choices):
-        value, at = divmod(value, len(options))
-        out.append(options[at])
-    return "".join(reversed(out))
+    """Read ``places`` as a number, move it along the keyed cycle, and write it out again; long ones in pieces that the cycle can mix."""
+    out, start = [], 0
+    while start < len(places):
+        value, size, end = 0, 1, start
+        while end < len(places) and size < 1 << 480:
+            value, size = value * len(choices[end]) + choices[end].index(places[end]), size * len(choices[end])
+            end += 1
+        value, piece = _cycle(value, size, key), []
+        for options in reversed(choices[start:end]):
+            value, at = divmod(value, len(options))
+            piece.append(options[at])
+        out += reversed(piece)
+        start = end
+    return "".join(out)
 
 
 def _luhn(digits: str) -> int:

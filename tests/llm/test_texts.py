@@ -89,6 +89,23 @@ def test_surrogates_keep_kind_and_look(spark):
     assert surrogates.colliding_surrogates(docs, replaced).count() == 0
 
 
+@pytest.mark.parametrize("before, secret, after", [
+    # Made-up secrets.
+    ("client_secret=", "abcdefgh", ""), ("DB_PASSWORD=", "hunter", " next"), ("aws_secret_access_key = \"", "ab/cd+EF1", "\""),
+    ("password: ", "S3cret!pass99", ", then"), ("{\"apiKey\": \"", "two words", "\"}"), ("password='", "a\\'b", "'"),
+    ("token = \"", "пароль", "\""), ("PGPASSWORD=", "x\"y&z", ""), ("secret_token: ", "ab1." * 200 + "c", "")])
+def test_whole_secrets_are_found(before, secret, after):
+    text = before + secret + after
+    assert [(kind, text[a:b]) for kind, a, b in surrogates.find_entities(text)] == [("secret", secret)]
+    new = surrogates.surrogate("secret", secret, b"k")
+    assert len(new) == len(secret) and all(new[i:i + 100] != secret[i:i + 100] for i in range(0, len(secret), 100))
+
+
+def test_texts_without_secrets():
+    for text in ("monkey: see", "the token is here", "Token::new(a)", "{\"password\": \"\", \"user\": \"jo\"}"):
+        assert not list(surrogates.find_entities(text))
+
+
 def test_surrogates_are_distinct():
     phones = [f"+1 ({i:03}) 555-0100" for i in range(500)]
     assert len({surrogates.surrogate("phone", p, b"k") for p in phones}) == 500
