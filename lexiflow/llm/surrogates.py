@@ -5,7 +5,9 @@ is one place, and its alternatives (digits, vowels of the same script and case,
 octets of as many digits) give the radix.  A keyed permutation of these numbers
 yields the surrogate.  So the format stays, the same entity gets the same
 surrogate in every document, and two entities of one format never share one.
-Titles and the last letter of given names, which mark gender, stay as they are;
+Each part of a person's name is permuted on its own, so "Mr John Smith", "Mr
+Smith" and a later "Smith" stay one person.  Titles and the last letter of names,
+which mark gender, stay as they are;
 the check digit of a card number follows its other digits.
 
 :func:`colliding_surrogates` checks, over all documents, that no surrogate
@@ -35,9 +37,16 @@ from pyspark.sql import types as T
 from lexiflow.llm.byte_bpe import slices, with_column
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_NAME = r"[^\W\d_a-zß-öø-ÿа-яά-ώ][^\W\d_]+(?:-[^\W\d_]+)?"
+_NAME = r"[^\W\d_a-zß-öø-ÿа-яά-ώ][^\W\d_]+(?:-[^\W\d_]+)?"#: Small words within names, which stay as they are.
+_PARTICLE = "von|van|der|den|zu|de|del|della|di|da|dos|la|le|bin|al"
+#: Words that may begin a sentence or title right after a name.
+_NO_NAME = ("The|And|But|Or|He|She|It|They|We|You|His|Her|Their|This|That|These|Those|In|On|At|To|For|From|Of|By|With|As|If|When|Who|Is|Was|Has|Had|"
+            "Der|Die|Das|Und|Er|Sie|Es|Wir|Ist|War|Hat|El|La|Los|Las|Le|Les|Il|Elle|Et|Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau")
+_WORD = re.compile(r"[^\W\d_]+")
+_CAPITALISED = re.compile(r"(?<![^\W\d_])" + _NAME.partition("+")[0] + "+")
+
 #: What a secret is called, alone or as a part of a longer name: ``client_secret``, ``DB_PASSWORD``, ``apiKeyOld``.
-_SECRET_NAME = (r"(?i:(?:passwd|password|(?:(?<![^\W_])|(?-i:(?<=[a-z\d])(?=[A-Z])))(?:api[_-]?key|access[_-]?key|auth|key|pwd|secret|token))"
+_SECRET_NAME = (r"(?=[AKPSTakpst])(?i:(?:passwd|password|(?:(?<![^\W_])|(?-i:(?<=[a-z\d])(?=[A-Z])))(?:api[_-]?key|access[_-]?key|auth|key|pwd|secret|token))"
                 r"(?:[_-][^\W_]+|(?-i:[A-Z][a-z\d]+)){0,8}+(?![^\W_]))")
 
 #: Kinds of entities in the order they are tried; the named group is what gets replaced.
@@ -52,10 +61,11 @@ PATTERNS = {
     "card": r"(?<!\d)(?P<card>\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7})(?!\d)",
     "ssn": r"(?<![\d-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\d-])",
     "phone": r"(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,5}|\(\d{2,4}\) ?\d{3,4}[ .-]?\d{3,4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
-    "person": rf"\b(?:Mrs|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Señora|Señor|Sra|Sr|Monsieur|Madame|Mme|Г-жа|Г-н|Κύριος|Κυρία)\.? (?P<person>{_NAME}(?: {_NAME})?)",
+    "person": rf"\b(?:(?:Mrs|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Señora|Señor|Sra|Sr|Monsieur|Madame|Mme|Г-жа|Г-н|Κύριος|Κυρία)\.? )++"
+              rf"(?P<person>(?:[^\W\d_]\. )*{_NAME}(?: (?:[^\W\d_]\. )*(?:(?:{_PARTICLE}) )*(?!(?:{_NO_NAME})\b){_NAME}){{0,3}})",
 }
 _ENTITY = re.compile("|".join(PATTERNS.values()))
-_WORTH_A_LOOK = re.compile(r"[@\d]|(?i:key|auth|passwd|password|pwd|secret|token)[\w-]{0,80}+[\\\"'`]*\s*[:=]|\b(?:M(?:r|s|iss|me|adame|onsieur)|Dr|Prof|Herr|Frau|Se?ñ?o?ra?|Г-|Κυρ|Κύρ)")
+_WORTH_A_LOOK = re.compile(r"[@\d]|(?=[AKPSTakpst])(?i:key|auth|passwd|password|pwd|secret|token)[\w-]{0,80}+[\\\"'`]*\s*[:=]|\b(?:M(?:r|s|iss|me|adame|onsieur)|Dr|Prof|Herr|Frau|Se?ñ?o?ra?|Г-|Κυρ|Κύρ)")
 
 #: Letters that may stand in for each other: vowels and consonants of each script, in lower case.
 _LOWER = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñý", "αεηιουω", "βγδζθκλμνξπρστφχψ",
@@ -67,11 +77,25 @@ _OCTETS = {n: [str(i) for i in range(256) if len(str(i)) == n] for n in (1, 2, 3
 
 
 def find_entities(text: str) -> Iterator[tuple[str, int, int]]:
-    """Kind, start and end of every entity in ``text``, in order."""
-    if _WORTH_A_LOOK.search(text):
-        for m in _ENTITY.finditer(text):
-            kind = next(k for k in PATTERNS if m[k])
-            yield kind, *m.span(kind)
+    """Kind, start and end of every entity in ``text``, in order.
+
+    Persons are found by their titles, and then wherever a part of their names stands alone.
+    """
+    if not _WORTH_A_LOOK.search(text):
+        return
+    found = [(kind := next(k for k in PATTERNS if m[k]), *m.span(kind)) for m in _ENTITY.finditer(text)]
+    names = {part.lower() for kind, a, b in found if kind == "person" for part in _WORD.findall(text[a:b]) if len(part) > 1 and not part.islower()}
+    at = 0
+    for entity in [*found, ("", len(text), len(text))]:
+        if names:
+            for m in _CAPITALISED.finditer(text, at, entity[1]):
+                word = m[0].lower()
+                # The plural or genitive of a name ends in s.
+                if word in names or word[-1] == "s" and word[:-1] in names:
+                    yield "person", m.start(), m.end() - (word not in names)
+        if entity[0]:
+            yield entity
+        at = entity[2]
 
 
 def _permute(value: int, size: int, key: bytes, forward: bool) -> int:
@@ -132,20 +156,22 @@ def _luhn(digits: str) -> int:
 
 
 def _fixed(kind: str, entity: str) -> set[int]:
-    """Places that stay: top-level domain, country codes, and the last letter of a given name."""
+    """Places that stay: top-level domain, country codes, and the last letter of a name."""
     if kind == "email":
         return set(range(entity.rindex("."), len(entity)))
     if kind == "phone":
         return set(range(len(found[0]))) if (found := re.match(r"\+\d{1,3}(?=[ .(-])|\+\d", entity)) else set()
     if kind == "iban":
         return {0, 1}
-    if kind == "person" and " " in entity:
-        return {entity.index(" ") - 1}
+    if kind == "person":
+        return {len(entity) - 1} if len(entity) > 1 else set()
     return set()
 
 
 def surrogate(kind: str, entity: str, key: bytes) -> str:
     """The replacement for ``entity``, of the same length, script, letter case and separators."""
+    if kind == "person" and not entity.isalpha():
+        return _WORD.sub(lambda m: m[0] if m[0].islower() else surrogate(kind, m[0], key), entity)
     family = kind.partition("_")[0]
     key = hashlib.blake2b(family.encode(), key=hashlib.blake2b(key).digest(), digest_size=32).digest()
     if kind == "ip":

@@ -106,6 +106,19 @@ def test_texts_without_secrets():
         assert not list(surrogates.find_entities(text))
 
 
+def test_persons_keep_their_names_throughout_a_text(spark):
+    # Made-up persons.
+    texts = ["Then Smith came. Mr John Smith sat; Smith said John and SMITH, the Smiths' smith. Herr Dr. Max von Berg-Tal, Berg.", "Mr Smith The end. The"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    replaced = surrogates.replace_entities(docs, b"key")
+    john, smith, berg, tal, top = (surrogates.surrogate("person", x, b"key") for x in ("John", "Smith", "Berg", "Tal", "Max"))
+    assert {r.doc_id: r.text for r in replaced.collect()} == {
+        0: f"Then {smith} came. Mr {john} {smith} sat; {smith} said {john} and {smith.upper()}, the {smith}s' smith. Herr Dr. {top} von {berg}-{tal}, {berg}.",
+        1: f"Mr {smith} The end. The"}
+    assert not {john, smith, berg, tal, top} & {"John", "Smith", "Berg", "Tal", "Max"}
+    assert surrogates.colliding_surrogates(docs, replaced).count() == 0
+
+
 def test_surrogates_are_distinct():
     phones = [f"+1 ({i:03}) 555-0100" for i in range(500)]
     assert len({surrogates.surrogate("phone", p, b"k") for p in phones}) == 500
