@@ -5,9 +5,9 @@ the text length and the punctuation are summed and divided by the number of text
 blocks.  Both ratios are laid out in page order, smoothed over neighbouring
 blocks, and fused by multiplication.  Paths whose fused ratio passes a threshold
 select the content, and with them everything else inside the element that holds
-them: headings, short paragraphs, lists and tables of the article.  Elements that
-never hold article text (menus, page headers and footers, sidebars, forms,
-adverts, notices, comments, scripts, styles) are left out throughout.
+them: headings, short paragraphs, lists and tables of the article.  Page furniture
+(menus, page headers and footers, sidebars, forms, adverts, notices, comments) is
+left out, unless the article itself lies in an element that looks like it.
 
 Defined results: null and empty pages, and pages without text, give an empty
 string.  Character references are decoded, white space inside a block becomes one
@@ -27,9 +27,11 @@ from pyspark.sql import types as T
 
 from lexiflow.llm.byte_bpe import slices, with_column
 
-#: Elements without article text.
-SKIPPED = frozenset("aside audio button canvas datalist dialog footer form head iframe input math menu nav noscript object "
-                    "script select style svg template textarea title video".split())
+#: Elements without text to read.
+SKIPPED = frozenset("audio button canvas datalist head iframe input math noscript object script select style svg template "
+                    "textarea title video".split())
+#: Elements around an article's text at most, never part of it.
+AROUND = frozenset("aside dialog footer form menu nav".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -50,12 +52,17 @@ PUNCTUATION = re.compile(r"[.,;:!?。,、;:!?؟،…]")
 _WORDS = re.compile(r"[a-z]+")
 
 
+def _hidden(attributes) -> bool:
+    return any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attributes)
+
+
 class PageBlocks(HTMLParser):
     """Collects the text blocks of a page, each with its path of block elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, skipped, number of the element
+        self.furniture: set[tuple[str, int]] = set()
         self.blocks: list[tuple[tuple[tuple[str, int], ...], str]] = []
         self.parts: list[str] = []
         self.elements = 0
@@ -67,16 +74,14 @@ class PageBlocks(HTMLParser):
             self.blocks.append((tuple((tag, n) for tag, _, n in self.open if tag not in INLINE), text))
 
     def _furniture(self, tag: str, attributes) -> bool:
-        if tag in SKIPPED:
+        if tag in AROUND:
             return True
-        inside = {t for t, _, _ in self.open}
-        if tag == "header" and not inside & {"article", "main"}:
+        if tag == "header" and not {t for t, _, _ in self.open} & {"article", "main"}:
             return True
         if tag in ("html", "body", "article", "main"):
             return False
         marks = " ".join(v.lower() for k, v in attributes if v and k in ("class", "id", "role"))
-        return bool(marks and FURNITURE.intersection(_WORDS.findall(marks))) or any(
-            k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attributes)
+        return bool(marks and FURNITURE.intersection(_WORDS.findall(marks))) or _hidden(attributes)
 
     def _close(self, at: int):
         if any(tag not in INLINE for tag, _, _ in self.open[at:]):
@@ -101,7 +106,10 @@ class PageBlocks(HTMLParser):
             self.end_block()
         if tag not in VOID:
             self.elements += 1
-            self.open.append((tag, bool(self.open and self.open[-1][1]) or self._furniture(tag, attrs), self.elements))
+            skipped = bool(self.open and self.open[-1][1]) or tag in SKIPPED or tag in INLINE and _hidden(attrs)
+            self.open.append((tag, skipped, self.elements))
+            if not skipped and tag not in INLINE and self._furniture(tag, attrs):
+                self.furniture.add((tag, self.elements))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -115,6 +123,39 @@ class PageBlocks(HTMLParser):
             self.parts.append(data)
 
 
+def _without_furniture(blocks, furniture):
+    """The blocks outside ``furniture``; elements around the article don't count as such.
+
+    A main element in furniture is the article, and so is the longest article
+    element there, unless the text outside has a headline or an article and is
+    longer.  On pages without either, it is the element that holds most of the
+    text, or nearly all where a headline stands outside: long comments below a
+    text are not the article.
+    """
+    held, around, free, outside = defaultdict(int), {}, 0, set()
+    for path, text in blocks:
+        for at in range(len(path) - 1, -1, -1):
+            if path[at] in furniture or path[at][0] in ("article", "main"):
+                held[path[at]] += len(text)
+                around[path[at]] = path[: at + 1]
+            if path[at] in furniture:
+                break
+        else:
+            free += len(text)
+            outside.update(tag for tag, _ in path)
+    headed = not outside.isdisjoint(("h1", "h2", "article", "main"))
+    inside = [e for e in held if not furniture.isdisjoint(around[e])]
+    if found := [e for e in inside if e[0] == "main"] or [e for e in inside if e[0] == "article"]:
+        article = max(found, key=held.get)
+        holds = article[0] == "main" or not headed or held[article] > free
+    else:
+        article = max((e for e in inside if e[0] not in ("aside", "footer", "header", "menu", "nav")), key=held.get, default=None)
+        holds = article and outside.isdisjoint(("article", "main")) and held[article] > (4 if headed else 1) * free
+    if holds:
+        furniture = furniture.difference(around[article])
+    return [(path, text) for path, text in blocks if furniture.isdisjoint(path)]
+
+
 def content_blocks(html: str, spread: int = 2, threshold: float = 0.5) -> list[str]:
     """The text blocks of the article in ``html``, in page order.
 
@@ -125,11 +166,12 @@ def content_blocks(html: str, spread: int = 2, threshold: float = 0.5) -> list[s
     page.feed(html)
     page.close()
     page.end_block()
-    if not page.blocks:
+    blocks = _without_furniture(page.blocks, page.furniture) if page.furniture else page.blocks
+    if not blocks:
         return []
-    paths = [tuple(tag for tag, _ in path) for path, _ in page.blocks]
+    paths = [tuple(tag for tag, _ in path) for path, _ in blocks]
     sums = defaultdict(lambda: np.zeros(3))
-    for path, (_, text) in zip(paths, page.blocks):
+    for path, (_, text) in zip(paths, blocks):
         sums[path] += (len(text), len(PUNCTUATION.findall(text)), 1)
     ratios = np.array([(sums[p][0] / sums[p][2], 1 + sums[p][1] / sums[p][2]) for p in paths])
     kernel = np.exp(-0.5 * (np.arange(-spread, spread + 1) / max(1, spread / 2)) ** 2)
@@ -139,7 +181,7 @@ def content_blocks(html: str, spread: int = 2, threshold: float = 0.5) -> list[s
     for path, value in zip(paths, fused):
         by_path[path].append(value)
     chosen = {path for path, values in by_path.items() if np.mean(values) >= threshold * fused.mean()}
-    return [text for (path, text), inside in zip(page.blocks, _inside_content(page.blocks, paths, chosen)) if inside]
+    return [text for (path, text), inside in zip(blocks, _inside_content(blocks, paths, chosen)) if inside]
 
 
 def _inside_content(blocks, paths, chosen) -> list[bool]:

@@ -65,6 +65,26 @@ def test_main_text_without_article_element():
     assert tag_paths.content_blocks(page)[:2] == ["Title & more", "First bold, text goes on here, as it should."]
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div class='site has-sidebar'><div class='content-sidebar-wrap'>", "</div></div>"), ("<form id=page>", "</form>"), ("<div hidden>", "</div>")])
+def test_main_text_inside_elements_that_look_like_furniture(start, end):
+    whole = tag_paths.content_blocks(PAGE)
+    assert tag_paths.content_blocks(PAGE.replace("<header>", start + "<header>") + end) == whole
+    page = PAGE.replace("article>", "section>")
+    assert tag_paths.content_blocks(page.replace("<section>", start + "<section>").replace("</section>", "</section>" + end)) == whole
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    assert tag_paths.content_blocks(PAGE.replace("thanks a lot!", "thanks a lot! " * 50)) == tag_paths.content_blocks(PAGE)
+    page = PAGE.replace("article>", "section>")
+    assert tag_paths.content_blocks(page.replace("thanks a lot!", "thanks a lot! " * 10)) == tag_paths.content_blocks(PAGE)
+
+
+def test_highlighted_code_keeps_its_comments():
+    page = "<article><h1>Code</h1><pre><span class='token comment'># Adds one.</span> x += 1</pre></article>"
+    assert tag_paths.content_blocks(page) == ["Code", "# Adds one. x += 1"]
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p></p>")], "page_id long, html string")
     assert [r.text for r in tag_paths.extract_text(pages).collect()] == ["", "", ""]
