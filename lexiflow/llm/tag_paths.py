@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -185,17 +186,22 @@ def content_blocks(html: str, spread: int = 2, threshold: float = 0.5) -> list[s
 
 
 def _inside_content(blocks, paths, chosen) -> list[bool]:
-    """Whether each block lies in the element that holds most of the chosen text."""
+    """Whether each block lies in the article: the element for it that holds most of the chosen text, or else
+    the innermost one that holds all of it and the headline.
+    """
     held, total = defaultdict(int), 0
     for (path, text), tags in zip(blocks, paths):
         if tags in chosen:
             total += len(text)
-            for element in path[:-1] or path:
+            for element in path:
                 held[element] += len(text)
     article = next((e for path, _ in blocks for e in path if e[0] in ("article", "main") and 2 * held[e] > total), None)
     if article is None:
-        # The innermost element that holds nearly all of it; elements are numbered from the outside in.
-        article = max((e for e, n in held.items() if n >= 0.9 * total), key=lambda e: e[1], default=None)
+        first = next((i for i, tags in enumerate(paths) if tags in chosen), 0)
+        # The headline is the last one of the highest rank up to where the text begins.
+        headline = next(([i] for rank in ("h1", "h2") for i in range(first, -1, -1) if rank in paths[i]), [])
+        around = commonprefix([blocks[i][0][:-1] for i in [*headline, *(i for i, tags in enumerate(paths) if tags in chosen)]])
+        article = around[-1] if around else None
     return [article is None or article in path for path, _ in blocks]
 
 

@@ -74,6 +74,13 @@ def test_main_text_inside_elements_that_look_like_furniture(start, end):
     assert tag_paths.content_blocks(page.replace("<section>", start + "<section>").replace("</section>", "</section>" + end)) == whole
 
 
+def test_headline_and_short_sections_beside_a_long_one():
+    long = "".join(f"<p>Sentence {i}, which is part of a long section, goes on for a while.</p>" for i in range(60))
+    story = f"<h1>Title</h1><p>The lead, in short.</p><div><p>A short section, with one sentence in it.</p></div><div>{long}</div>"
+    found = tag_paths.content_blocks(f"<body><div><p>Site</p></div><div>{story}</div><div><p>Imprint</p></div></body>")
+    assert found[:3] == ["Title", "The lead, in short.", "A short section, with one sentence in it."] and len(found) == 63
+
+
 def test_comments_longer_than_the_article_are_left_out():
     assert tag_paths.content_blocks(PAGE.replace("thanks a lot!", "thanks a lot! " * 50)) == tag_paths.content_blocks(PAGE)
     page = PAGE.replace("article>", "section>")
