@@ -25,6 +25,7 @@ from __future__ import annotations
 import hashlib
 from itertools import chain, combinations, count
 from math import comb
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -172,7 +173,8 @@ def _count_sets(docs: DataFrame, folder: str, kind: str) -> DataFrame:
             id_type = batch.schema.field(0).type
             sets = shingle_sets(batch.column(1).to_pylist())
             ids = [_set_id(s) for s in sets]
-            yield rows([{"bucket": s % buckets, "id": i, "set": s, "n": len(items)}
+            # Spread by id, since copies share a set and may be a large part of all rows.
+            yield rows([{"bucket": crc32(str(i).encode()) % buckets, "id": i, "set": s, "n": len(items)}
                         for i, s, items in zip(batch.column(0).to_pylist(), ids, sets)])
             waiting.update((s, items) for s, items in zip(ids, sets) if len(items))
             if sum(map(len, waiting.values())) >= BATCH_SHINGLES:

@@ -89,3 +89,16 @@ def test_fingerprints_estimate_similarity(spark):
     assert abs(near[0, 1] - expected) < 0.1
     assert near[0, 2] == 1 and near[3, 4] == 1
     assert near[0, 3] == 0 and near[0, 5] == 0
+
+
+def test_copies_are_counted_in_many_groups(spark, scratch, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BUCKET_BYTES", 1000)
+    docs = spark.range(400).select("id", F.lit("one text that all of these rows have in common").alias("text"))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = shingle_join._count_sets(docs, f"{scratch}/sets", "long").where("n IS NOT NULL")
+        sizes = [r["count"] for r in rows.groupBy(F.input_file_name()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert sum(sizes) == 400 and max(sizes) < 200
