@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import byte_bpe, exact_dedup, language_codes, packing, shingle_join, surrogates, tag_paths, training_order
+from lexiflow.llm import (byte_bpe, exact_dedup, importance, language_codes, packing, shingle_join, source_divergence, surrogates, tag_paths,
+                          training_order)
 from lexiflow.sources.tables import table_path
 from lexiflow.sources.workspace import run_folder
 
@@ -75,3 +76,14 @@ def training_order_shards(spark: SparkSession, data_dir: str, key: bytes = b"epo
     sequences = training_order.write_in_order(
         spark, table_path(data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), run_folder(spark, "training_order"), key)
     return sequences.select("doc_id", "slot", "shard", "n_tokens", F.crc32("tokens").alias("tokens_crc32"))
+
+
+def drawn_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth of the documents drawn by it."""
+    target = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return importance.resample(_documents(spark, data_dir), target, run_folder(spark, "importance"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the terms typical of each."""
+    return source_divergence.audit_sources(_documents(spark, data_dir), run_folder(spark, "source_divergence"))
