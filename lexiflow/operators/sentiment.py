@@ -8,7 +8,10 @@ follow aggregate map-side before their one shuffle on the group key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -60,7 +63,7 @@ def emotion_tokens(tokens: DataFrame, lexicon: DataFrame, emotion_lexicon: str =
                    columns: list[str] | None = None) -> DataFrame:
     """Occurrences tagged with the emotions of ``emotion_lexicon`` (polarity labels left out).
 
-    An entry without a label gives rows with a NULL ``sentiment``; the counts below leave them out.
+    An entry without a label gives rows with a NULL ``sentiment``.
     """
     entries = (select_lexicons(lexicon, emotion_lexicon)
                .where(F.col("sentiment").isNull() | ~F.col("sentiment").isin(list(POLARITY_LABELS))))
@@ -78,6 +81,53 @@ def emotion_counts(emotions: DataFrame) -> DataFrame:
 
 
 def mood_by_decade(emotions: DataFrame) -> DataFrame:
-    """Emotion occurrences per decade; rows without a decade or an emotion are left out."""
-    return (emotions.where(F.col("decade").isNotNull() & F.col("sentiment").isNotNull())
+    """Emotion occurrences per decade; rows without a decade are left out, those without a label have a row of their own."""
+    return (emotions.where(F.col("decade").isNotNull())
             .groupBy("sentiment", "decade").agg(F.count("*").alias("n")))
+
+
+#: Words that turn the label of a match, and how many words before it they may stand.
+NEGATIONS = ("not", "no", "never", "without")
+NEGATION_REACH = 3
+
+
+def with_negation(df: DataFrame, words: Column, keep: list[str]) -> DataFrame:
+    """One row per element of ``words``: ``keep`` columns, ``word`` and ``negated``.
+
+    Each word stands beside those before it in shifted copies of the array, so
+    word order is seen without sorting or shuffling any rows.
+    """
+    names = [f"before_{i}" for i in range(1, NEGATION_REACH + 1)]
+    size = F.size("_words")
+    shifted = [F.slice(F.concat(F.array_repeat(F.lit("").cast("string"), i), "_words"), F.lit(1), size).alias(name)
+               for i, name in enumerate(names, 1)]
+    rows = df.select(*keep, words.alias("_words")).where(size > 0).select(*keep, F.col("_words").alias("word"), *shifted)
+    rows = rows.select(*keep, F.inline(F.arrays_zip("word", *names)))
+    return rows.select(*keep, "word", reduce(or_, (F.col(name).isin(*NEGATIONS) for name in names)).alias("negated"))
+
+
+def negated_polarity(tagged: DataFrame, by: list[str]) -> DataFrame:
+    """:func:`polarity` of matches with a ``negated`` flag, which count for the opposite label, and their number."""
+    labelled = tagged.where(F.col("sentiment").isin("positive", "negative"))
+    turned = F.when(F.col("negated"), F.when(F.col("sentiment") == "positive", "negative").otherwise("positive")).otherwise(F.col("sentiment"))
+    pos, neg = F.col("positive"), F.col("negative")
+    return (labelled.select(*by, turned.alias("label"), "negated").groupBy(*by)
+            .agg(F.count_if(F.col("label") == "negative").alias("negative"), F.count_if(F.col("label") == "positive").alias("positive"),
+                 F.count_if("negated").alias("negated"))
+            .select(*by, "negative", "positive", "negated", (pos - neg).alias("polarity"), (pos / (pos + neg) * 100.0).alias("percent_positive")))
+
+
+def polarity_quantiles(tagged: DataFrame, song: str = "doc_id", by: str = "decade", missing: str = "NONE") -> DataFrame:
+    """Spread of the songs' percent positive within each group of ``by``.
+
+    Quartiles are values of songs, never interpolated.  The aggregate holds
+    each distinct value once with its count and merges across tasks, so a
+    group of any size fits.
+    """
+    matches = tagged.groupBy(song, by).agg(F.count_if(F.col("sentiment") == "positive").alias("positive"),
+                                           F.count_if(F.col("sentiment") == "negative").alias("negative"))
+    both = F.col("positive") + F.col("negative")
+    values = matches.where(both > 0).select(F.coalesce(by, F.lit(missing)).alias(by), (F.col("positive") / both * 100.0).alias("value"))
+    quartiles = [F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY value)").alias(name)
+                 for share, name in ((0.25, "lower_quartile"), (0.5, "median"), (0.75, "upper_quartile"))]
+    return values.groupBy(by).agg(F.count("*").alias("songs"), F.min("value").alias("lowest"), *quartiles, F.max("value").alias("highest"))

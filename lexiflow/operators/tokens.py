@@ -60,6 +60,16 @@ def unwanted_words(stop_words: DataFrame, custom_words: DataFrame) -> DataFrame:
     return sized_broadcast(_word_list(stop_words).unionByName(_word_list(custom_words)))
 
 
+def song_words(corpus: DataFrame, unwanted: DataFrame, keep: list[str], text_col: str = "text",
+               min_len: int = MIN_WORD_LENGTH) -> DataFrame:
+    """The distinct kept words of each song: ``keep`` columns and ``word``.
+
+    Repeats go before the words become rows, so no shuffle is needed.
+    """
+    words = F.array_distinct(F.transform(text_words(text_col), F.lower))
+    return drop_short_words(corpus.select(*keep, F.explode(words).alias("word")), min_len).join(unwanted, "word", "left_anti").select(*keep, "word")
+
+
 def kept_tokens(corpus: DataFrame, stop_words: DataFrame, custom_words: DataFrame,
                 min_len: int = MIN_WORD_LENGTH, attributes: list[str] | None = None,
                 text_col: str = "lyrics", cleaned: bool = True,

@@ -187,9 +187,9 @@ EMOTION_COUNTS_SQL = f"""WITH {EMOTION_CTE}
 SELECT sentiment, n, CAST(row_number() OVER (ORDER BY n, sentiment) AS INTEGER) AS level
 FROM (SELECT sentiment, count(*) AS n FROM emotions WHERE sentiment IS NOT NULL GROUP BY sentiment)"""
 MOOD_BY_DECADE_SQL = f"""WITH {EMOTION_CTE}
-SELECT sentiment, decade, count(*) AS n FROM emotions WHERE decade IS NOT NULL AND sentiment IS NOT NULL GROUP BY 1, 2"""
+SELECT sentiment, decade, count(*) AS n FROM emotions WHERE decade IS NOT NULL GROUP BY 1, 2"""
 MOOD_DECADE_NODES_SQL = f"""WITH {EMOTION_CTE},
-edges AS (SELECT sentiment, decade, count(*) AS n FROM emotions WHERE decade IS NOT NULL AND sentiment IS NOT NULL GROUP BY 1, 2)
+edges AS (SELECT sentiment, decade, count(*) AS n FROM emotions WHERE decade IS NOT NULL GROUP BY 1, 2)
 SELECT 'from' AS side, sentiment AS node, CAST(sum(n) AS BIGINT) AS total FROM edges GROUP BY sentiment
 UNION ALL
 SELECT 'to' AS side, decade AS node, CAST(sum(n) AS BIGINT) AS total FROM edges GROUP BY decade"""
@@ -213,6 +213,85 @@ SELECT word, companion, CAST(o AS BIGINT) AS songs, strength,
        CAST(row_number() OVER (PARTITION BY word ORDER BY strength DESC, companion) AS INTEGER) AS rank
 FROM scored QUALIFY rank <= 10"""
 
+CORRELATED_WORDS_SQL = f"""WITH {KEPT_CTE},
+held AS (SELECT DISTINCT doc_id, word FROM kept),
+total AS (SELECT count(DISTINCT doc_id)::DOUBLE AS n FROM held),
+often AS (SELECT word, count(*)::DOUBLE AS songs FROM held CROSS JOIN total GROUP BY word, n HAVING count(*) >= 20 AND count(*) < n),
+pairs AS (
+  SELECT a.word AS word_a, b.word AS word_b, count(*) AS songs, any_value(x.songs) AS x, any_value(y.songs) AS y, any_value(n) AS n
+  FROM held a JOIN often x ON x.word = a.word JOIN held b ON a.doc_id = b.doc_id AND a.word < b.word JOIN often y ON y.word = b.word
+  CROSS JOIN total GROUP BY 1, 2),
+scored AS (SELECT word_a, word_b, songs, (n * songs - x * y) / sqrt(x * (n - x) * y * (n - y)) AS correlation FROM pairs)
+SELECT * FROM scored WHERE correlation >= 0.1"""
+
+WORD_TREND_BREAKS_SQL = f"""WITH {KEPT_CTE},
+held AS (SELECT DISTINCT doc_id, year, word FROM kept WHERE year IS NOT NULL),
+total AS (SELECT count(DISTINCT doc_id)::DOUBLE AS n FROM held),
+years AS (SELECT DISTINCT year FROM held),
+splits AS (SELECT y.year, count(*)::DOUBLE AS e FROM years y JOIN (SELECT DISTINCT doc_id, year FROM held) h ON h.year < y.year GROUP BY y.year),
+used AS (SELECT word, year, count(*) AS songs FROM held GROUP BY ALL),
+cells AS (
+  SELECT u.word, s.year, n, e, sum(u.songs)::DOUBLE AS k, coalesce(sum(u.songs) FILTER (u.year < s.year), 0)::DOUBLE AS a
+  FROM used u CROSS JOIN splits s CROSS JOIN total GROUP BY u.word, s.year, n, e),
+scored AS (
+  SELECT *, 2 * (CASE WHEN a > 0 THEN a * ln(a * n / (e * k)) ELSE 0 END
+               + CASE WHEN e > a THEN (e - a) * ln((e - a) * n / (e * (n - k))) ELSE 0 END
+               + CASE WHEN k > a THEN (k - a) * ln((k - a) * n / ((n - e) * k)) ELSE 0 END
+               + CASE WHEN n - e - k + a > 0 THEN (n - e - k + a) * ln((n - e - k + a) * n / ((n - e) * (n - k))) ELSE 0 END) AS strength
+  FROM cells),
+best AS (SELECT *, max(strength) OVER (PARTITION BY word) AS most FROM scored)
+SELECT word, year, k::BIGINT AS songs, a / e AS share_before, (k - a) / (n - e) AS share_from, strength
+FROM best WHERE strength >= most * (1 - 1e-9) QUALIFY row_number() OVER (PARTITION BY word ORDER BY year) = 1"""
+
+LYRICS_SEARCH_SQL = f"""WITH {TOKENS_CTE},
+asked AS (
+  SELECT DISTINCT query, unnest(string_split(query, ' ')) AS word
+  FROM (VALUES ('broken heart tonight'), ('river of golden tears'), ('never forget')) q(query)),
+lengths AS (SELECT doc_id, count(*)::DOUBLE AS length FROM tokens GROUP BY doc_id),
+totals AS (SELECT count(*) AS n, avg(length) AS mean FROM lengths),
+counts AS (SELECT doc_id, word, count(*) AS t, count(*) OVER (PARTITION BY word) AS f FROM tokens GROUP BY doc_id, word),
+scored AS (
+  SELECT query, doc_id, sum(ln(1 + (n - f + 0.5) / (f + 0.5)) * 2.2 * t / (t + 1.2 * (0.25 + 0.75 * length / mean))) AS score
+  FROM asked JOIN counts USING (word) JOIN lengths USING (doc_id) CROSS JOIN totals GROUP BY query, doc_id)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY CAST(format('{{:.8e}}', score) AS DOUBLE) DESC, doc_id) AS INTEGER) AS rank,
+       doc_id, song, score
+FROM scored JOIN current USING (doc_id) QUALIFY rank <= 10"""
+
+#: Every phrase of four or more words, however short its reach: for small tables.
+REPEATED_PHRASES_SQL = f"""WITH {TOKENS_CTE},
+lyrics AS (SELECT doc_id, list(word ORDER BY pos) AS ws FROM tokens GROUP BY doc_id),
+runs AS (
+  SELECT doc_id, start, n, array_to_string(ws[start:start + n - 1], ' ') AS phrase
+  FROM lyrics, range(1, len(ws) - 2) s(start), range(3, 14) r(n) WHERE start + n - 1 <= len(ws)),
+counts AS (SELECT phrase, n, count(DISTINCT doc_id) AS songs, count(*) AS occurrences FROM runs GROUP BY phrase, n HAVING count(DISTINCT doc_id) > 1),
+longer AS (
+  SELECT unnest([regexp_replace(phrase, '^[^ ]+ ', ''), regexp_replace(phrase, ' [^ ]+$', '')]) AS phrase, songs FROM counts WHERE n > 4)
+SELECT phrase, CAST(n AS INTEGER) AS words, songs, occurrences FROM counts c
+WHERE n >= 4 AND NOT EXISTS (SELECT 1 FROM longer l WHERE l.phrase = c.phrase AND l.songs = c.songs)"""
+
+NEGATED_POLARITY_SQL = f"""WITH {BING_CTE},
+flagged AS (
+  SELECT b.chart_level, b.sentiment,
+         EXISTS (SELECT 1 FROM tokens t WHERE t.doc_id = b.doc_id AND t.pos BETWEEN b.pos - 3 AND b.pos - 1
+                 AND t.word IN ('not', 'no', 'never', 'without')) AS turned
+  FROM bing b WHERE b.sentiment IN ('positive', 'negative')),
+counted AS (
+  SELECT chart_level, count(*) FILTER ((sentiment = 'negative') <> turned) AS negative,
+         count(*) FILTER ((sentiment = 'positive') <> turned) AS positive, count(*) FILTER (turned) AS negated
+  FROM flagged GROUP BY chart_level)
+SELECT *, positive - negative AS polarity, positive / (positive + negative) * 100 AS percent_positive FROM counted"""
+
+POLARITY_QUANTILES_SQL = f"""WITH {BING_CTE},
+songs_polarity AS (
+  SELECT doc_id, coalesce(decade, 'NONE') AS decade, count(*) FILTER (sentiment = 'positive') AS pos, count(*) FILTER (sentiment = 'negative') AS neg
+  FROM bing GROUP BY ALL HAVING pos + neg > 0),
+ordered AS (
+  SELECT decade, pos / (pos + neg) * 100.0 AS value, row_number() OVER (PARTITION BY decade ORDER BY pos / (pos + neg)) AS i,
+         count(*) OVER (PARTITION BY decade) AS n FROM songs_polarity)
+SELECT decade, count(*) AS songs, min(value) AS lowest, min(value) FILTER (4 * i >= n) AS lower_quartile,
+       min(value) FILTER (2 * i >= n) AS median, min(value) FILTER (4 * i >= 3 * n) AS upper_quartile, max(value) AS highest
+FROM ordered GROUP BY decade"""
+
 LINEAR_POLARITY_TREND_SQL = f"""WITH {YEAR_POLARITY_CTE},
 fit AS (SELECT year, polarity,
                regr_slope(CAST(polarity AS DOUBLE), CAST(year AS DOUBLE)) OVER () AS slope,
@@ -322,6 +401,12 @@ BY_JOB = {
     "mood_by_decade": MOOD_BY_DECADE_SQL,
     "mood_decade_nodes": MOOD_DECADE_NODES_SQL,
     "word_companions": WORD_COMPANIONS_SQL,
+    "correlated_words": CORRELATED_WORDS_SQL,
+    "word_trend_breaks": WORD_TREND_BREAKS_SQL,
+    "lyrics_search": LYRICS_SEARCH_SQL,
+    "repeated_phrases": REPEATED_PHRASES_SQL,
+    "negated_polarity": NEGATED_POLARITY_SQL,
+    "polarity_quantiles": POLARITY_QUANTILES_SQL,
     "linear_polarity_trend": LINEAR_POLARITY_TREND_SQL,
     "loess_polarity_trend": LOESS_POLARITY_TREND_SQL,
     "polarity_trend_report": POLARITY_TREND_REPORT_SQL,

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lexiflow.operators import coverage, lexicon as lex_ops, relations, sentiment
-from lexiflow.plans.songs import lyric_token_table, shared_token_table
+from lexiflow.functions import buckets
+from lexiflow.functions.text import text_words
+from lexiflow.operators import coverage, lexicon as lex_ops, relations, sentiment, tokens
+from lexiflow.plans.songs import current_songs, lyric_token_table, shared_token_table
 from lexiflow.sources import tables
 
 #: The polarity lexicon used for chart and year polarity.
@@ -80,6 +83,21 @@ def chart_level_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.polarity_by_chart_level(bing_matches(spark, data_dir, ["chart_level"]))
 
 
+def negated_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polarity at each chart level when negated words count for the opposite label."""
+    songs = current_songs(spark, data_dir).where(F.col("text").isNotNull()).select("text", buckets.chart_level("peak").alias("chart_level"))
+    words = sentiment.with_negation(songs, F.transform(text_words("text"), F.lower), ["chart_level"])
+    unwanted = tokens.unwanted_words(tables.read_stop_words(spark, data_dir), tables.read_custom_words(spark, data_dir))
+    kept = tokens.drop_short_words(words).join(unwanted, "word", "left_anti")
+    tagged = sentiment.tag_sentiment(kept, tables.read_lexicon(spark, data_dir), POLARITY_LEXICON)
+    return sentiment.negated_polarity(tagged, ["chart_level"])
+
+
+def polarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely the songs of each decade differ in how positive their lyrics are."""
+    return sentiment.polarity_quantiles(bing_matches(spark, data_dir, ["doc_id", "decade"]))
+
+
 def year_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.polarity_by_year(bing_matches(spark, data_dir, ["year"]))
 

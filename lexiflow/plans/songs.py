@@ -19,24 +19,28 @@ from lexiflow.sources import csv, schemas, tables, workspace
 
 # -- shared building blocks -------------------------------------------------
 
-#: Written tables by (table, application, state of the input files).
+#: Folders of written tables by (name, application, data folder, state of the input files).
 _SHARED: dict = {}
 
 
-def _shared(spark: SparkSession, data_dir: str, name: str, inputs: list[str], build, schema) -> DataFrame:
-    """``build()`` written once per application and state of its ``inputs``, then read.
+def shared_output(spark: SparkSession, data_dir: str, name: str, inputs: list[str], write) -> str:
+    """The folder that ``write(folder)`` filled, once per application and state of its ``inputs``.
 
     The written copy outlives any executor.  Rows delivered later change the
-    input files, so the next job builds the table afresh.
+    input files, so the next job writes its tables afresh.
     """
     state = workspace.input_state(spark, *(tables.table_path(data_dir, table) for table in inputs))
     key = (name, spark.sparkContext.applicationId, data_dir, state)
-    path = _SHARED.get(key)
-    if path is None:
-        path = f"{workspace.run_folder(spark, name)}/{name}"
-        workspace.write_table(build(), path)
-        _SHARED[key] = path
-    return spark.read.schema(schema).parquet(path)
+    if key not in _SHARED:
+        write(folder := workspace.run_folder(spark, name))
+        _SHARED[key] = folder
+    return _SHARED[key]
+
+
+def _shared(spark: SparkSession, data_dir: str, name: str, inputs: list[str], build, schema) -> DataFrame:
+    """The table ``build()`` gives, written as a shared output and read back."""
+    folder = shared_output(spark, data_dir, name, inputs, lambda out: workspace.write_table(build(), f"{out}/{name}"))
+    return spark.read.schema(schema).parquet(f"{folder}/{name}")
 
 
 def current_songs(spark: SparkSession, data_dir: str) -> DataFrame:
