@@ -25,4 +25,4 @@ def meetings(first: np.ndarray, count: np.ndarray, at_once: int = PAIRS_AT_ONCE)
 
 def list_ends(offsets: np.ndarray) -> np.ndarray:
     """For each entry of lists with these Arrow offsets, the index of its list's end."""
-    return np.repeat(offsets[1:] - offsets[0], np.diff(offsets))
+    return np.repeat(offsets[1:].astype(np.int64) - offsets[0], np.diff(offsets))

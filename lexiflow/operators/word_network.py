@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.operators._joins import BROADCAST_MAX_ROWS, sized_broadcast
-from lexiflow.operators._pairs import PAIRS_AT_ONCE, list_ends, meetings
+from lexiflow.operators._pairs import list_ends, meetings
 from lexiflow.operators.dtm import consecutive_index
 from lexiflow.sources.workspace import write_table
 
@@ -18,51 +18,58 @@ from lexiflow.sources.workspace import write_table
 MIN_SONGS = 20
 MIN_CORRELATION = 0.1
 
+#: Pairs of different words that one task keeps counts of, and word pairs met in songs that it counts.
+TABLE_CELLS = 4_000_000
+PAIRS_A_TASK = 100_000_000
+
 #: Rounds of the centrality computed between two written tables.
 ROUNDS_A_TABLE = 6
 
 
-def _count_together(songs: float, least: float):
-    """Count, per task, the songs that two words share, for word pairs that can be correlated enough.
+def _count_together(songs: float, least: float, size: int, blocks: int, complete: bool):
+    """Count the songs that the words of one block share with all more frequent words, in one dense table.
 
     Two words found in x <= y songs share x at most, which bounds their
-    correlation, so partners that are too frequent are never paired.
+    correlation, so partners that are too frequent are never paired.  If a task
+    sees all songs of its words (``complete``), only correlated pairs leave it.
     """
-    def rows(codes, counts):
-        return pa.RecordBatch.from_arrays([pa.array(codes >> 32), pa.array(codes & 0xFFFFFFFF), pa.array(counts)], ["a", "b", "both"])
-
-    def merged(parts):
-        codes, counts = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(codes, kind="stable")
-        codes, counts = codes[order], counts[order]
-        new = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
-        return codes[new], np.add.reduceat(counts, new)
+    rows = -(-size // blocks)
+
+    def counted(block, table, frequency):
+        cells = np.flatnonzero(table)
+        a, b, both = cells // size * blocks + block, cells % size, table[cells]
+        if complete:
+            x, y = frequency[a], frequency[b]
+            kept = songs * both - x * y >= least * (1 - 1e-9) * np.sqrt(x * (songs - x) * y * (songs - y))
+            a, b, both = a[kept], b[kept], both[kept]
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(both)], ["a", "b", "both"])
+
+    def add(words, block, table, frequency):
+        ids, n = (c.to_numpy().astype(np.int64) for c in words.flatten().flatten())
+        frequency[ids] = n
+        # Words are sorted by their number of songs within each song, so allowed partners lie side by side.
+        limit = np.minimum(songs * n / (n + least * least * (songs - n)) * (1 + 1e-9), songs).astype(np.int64)
+        place = list_ends(words.offsets.to_numpy()) * int(songs + 1)
+        last = np.searchsorted(place + n, place + limit, "right")
+        own = np.flatnonzero(ids % blocks == block)
+        for left, right in meetings(own + 1, np.maximum(last[own] - own - 1, 0)):
+            if len(left):
+                table += np.bincount(ids[own[left]] // blocks * size + ids[right], minlength=len(table))
 
     def run(batches):
-        parts, size = [], 0
+        now = None
         for batch in batches:
-            words = batch.column(0)
-            ids, n = (c.to_numpy().astype(np.int64) for c in words.flatten().flatten())
-            if not len(ids):
-                continue
-            ends = list_ends(words.offsets.to_numpy())
-            # Words are sorted by their number of songs within each song, so allowed partners lie side by side.
-            limit = np.minimum(songs * n / (n + least * least * (songs - n)) * (1 + 1e-9), songs).astype(np.int64)
-            place = ends * int(songs + 1)
-            last = np.searchsorted(place + n, place + limit, "right")
-            after = np.arange(len(ids)) + 1
-            for left, right in meetings(after, np.maximum(last - after, 0)):
-                if len(left):
-                    parts.append(np.unique(ids[left] << 32 | ids[right], return_counts=True))
-                    size += len(parts[-1][0])
-                if size > PAIRS_AT_ONCE:
-                    parts = [merged(parts)]
-                    size = len(parts[0][0])
-                    if 2 * size > PAIRS_AT_ONCE:
-                        yield rows(*parts[0])
-                        parts, size = [], 0
-        if parts:
-            yield rows(*merged(parts))
+            parts = batch.column(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(parts[1:] != parts[:-1]) + 1).tolist(), len(parts)]
+            for start, stop in zip(cuts, cuts[1:]):
+                if stop > start and parts[start] != now:
+                    if now is not None:
+                        yield counted(now % blocks, table, frequency)
+                    now, table, frequency = int(parts[start]), np.zeros(rows * size, np.int64), np.zeros(size)
+                if stop > start:
+                    add(batch.column(1).slice(start, stop - start), now % blocks, table, frequency)
+        if now is not None:
+            yield counted(now % blocks, table, frequency)
 
     return run
 
@@ -70,9 +77,10 @@ def _count_together(songs: float, least: float):
 def correlated_words(held: DataFrame, min_songs: int = MIN_SONGS, min_correlation: float = MIN_CORRELATION) -> DataFrame:
     """All pairs of words whose occurrence in songs is correlated by at least ``min_correlation``.
 
-    ``held`` has one row per song and distinct word (``doc_id, word``).  Pairs
-    are counted song by song inside the tasks and added up before they are
-    shuffled; a word of every song has no correlation.
+    ``held`` has one row per song and distinct word (``doc_id, word``).  Each
+    task owns a block of words and gets the songs that hold one of them, so the
+    counts of its pairs are complete without shuffling any pair.  A word of
+    every song has no correlation.
     """
     if min_correlation <= 0:
         raise ValueError("min_correlation must be above 0: words that never meet are not compared")
@@ -80,7 +88,16 @@ def correlated_words(held: DataFrame, min_songs: int = MIN_SONGS, min_correlatio
     often = held.groupBy("word").agg(F.count("*").alias("n")).where((F.col("n") >= min_songs) & (F.col("n") < songs))
     words = consecutive_index(often, ["n", "word"], "id")
     by_song = held.join(sized_broadcast(words), "word").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("id", "n"))).alias("words"))
-    together = (by_song.select("words").mapInArrow(_count_together(songs, min_correlation), "a long, b long, both long")
+    size = words.count()
+    blocks = 1 + size * size // TABLE_CELLS
+    # The work lies in the pairs, so they decide into how many slices the songs of a block are split.
+    pairs = by_song.agg(F.sum(F.size("words").cast("double") ** 2 / 2)).first()[0] or 0
+    slices = 1 + int(pairs // (blocks * PAIRS_A_TASK))
+    songs_part = blocks * F.pmod(F.xxhash64("doc_id"), F.lit(slices))
+    parts = F.array_distinct(F.transform("words", lambda w: (w["id"] % blocks + songs_part).cast("long")))
+    dealt = by_song.select(F.explode(parts).alias("part"), "words")
+    dealt = dealt.repartition(blocks * slices, "part").sortWithinPartitions("part")
+    together = (dealt.mapInArrow(_count_together(songs, min_correlation, size, blocks, slices == 1), "a long, b long, both long")
                 .groupBy("a", "b").agg(F.sum("both").alias("songs")))
     for side in ("a", "b"):
         word = words.select(F.col("id").alias(side), F.col("word").alias(f"word_{side}"), F.col("n").cast("double").alias(f"n_{side}"))
@@ -115,17 +132,22 @@ def central_words(links: DataFrame, folder: str, damping: float = 0.85, toleranc
         return words.select("word", "links", F.lit(0.0).alias("centrality"))
     gain = damping / (1 + sqrt(1 - damping * damping))
     rounds = ceil(log(tolerance / (2 * size * sqrt(most / least))) / log(gain))
-    base = F.lit((1 - damping) / size)
-    scores = words.select("word", "links", F.lit(1.0 / size).alias("now"), F.lit(0.0).alias("before"))
+    # A link of no weight from each word to itself brings its own scores along, so a round is one join and one sum.
+    own = words.select("word", F.col("word").alias("neighbour"), F.lit(0.0).alias("share"))
+    write_table(links.select("word", "neighbour", "share").unionByName(own), f"{folder}/steps")
+    steps = spark.read.parquet(f"{folder}/steps")
+    scores = words.select("word", F.lit(1.0 / size).alias("now"), F.lit(0.0).alias("before"))
     step = 1.0
     for number in range(1, rounds + 1):
-        given = scores.select(F.col("word").alias("neighbour"), "now")
+        given = scores.withColumnRenamed("word", "neighbour")
         given = F.broadcast(given) if size <= BROADCAST_MAX_ROWS else given  # else the links are shuffled in each round
-        received = links.join(given, "neighbour").groupBy("word").agg(F.sum(F.col("now") * F.col("share")).alias("received"))
-        moved = F.lit(step) * (damping * F.col("received") + base - F.col("before")) + F.col("before")
-        scores = scores.join(received, "word").select("word", "links", moved.alias("next"), F.col("now").alias("before")).withColumnRenamed("next", "now")
+        itself = F.col("word") == F.col("neighbour")
+        before = F.max(F.when(itself, F.col("before")))
+        moved = F.lit(step) * (damping * F.sum(F.col("now") * F.col("share")) + (1 - damping) / size - before) + before
+        scores = steps.join(given, "neighbour").groupBy("word").agg(moved.alias("next"), F.max(F.when(itself, F.col("now"))).alias("before"))
+        scores = scores.withColumnRenamed("next", "now")
         step = 1 / (1 - damping * damping / 2) if number == 1 else 1 / (1 - damping * damping * step / 4)
         if number % ROUNDS_A_TABLE == 0 or number == rounds:
             write_table(scores, f"{folder}/scores-{number}")
             scores = spark.read.parquet(f"{folder}/scores-{number}")
-    return scores.select("word", "links", F.col("now").alias("centrality"))
+    return words.join(scores, "word").select("word", "links", F.col("now").alias("centrality"))

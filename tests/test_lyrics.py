@@ -65,7 +65,11 @@ def _held(spark, lyrics, years=None):
     return spark.createDataFrame(rows, "doc_id long, year int, word string")
 
 
-def test_correlated_words_equal_all_pairs(spark):
+@pytest.mark.parametrize("cells, pairs", [(4_000_000, 100_000_000), (20, 100_000_000), (20, 10)])
+def test_correlated_words_equal_all_pairs(spark, monkeypatch, cells, pairs):
+    """With one table for all words, with words split among tables, and with songs split as well."""
+    monkeypatch.setattr(word_network, "TABLE_CELLS", cells)
+    monkeypatch.setattr(word_network, "PAIRS_A_TASK", pairs)
     rng = random.Random(7)
     lyrics = [" ".join(rng.sample("abcdefghij", rng.randrange(1, 8))) + (" k l" if rng.random() < 0.3 else "") + " all" for _ in range(60)]
     has = {w: np.array([w in text.split() for text in lyrics]) for w in "abcdefghijkl"}
