@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import (byte_bpe, exact_dedup, importance, language_codes, packing, shingle_join, source_divergence, surrogates, tag_paths,
-                          training_order)
+from lexiflow.llm import (byte_bpe, exact_dedup, importance, language_codes, packing, repeated_passages, shingle_join, source_divergence,
+                          surrogates, tag_paths, training_order)
 from lexiflow.sources.tables import table_path
 from lexiflow.sources.workspace import run_folder
 
@@ -87,3 +87,8 @@ def drawn_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the sources of each language differ from each other, and the terms typical of each."""
     return source_divergence.audit_sources(_documents(spark, data_dir), run_folder(spark, "source_divergence"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once the passages that an earlier one holds are gone."""
+    return repeated_passages.remove_repeated(_documents(spark, data_dir)).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.llm.byte_bpe import slices, split_long
 from lexiflow.operators._joins import sized_broadcast
+from lexiflow.operators._pairs import meetings
 from lexiflow.sources.workspace import write_table
 
 #: Terms: runs of letters, which A-Z, a-z and anything beyond ASCII count as.
@@ -39,7 +40,7 @@ LEAST_DOCUMENTS = 30
 SMOOTHING = 5
 _SCALE = 1_000_000_000
 
-#: Counts a task gathers before it hands them on, and pairs of sources compared at a time.
+#: Counts, and sums of pairs of sources, that a task gathers before it hands them on.
 _GATHERED = 500_000
 _PAIRS = 1_000_000
 
@@ -107,14 +108,8 @@ def _shared_terms(entries: DataFrame) -> DataFrame:
             held = batch.column(0)
             group, p, rest = (c.to_numpy() for c in held.flatten().flatten())
             sizes = np.diff(held.offsets.to_numpy())
-            start, size = np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(sizes, sizes)
-            upto = np.cumsum(size)
-            first = 0
-            while first < len(group):  # each entry meets those of its term, as many entries at a time as memory allows
-                last = max(first + 1, int(np.searchsorted(upto, (upto[first - 1] if first else 0) + _PAIRS, "right")))
-                n = size[first:last]
-                left = np.repeat(np.arange(first, last), n)
-                right = np.arange(len(left)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start[first:last], n)
+            # Each entry meets those of its term, as many at a time as memory allows.
+            for left, right in meetings(np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(sizes, sizes)):
                 left, right = (x[group[left] != group[right]] for x in (left, right))
                 value = abs(p[left] - p[right]) - abs(p[left] - rest[right]) - abs(p[right] - rest[left]) + abs(rest[left] - rest[right])
                 order = np.lexsort((group[right], group[left]))
@@ -126,7 +121,6 @@ def _shared_terms(entries: DataFrame) -> DataFrame:
                 if len(sums) > _PAIRS:
                     yield rows()
                     sums.clear()
-                first = last
         yield rows()
 
     held = entries.groupBy("lang", "term").agg(F.collect_list(F.struct("group", "p", "rest")).alias("held")).where(F.size("held") > 1)
