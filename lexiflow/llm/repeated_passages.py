@@ -37,13 +37,18 @@ WINDOW = 50
 _RUN = 24
 
 #: Text bytes of a block, and windows hashed at a time.
-BLOCK_BYTES = 16_000_000
-_AT_ONCE = 1 << 20
+BLOCK_BYTES = 4_000_000
+_AT_ONCE = 1 << 18
 
 _ODD = 0x9E3779B97F4A7C15
 _LAST = (1 << 63) - 1
 
 
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
 def _keys(text: np.ndarray) -> np.ndarray:
     """The key of every window of ``text``: the least hash of the runs inside it."""
     power = lambda n: np.uint64(pow(_ODD, n, 1 << 64))
@@ -52,14 +57,11 @@ def _keys(text: np.ndarray) -> np.ndarray:
         hashes = hashes[:-width] * power(width) + hashes[width:]
         by_width[2 * width] = hashes
     runs = by_width[16][: len(text) - _RUN + 1] * power(8) + by_width[8][16:]
-    runs ^= runs >> np.uint64(32)
-    runs *= np.uint64(0xD6E8FEB86659FD93)
-    runs ^= runs >> np.uint64(32)
-    least = runs
+    least = _mix(runs)
     for width in (1, 2, 4, 8):
         least = np.minimum(least[:-width], least[width:])
     rest = WINDOW - _RUN + 1 - 16
-    return np.minimum(least[:-rest], least[rest:])
+    return _mix(np.minimum(least[:-rest], least[rest:]))  # least values crowd near 0; ranges of keys must hold equal shares
 
 
 def _cut_pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,7 +70,7 @@ def _cut_pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     begins = np.r_[0, ends[:-1]]
     np.add.at(crossing, np.maximum(begins, ends - WINDOW + 1), 1)
     np.add.at(crossing, ends, -1)
-    whole = np.cumsum(crossing[:-1]) == 0
+    whole = np.cumsum(crossing[:-1], dtype=np.int32) == 0
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
     for start in range(0, len(text) - WINDOW + 1, _AT_ONCE):
         keys = _keys(text[start : start + _AT_ONCE + WINDOW - 1])
@@ -166,7 +168,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.n
 
     def sweep(order, kind, others):
         waiting: list[list[np.ndarray]] = [[] for _ in range(letters)]
-        placed = [np.zeros(0, np.int64)] * letters
+        placed = [np.zeros(0, np.int32)] * letters
         for letter in order:
             waves = [np.concatenate(waiting[letter])] if waiting[letter] else []
             while waves and len(waves[-1]):
@@ -187,7 +189,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.n
 
     larger = sweep(range(letters), False, seeds)
     behind = sweep(range(letters - 1, -1, -1), True, [x[::-1] for x in larger])
-    behind[0] = np.array([len(text) - 1])  # the end mark precedes all
+    behind[0] = np.array([len(text) - 1], np.int32)  # the end mark precedes all
     return np.concatenate([x for a, b in zip(larger, behind) for x in (a, b[::-1])])
 
 
@@ -210,16 +212,19 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     and named, their names sorted recursively, and the rest is induced.
     """
     runs = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
+    # 32-bit positions: a shard is far below 2 GB.
     rising = np.r_[text[runs[1:]] > text[runs[:-1]], True]
     smaller = np.repeat(rising, np.diff(np.r_[runs, len(text)]))
-    leftmost = np.flatnonzero(smaller & np.r_[False, ~smaller[:-1]])
+    leftmost = np.flatnonzero(smaller & np.r_[False, ~smaller[:-1]]).astype(np.int32)
     if len(leftmost) < 2:
         return _induce(text, smaller, leftmost)
     rough = _induce(text, smaller, leftmost[np.argsort(text[leftmost], kind="stable")])
-    number = np.full(len(text), -1)
+    number = np.full(len(text), -1, np.int32)
     number[leftmost] = np.arange(len(leftmost))
-    sorted_strings = number[rough[number[rough] >= 0]]
-    upto = np.r_[leftmost[1:], len(text) - 1]
+    sorted_strings = number[rough]
+    sorted_strings = sorted_strings[sorted_strings >= 0]
+    del rough, number
+    upto = np.r_[leftmost[1:], leftmost[-1:]]
     a, b = sorted_strings[:-1], sorted_strings[1:]
     length = upto - leftmost
     differs = length[a] != length[b]
@@ -244,7 +249,7 @@ def _first_holders(pieces: dict[bytes, int]) -> np.ndarray:
     text[begins + sizes] = 1
     text = np.r_[text, np.uint16(0)]
     counts = sizes - WINDOW + 1
-    windows = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    windows = (np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())).astype(np.int32)
     ids = np.full(len(text), _LAST)
     ids[windows] = np.repeat(np.array(list(pieces.values()), np.int64), counts)
     valid = np.zeros(len(text), bool)
@@ -255,7 +260,7 @@ def _first_holders(pieces: dict[bytes, int]) -> np.ndarray:
     # Common prefixes, in text order: eight bytes at a time, as far as a window reaches.
     eight = np.lib.stride_tricks.sliding_window_view(np.r_[raw, np.zeros(8, np.uint8)], 8)
     words = np.ascontiguousarray(eight).view(np.uint64)[:, 0]
-    previous = np.full(len(text), -1)
+    previous = np.full(len(text), -1, np.int32)
     previous[order[1:]] = order[:-1]
     at = windows[previous[windows] >= 0]
     for offset in (*range(0, WINDOW - 8, 8), WINDOW - 8):
@@ -297,10 +302,9 @@ def _remove(ranges: int, id_column: str):
                 repeated[start : start + count] = True
             else:
                 repeated[start : start + count] = bits[number][at[number][piece] : at[number][piece] + count]
-        change = np.zeros(len(block.text) + 1, np.int32)
-        np.add.at(change, begins := np.flatnonzero(repeated), 1)
-        np.add.at(change, begins + WINDOW, -1)
-        gone = np.cumsum(change[:-1]) > 0
+        covering = np.cumsum(repeated, dtype=np.int32)
+        covering[WINDOW:] -= covering[:-WINDOW].copy()
+        gone = covering > 0
         text, sizes, removed, spans, kept = np.frombuffer(block.text, np.uint8), [], [], [], []
         for start, end in zip(np.r_[0, block.ends[:-1]], block.ends):
             own = gone[start:end]
