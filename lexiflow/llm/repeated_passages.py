@@ -193,15 +193,29 @@ def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.n
     return np.concatenate([x for a, b in zip(larger, behind) for x in (a, b[::-1])])
 
 
-def _order_names(names: np.ndarray, step: int = 1) -> np.ndarray:
-    """The order of the suffixes of a string of names: names of neighbours are joined and named anew until all differ."""
-    order = np.argsort(names, kind="stable")
-    if len(names) == names[order[-1]] + 1:
-        return order
-    following = np.zeros(len(names), np.int64)
-    following[:-step] = names[step:] + 1
-    _, joined = np.unique(names * (len(names) + 1) + following, return_inverse=True)
-    return _order_names(joined, 2 * step)
+def _refine(rank: np.ndarray, tied: np.ndarray, step: int) -> None:
+    """Order the ``tied`` places of a string of names by the names ``step`` further on, then recursively by twice that."""
+    if not len(tied):
+        return
+    following = np.append(rank, np.full(step, -1))[tied + step]
+    pairs = rank[tied] * (len(rank) + 1) + following + 1
+    order = np.argsort(pairs)
+    tied, pairs = tied[order], pairs[order]
+    at, old = np.arange(len(tied)), rank[tied]
+    begins = np.r_[True, pairs[1:] != pairs[:-1]]
+    group = np.maximum.accumulate(np.where(np.r_[True, old[1:] != old[:-1]], at, 0))
+    rank[tied] = old + np.maximum.accumulate(np.where(begins, at, 0)) - group
+    _refine(rank, tied[~(begins & np.r_[begins[1:], True])], 2 * step)
+
+
+def _order_names(names: np.ndarray) -> np.ndarray:
+    """The order of the suffixes of a string of names.  A place whose name is the only one of its kind is settled at once."""
+    counts = np.bincount(names)
+    rank = (np.cumsum(counts) - counts)[names]
+    _refine(rank, np.flatnonzero(counts[names] > 1), 1)
+    order = np.empty(len(names), np.int64)
+    order[rank] = np.arange(len(names))
+    return order
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiflow.llm.byte_bpe import encode, load_encoding, slices
+from lexiflow.operators._joins import sized_broadcast
 
 SHARD_SEQUENCES = 4096
 _STEPS = 6
@@ -69,12 +70,11 @@ def write_in_order(spark: SparkSession, path: str, tokenizer_path: str, folder:
     files = files.select("file", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
     size = files.agg(F.sum("n")).first()[0] or 0
     slot = _slot(size, key, F.col("earlier") + F.col("row"))
-    tasks = max(1, min(-(-size // shard_sequences), int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    # Slots are spread evenly by construction, so equal ranges of shards are equal shares of the work.
-    shards = -(-size // shard_sequences)
-    placed = (rows.join(files, "file").select(id_column, text_column, slot.alias("slot"))
+    # One task per shard.  The few rows about files are broadcast, so the texts are shuffled once.
+    shards = max(1, -(-size // shard_sequences))
+    placed = (rows.join(sized_broadcast(files), "file").select(id_column, text_column, slot.alias("slot"))
               .withColumn("shard", F.floor(F.col("slot") / shard_sequences))
-              .repartitionById(tasks, F.floor(F.col("shard") * tasks / max(1, shards)).cast("int")).sortWithinPartitions("slot"))
+              .repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot"))
 
     def run(batches):
         encoding = load_encoding(tokenizer_path)
