@@ -48,11 +48,16 @@ _PAIRS = 1_000_000
 def collapse_copies(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """One row per language and distinct text: ``lang, text, held``, where ``held`` has the copies in each source.
 
-    Copies are counted per source before the shuffle, so a text that fills a third of the table doesn't meet in one task.
+    Copies are told by their SHA-256.  Each task hands on one copy of a text and
+    one count per source, so a text that fills a third of the table doesn't meet
+    in one task, and texts are shuffled once.
     """
     rows = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((lang, "lang"), (text, "text"), (source, "source"))))
-    copies = rows.groupBy("lang", "text", "source").agg(F.count(F.lit(1)).alias("n"))
-    return copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "n")).alias("held"))
+    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    copies = rows.groupBy("lang", "digest", "source").agg(F.count(F.lit(1)).alias("n"))
+    held = copies.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "n")).alias("held"))
+    texts = rows.groupBy("lang", "digest").agg(F.any_value("text").alias("text"))
+    return texts.join(held, ["lang", "digest"]).select("lang", "text", "held")
 
 
 def count_terms(texts: DataFrame) -> DataFrame:
