@@ -257,7 +257,7 @@ SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY CAST(format('{
        doc_id, song, score
 FROM scored JOIN current USING (doc_id) QUALIFY rank <= 10"""
 
-#: Every phrase of four or more words, however short its reach: for small tables.
+#: Looks at every run of up to 13 words, so it is for small tables whose songs share no longer phrase.
 REPEATED_PHRASES_SQL = f"""WITH {TOKENS_CTE},
 lyrics AS (SELECT doc_id, list(word ORDER BY pos) AS ws FROM tokens GROUP BY doc_id),
 runs AS (
