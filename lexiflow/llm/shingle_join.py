@@ -28,9 +28,9 @@ from math import comb
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +46,9 @@ PERCENT = 75
 BUCKET_BYTES = 10_000_000
 BATCH_SHINGLES = 1_000_000
 
+#: Text bytes whose documents' counts one task adds up.
+COUNT_BYTES = 64_000_000
+
 #: Largest set that may count as light.
 MAX_LIGHT = 12
 
@@ -70,8 +73,7 @@ def _rolled(hashes: np.ndarray, width: int) -> np.ndarray:
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     """The sorted shingle hashes of each text."""
     words = [(text or "").encode("utf-8", "replace").lower().split() for text in texts]
-    flat = np.fromiter(chain.from_iterable(words), object, sum(map(len, words)))
-    hashes = pd.util.hash_array(flat, categorize=False) if len(flat) else np.zeros(0, np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, sum(map(len, words)))
     shingles, sets, at = _rolled(hashes, WORDS), [], 0
     for n in map(len, words):
         own = shingles[at : at + n - WORDS + 1] if n >= WORDS else _rolled(hashes[at : at + n], n)[: min(n, 1)]
@@ -83,6 +85,12 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     return sets
 
 
+def _runs(values: np.ndarray) -> list[slice]:
+    """The runs of equal neighbours in ``values``."""
+    cuts = np.flatnonzero(np.r_[True, values[1:] != values[:-1], True]) if len(values) else np.zeros(1, np.int64)
+    return [slice(a, b) for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
+
+
 def _set_id(items: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(items.tobytes(), digest_size=8).digest(), "little", signed=True) if len(items) else 0
 
@@ -104,14 +112,12 @@ def _ship(sets: dict[int, np.ndarray], buckets: int):
     once = new & np.r_[new[1:], True]
     own = np.bincount(owners[~once], minlength=len(ids))
     yield {"bucket": int(ids[0] % buckets), "sets": ids.tobytes(), "owners": own.astype(np.uint32).tobytes()}
-    starts = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
     for which, single in ((once, True), (new & ~once, False)):
         chosen, holders = items[which], owners[which]
-        cuts = np.r_[np.searchsorted(chosen, starts), len(chosen)]
+        ranges = ((chosen >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
         short = chosen.astype(np.uint32)  # the lower half; the range tells the rest
-        for b in np.flatnonzero(np.diff(cuts)):
-            part = slice(cuts[b], cuts[b + 1])
-            row = {"bucket": int(b), ("items" if single else "repeated"): short[part].tobytes()}
+        for part in _runs(ranges):
+            row = {"bucket": int(ranges[part.start]), ("items" if single else "repeated"): short[part].tobytes()}
             if single:
                 used = np.zeros(len(ids), bool)
                 used[holders[part]] = True
@@ -120,43 +126,64 @@ def _ship(sets: dict[int, np.ndarray], buckets: int):
             yield row
 
 
-def _count_shared(rows: pa.Table) -> pa.Table:
-    """For one range of shingle hashes: the documents' rows as they are, and shared shingles per set."""
-    documents = rows.filter(pc.is_valid(rows["n"])).select(["id", "set", "n"])
-    shipped = rows.filter(pc.is_null(rows["n"])).select(["sets", "owners", "items", "repeated"]).to_pylist()
-    found_sets, found_counts, items, sets = [], [], [], []
-    for row in shipped:
-        if row["items"] is not None:
-            items.append(np.frombuffer(row["items"], np.uint32))
-            owners = np.frombuffer(row["owners"], np.uint16 if 2 * len(row["owners"]) == len(row["items"]) else np.uint32)
-            sets.append(np.frombuffer(row["sets"], np.int64)[owners])
-        elif row["repeated"] is not None:
-            items.append(np.frombuffer(row["repeated"], np.uint32))
-            sets.append(np.zeros(len(items[-1]), np.int64))  # 0: more than one set
-        else:
-            found_sets.append(np.frombuffer(row["sets"], np.int64))
-            found_counts.append(np.frombuffer(row["owners"], np.uint32).astype(np.int64))
-    if items:
-        items, sets = np.concatenate(items), np.concatenate(sets)
-        order = np.argsort(items)
-        items, sets = items[order], sets[order]
-        starts = np.flatnonzero(np.r_[True, items[1:] != items[:-1]])
-        sizes = np.diff(np.r_[starts, len(items)])
-        differs = (sets != np.repeat(sets[starts], sizes)) | (sets == 0)
-        shared = np.repeat(np.logical_or.reduceat(differs, starts), sizes) & (sets != 0)
-        ids, counts = np.unique(sets[shared], return_counts=True)
-        found_sets.append(ids)
-        found_counts.append(counts)
-    del rows, shipped, items, sets
-    pa.default_memory_pool().release_unused()
-    ids, counts = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (found_sets, found_counts))
-    documents = documents.append_column("shared", pa.nulls(len(documents), pa.int64()))
-    return pa.concat_tables([documents, pa.table(
-        {"id": pa.nulls(len(ids), documents.schema.field("id").type), "set": ids, "n": pa.nulls(len(ids), pa.int32()), "shared": counts})])
+_SHARED = "id {kind}, set long, n int, part int, sets binary, counts binary"
+
+
+def _count_shared(parts: int):
+    """For one range of shingle hashes: the documents' rows as they are, and packed counts of shared shingles per set.
+
+    Sets are dealt into ``parts``, and a range has one row for each part at most.
+    """
+    def run(rows: pa.Table) -> pa.Table:
+        documents = rows.filter(pc.is_valid(rows["n"])).select(["id", "set", "n"])
+        shipped = rows.filter(pc.is_null(rows["n"])).select(["sets", "owners", "items", "repeated"]).to_pylist()
+        found_sets, found_counts, items, sets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], []
+        for row in shipped:
+            if row["items"] is not None:
+                items.append(np.frombuffer(row["items"], np.uint32))
+                owners = np.frombuffer(row["owners"], np.uint16 if 2 * len(row["owners"]) == len(row["items"]) else np.uint32)
+                sets.append(np.frombuffer(row["sets"], np.int64)[owners])
+            elif row["repeated"] is not None:
+                items.append(np.frombuffer(row["repeated"], np.uint32))
+                sets.append(np.zeros(len(items[-1]), np.int64))  # 0: more than one set
+            else:
+                found_sets.append(np.frombuffer(row["sets"], np.int64))
+                found_counts.append(np.frombuffer(row["owners"], np.uint32).astype(np.int64))
+        if items:
+            items, sets = np.concatenate(items), np.concatenate(sets)
+            order = np.argsort(items)
+            items, sets = items[order], sets[order]
+            starts = np.flatnonzero(np.r_[True, items[1:] != items[:-1]])
+            sizes = np.diff(np.r_[starts, len(items)])
+            differs = (sets != np.repeat(sets[starts], sizes)) | (sets == 0)
+            shared = np.repeat(np.logical_or.reduceat(differs, starts), sizes) & (sets != 0)
+            ids, counts = np.unique(sets[shared], return_counts=True)
+            found_sets.append(ids)
+            found_counts.append(counts)
+        ids, counts = np.concatenate(found_sets), np.concatenate(found_counts).astype(np.uint32)
+        part_of = ids % parts
+        order = np.argsort(part_of, kind="stable")
+        ids, counts, part_of = ids[order], counts[order], part_of[order]
+        packed = [(int(part_of[p.start]), ids[p].tobytes(), counts[p].tobytes()) for p in _runs(part_of)]
+        columns = [pa.array(c, t) for c, t in zip(list(zip(*packed)) or [()] * 3, (pa.int32(), pa.binary(), pa.binary()))]
+        kinds = documents.schema
+        return pa.concat_tables([
+            pa.table([*documents.columns, *(pa.nulls(len(documents), c.type) for c in columns)], [*kinds.names, "part", "sets", "counts"]),
+            pa.table([*(pa.nulls(len(packed), t) for t in kinds.types), *columns], [*kinds.names, "part", "sets", "counts"])])
+
+    return run
+
+
+def _add_counts(rows: pa.Table) -> pa.Table:
+    """Each set of one part with its shared shingles in all ranges."""
+    sets = np.concatenate([np.frombuffer(s, np.int64) for s in rows["sets"].to_pylist()])
+    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"].to_pylist()])
+    sets, which = np.unique(sets, return_inverse=True)
+    return pa.table([sets, np.bincount(which, counts, len(sets)).astype(np.int64)], ["set", "shared"])
 
 
 def _count_sets(docs: DataFrame, folder: str, kind: str) -> DataFrame:
-    """Write and read back one row per document (id, set, n) and counts of shared shingles (set, shared)."""
+    """Write and read back one row per document (id, set, n) and packed counts of shared shingles (part, sets, counts)."""
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
 
@@ -184,7 +211,7 @@ def _count_sets(docs: DataFrame, folder: str, kind: str) -> DataFrame:
             yield rows(list(_ship(waiting, buckets)))
 
     counted = (docs.select("id", "text").mapInArrow(run, _COUNTED.format(kind=kind))
-               .groupBy("bucket").applyInArrow(_count_shared, f"id {kind}, set long, n int, shared long"))
+               .groupBy("bucket").applyInArrow(_count_shared(1 + size // COUNT_BYTES), _SHARED.format(kind=kind)))
     write_table(counted, folder)
     return docs.sparkSession.read.parquet(folder)
 
@@ -319,14 +346,30 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(_enough(F.col("i"), F.size("left") + F.size("right") - F.col("i"))).select("a", "b")
 
 
+def _needed(n: Column, m: Column) -> Column:
+    """Shingles that linked sets of sizes n and m share besides the first they share: each must have places left for them."""
+    return F.ceil((n + m) * PERCENT / (100 + PERCENT)) - 1
+
+
+def _open_members(postings: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of lists that may still link two classes, with their class.
+
+    A member leaves a list if not even the smallest set there could link with it.
+    Pages made from one template share lists, but hold too much text of their own
+    to link, so none of them is ever compared with all the others.
+    """
+    members = postings.join(classes, "set")
+    lists = (members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("n").alias("smallest"))
+             .where("low < high").select("key", "smallest"))
+    return members.join(lists, "key").where(F.col("place") + _needed(F.col("n"), F.col("smallest")) <= F.col("n")).drop("smallest")
+
+
 def _classes(postings: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """The class of each set that links with another: ``set, class``."""
     classes = sets.select("set", F.col("set").alias("class"))
     similar_size = 100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m")
-    for number, pivot in enumerate((F.max(F.struct("central", "set"))["set"], F.max("set"), None)):
-        members = postings.join(classes, "set")
-        open_keys = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
-        members = members.join(open_keys, "key")
+    for number, pivot in enumerate((F.max(F.struct("central", "set"))["set"], F.min(F.struct("n", "set"))["set"], None)):
+        members = _open_members(postings, classes)
         if pivot is not None:
             pivots = members.groupBy("key").agg(pivot.alias("b"))
             pivots = pivots.join(classes.select(F.col("set").alias("b"), F.col("class").alias("other")), "b")
@@ -339,8 +382,7 @@ def _classes(postings: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
             others = members.join(largest, "key").where(F.col("class") != F.col("largest"))
             partners = members.select("key", F.col("set").alias("b"), F.col("class").alias("other"), F.col("n").alias("m"),
                                       F.col("place").alias("beside"))
-            # Two sets that link share a shingle before either runs out of places for the rest of their overlap.
-            needed = F.ceil((F.col("n") + F.col("m")) * PERCENT / (100 + PERCENT)) - 1
+            needed = _needed(F.col("n"), F.col("m"))
             met = others.join(partners, "key").where((F.col("class") != F.col("other"))
                                                      & ((F.col("other") == F.col("largest")) | (F.col("set") < F.col("b")))
                                                      & (F.col("place") + needed <= F.col("n")) & (F.col("beside") + needed <= F.col("m")))
@@ -363,7 +405,7 @@ def near_duplicates(docs: DataFrame, folder: str, id_column: str = "doc_id", tex
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     counted = _count_sets(docs, f"{folder}/counted", kind)
     documents = counted.where("n IS NOT NULL").select("id", "set", "n")
-    shared = counted.where("n IS NULL").groupBy("set").agg(F.sum("shared").alias("shared"))
+    shared = counted.where("n IS NULL").groupBy("part").applyInArrow(_add_counts, "set long, shared long")
     distinct = documents.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.max("n").alias("n"))
     wanted = distinct.join(shared, "set").where(_enough(F.col("shared"), F.col("n"))).select("set", "id")
     sets = _fetch_sets(docs, wanted, f"{folder}/sets")

@@ -102,3 +102,16 @@ def test_copies_are_counted_in_many_groups(spark, scratch, monkeypatch):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert sum(sizes) == 400 and max(sizes) < 200
+
+
+@pytest.mark.parametrize("pages", [60, 120])
+def test_template_pages_are_not_compared_with_each_other(spark, scratch, pages):
+    # Made-up pages that share 60 words of a template and hold 10 to 18 words of their own, so no two of them link.
+    template = [f"template{i}" for i in range(60)]
+    rows = [(p, " ".join(template + [f"own{p}-{i}" for i in range(10 + p % 9)])) for p in range(pages)]
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch}/near").collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i, _ in rows}
+    postings = spark.read.parquet(f"{scratch}/near/postings")
+    sets = postings.select("set", F.col("set").alias("class")).distinct()
+    assert postings.count() > pages
+    assert shingle_join._open_members(postings, sets).count() == 0
