@@ -33,6 +33,18 @@ def test_index_of_nothing(spark, scratch):
     assert exact_dedup.find_copies(docs, exact_dedup.build_text_index(docs, f"{scratch}/index")).count() == 0
 
 
+def test_later_rows_read_only_their_buckets(spark, scratch):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.lit("Text "), "id").alias("text"))
+    exact_dedup.build_text_index(docs, f"{scratch}/index", bucket_rows=10)
+    index = exact_dedup.open_text_index(spark, f"{scratch}/index")
+    assert index.directory.select("bucket").distinct().count() > 20
+    later = spark.createDataFrame([(900, "TEXT 7"), (901, "text 8"), (902, "a new text")], "doc_id long, text string")
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.find_copies(later, index).collect()}
+    assert found == {900: (7, 1, False), 901: (8, 1, False), 902: (None, 0, None)}
+    read = exact_dedup._entries_for(exact_dedup._addressed(later, index, "text"), 3, index)
+    assert len(read.select(F.input_file_name()).distinct().collect()) <= 3
+
+
 def shingles(text):
     words = (text or "").encode().lower().split()
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} if len(words) > 4 else {tuple(words)} if words else set()
