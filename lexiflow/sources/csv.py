@@ -125,11 +125,14 @@ EXPORT_COLUMNS = {"text": "text", "song": "song", "year": "year", "album": "albu
 
 
 def _parse_export(content: str | None) -> list[tuple[str | None, ...]]:
-    """The records of one CSV file: the columns of ``EXPORT_COLUMNS``, found by name; ``NA`` and absent columns are None."""
+    """The records of one CSV file: the columns of ``EXPORT_COLUMNS``, found by name.
+
+    ``NA``, columns the file lacks and fields missing at the end of a short record are None.
+    """
     csv.field_size_limit(2**31 - 1)
     header, *records = [*csv.reader(io.StringIO(content or "", newline=""))] or [[]]
     places = [header.index(name) if name in header else None for name in EXPORT_COLUMNS]
-    return [tuple(None if at is None or record[at] == "NA" else record[at] for at in places) for record in records if record]
+    return [tuple(None if at is None or at >= len(record) or record[at] == "NA" else record[at] for at in places) for record in records if record]
 
 
 def export_records(files: DataFrame) -> DataFrame:

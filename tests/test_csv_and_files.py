@@ -67,11 +67,12 @@ def test_raw_lyrics_export(spark, scratch):
 
 
 def test_stored_exports(spark):
-    # Made-up exports: quoted line breaks, doubled quotes, a backslash, columns in any order, CRLF, a header alone.
+    # Made-up exports: quoted line breaks, doubled quotes, a backslash, columns in any order, CRLF, a header alone, a short record.
     files = [
         ("a.csv", 'peak,text,"Notes, misc",song,US R&B,year\n3,"one,\ntwo ""x"" \\",?, Alpha ,NA,1979\n"NA","",?,1999,7,soon\n'),
         ("b.csv", "song,text\r\nBeta,NA\r\nBeta,NA"),
         ("c.csv", "song,text\n"),
+        ("d.csv", "song,text,year\nGamma\n"),
     ]
     df = spark.createDataFrame([(name, dt.datetime(2026, 1, 2), content) for name, content in files], schemas.RAW_LYRICS_CSV)
     got = csv.export_records(df)
@@ -82,10 +83,11 @@ def test_stored_exports(spark):
         ("a.csv", 2, "", "1999", None, None, None, None, "7"),
         ("b.csv", 1, None, "Beta", None, None, None, None, None),
         ("b.csv", 2, None, "Beta", None, None, None, None, None),
+        ("d.csv", 1, None, "Gamma", None, None, None, None, None),
     ]
     again = {r["record"]: r["doc_id"] for r in csv.export_records(df.where("file_name = 'a.csv'")).collect()}
     assert again == {r["record"]: r["doc_id"] for r in rows if r["file_name"] == "a.csv"}
-    assert len({r["doc_id"] for r in rows}) == 4
+    assert len({r["doc_id"] for r in rows}) == 5
 
 
 def test_token_csv_round_trip(spark, scratch):
