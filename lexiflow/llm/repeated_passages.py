@@ -17,7 +17,9 @@ brought together first:
 
 Keys and pieces travel as packed rows, one per block and range at most, and never
 more than there are keys.  A passage found in a third of all documents is one
-piece per block.
+piece per block.  Where it ends, though, each document goes on differently, and
+all these pieces have one key.  Such crowded keys are divided: their windows
+travel one by one, each to a range of its own choice, so no task gets them all.
 
 Defined results: null texts are empty.  Texts shorter than a window stay whole.
 Rows with the same id don't remove anything from each other, and a null id comes
@@ -27,6 +29,9 @@ gives no rows.
 
 from __future__ import annotations
 
+from collections import Counter
+from zlib import crc32
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,6 +45,9 @@ _RUN = 24
 BLOCK_BYTES = 4_000_000
 _AT_ONCE = 1 << 18
 
+#: A key with more different pieces than this in any block is divided.
+CROWDED = 8
+
 _ODD = 0x9E3779B97F4A7C15
 _LAST = (1 << 63) - 1
 
@@ -82,6 +90,18 @@ def _cut_pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _pack(bits: np.ndarray) -> bytes:
+    return np.packbits(bits).tobytes()
+
+
+def _unpack(packed: bytes, count: int | None = None) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(packed, np.uint8), count=count).astype(bool)
+
+
+#: Answers to a block: which of its keys in a range others hold, which are divided, which windows an earlier id holds.
+_ANSWER = "range long, block long, shared binary, divided binary, earlier binary"
+
+
 class _Block:
     """The documents of one block, in order of their ids, and their pieces."""
 
@@ -104,41 +124,71 @@ class _Block:
         cuts = np.flatnonzero(np.r_[True, self.range_of[1:] != self.range_of[:-1], True]) if len(self.keys) else [0]
         return [(int(self.range_of[a]), slice(a, b)) for a, b in zip(cuts, cuts[1:])]
 
-    def repeated_pieces(self, answers: dict[int, bytes]):
-        """The distinct pieces that may repeat, by range, with the first document of each; and where pieces stand.
-
-        The order is the same whenever a block is read, so answers need no names.
+    def crowded(self, limit: int) -> np.ndarray:
+        """Which keys have more than ``limit`` different pieces here."""
+        times = np.bincount(self.key_of, minlength=len(self.keys))
+        chosen = np.flatnonzero(times[self.key_of] > limit)
+        held: dict[int, set[bytes]] = {}
+        for key, start, count in zip(*(x[chosen].tolist() for x in (self.key_of, self.starts, self.counts))):
+            held.setdefault(key, set()).add(self.text[start : start + count + WINDOW - 1])
+        found = np.zeros(len(self.keys), bool)
+        found[[key for key, pieces in held.items() if len(pieces) > limit]] = True
+        return found
+
+    def repeated_pieces(self, answers: dict[int, tuple[bytes, bytes]], ranges: int):
+        """What may repeat: distinct pieces by range, with the first document of each; where they stand; and what is settled.
+
+        Windows of divided keys are pieces of their own, in ranges from ``ranges``
+        on.  Settled are the windows of pieces that an earlier document of the
+        block has whole.  The order is the same whenever a block is read, so
+        answers need no names.
         """
-        shared = self.several.copy()
+        shared, divided = self.several.copy(), np.zeros(len(self.keys), bool)
         for number, part in self.by_range():
-            shared[part] |= np.unpackbits(np.frombuffer(answers[number], np.uint8), count=part.stop - part.start).astype(bool)
+            elsewhere, divided[part] = (_unpack(bits, part.stop - part.start) for bits in answers[number])
+            shared[part] |= elsewhere
         pieces: dict[int, dict[bytes, int]] = {}
-        places = []
+        firsts: dict[bytes, int] = {}
+        places, settled = [], []
         chosen = np.flatnonzero(shared[self.key_of])
-        for start, count, owner, number in zip(*(x[chosen].tolist() for x in (self.starts, self.counts, self.owners)), self.range_of[self.key_of[chosen]].tolist()):
+        keys = self.key_of[chosen]
+        for start, count, owner, number, divide in zip(*(x[chosen].tolist() for x in (self.starts, self.counts, self.owners)),
+                                                       self.range_of[keys].tolist(), divided[keys].tolist()):
             piece = self.text[start : start + count + WINDOW - 1]
-            pieces.setdefault(number, {}).setdefault(piece, owner)
-            places.append((number, piece, start, count, owner))
-        return pieces, places
-
-
-def _ask(ranges: int):
-    """For each block: which keys it holds, range by range."""
+            if self.order[owner] > self.order[firsts.setdefault(piece, owner)]:
+                settled.append((start, count))
+                continue
+            parts = [(number, piece, start, count)]
+            if divide:
+                windows = [piece[i : i + WINDOW] for i in range(count)]
+                parts = [(ranges + (crc32(w) * ranges >> 32), w, start + i, 1) for i, w in enumerate(windows)]
+            for home, part, at, n in parts:
+                pieces.setdefault(home, {}).setdefault(part, owner)
+                places.append((home, part, at, n, owner))
+        return pieces, places, settled
+
+
+def _ask(ranges: int, limit: int):
+    """For each block: which keys it holds, and which of them are crowded, range by range."""
     def run(rows: pa.Table) -> pa.Table:
         block, number = _Block(rows, ranges), rows["block"][0].as_py()
-        found = [(r, number, (block.keys[part] & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes()) for r, part in block.by_range()]
-        return pa.table([pa.array(c, t) for c, t in zip(list(zip(*found)) or [()] * 3, (pa.int64(), pa.int64(), pa.binary()))], ["range", "block", "keys"])
+        crowded = block.crowded(limit)
+        found = [(r, number, (block.keys[part] & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes(), _pack(crowded[part])) for r, part in block.by_range()]
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        return pa.table([pa.array(c, t) for c, t in zip(list(zip(*found)) or [()] * 4, kinds)], ["range", "block", "keys", "crowded"])
 
     return run
 
 
 def _answer(rows: pa.Table) -> pa.Table:
-    """For one range: which of each block's keys another block holds too.  Chance matches only cost time."""
+    """For one range: which of each block's keys another block holds too, and which are crowded anywhere.  Chance matches only cost time."""
     parts = [np.frombuffer(k, np.uint32) for k in rows["keys"].to_pylist()]
     _, same, times = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-    shared = np.split(times[same] > 1, np.cumsum([len(p) for p in parts])[:-1])
-    return pa.table([rows["range"], rows["block"], pa.array([np.packbits(s).tobytes() for s in shared]), pa.nulls(len(rows), pa.binary())],
-                    ["range", "block", "shared", "earlier"])
+    divided = np.zeros(len(times), bool)
+    divided[same[np.concatenate([_unpack(c, len(p)) for c, p in zip(rows["crowded"].to_pylist(), parts)])]] = True
+    cuts = np.cumsum([len(p) for p in parts])[:-1]
+    answers = [pa.array([_pack(s) for s in np.split(bits[same], cuts)], pa.binary()) for bits in (times > 1, divided)]
+    return pa.table([rows["range"], rows["block"], *answers, pa.nulls(len(rows), pa.binary())], ["range", "block", "shared", "divided", "earlier"])
 
 
 def _send(ranges: int):
@@ -147,7 +197,7 @@ def _send(ranges: int):
         found = []
         if len(rows):
             block = _Block(rows, ranges)
-            pieces, _ = block.repeated_pieces(dict(zip(answers["range"].to_pylist(), answers["shared"].to_pylist())))
+            pieces, _, _ = block.repeated_pieces({a["range"]: (a["shared"], a["divided"]) for a in answers.to_pylist()}, ranges)
             found = [(r, rows["block"][0].as_py(), list(held), [int(block.order[o]) for o in held.values()]) for r, held in pieces.items()]
         kinds = (pa.int64(), pa.int64(), pa.list_(pa.binary()), pa.list_(pa.int64()))
         return pa.table([pa.array(c, t) for c, t in zip(list(zip(*found)) or [()] * 4, kinds)], ["range", "block", "pieces", "ids"])
@@ -287,30 +337,40 @@ def _first_holders(pieces: dict[bytes, int]) -> np.ndarray:
     return first[windows]
 
 
-def _find_earlier(rows: pa.Table) -> pa.Table:
+def _find_earlier(ranges: int):
     """For one range: which windows of each block's pieces a smaller id holds."""
-    distinct: dict[bytes, int] = {}
-    sent = list(zip(rows["pieces"].to_pylist(), rows["ids"].to_pylist()))
-    for pieces, ids in sent:
-        for piece, i in zip(pieces, ids):
-            if i < distinct.get(piece, _LAST + 1):
-                distinct[piece] = i
-    first = _first_holders(distinct)
-    ends = np.cumsum([len(p) - WINDOW + 1 for p in distinct])
-    place = dict(zip(distinct, ends.tolist()))
-    earlier = [np.packbits(np.concatenate([first[place[p] - len(p) + WINDOW - 1 : place[p]] < i for p, i in zip(*one)])).tobytes() for one in sent]
-    return pa.table([rows["range"], rows["block"], pa.nulls(len(rows), pa.binary()), pa.array(earlier, pa.binary())], ["range", "block", "shared", "earlier"])
+    def run(rows: pa.Table) -> pa.Table:
+        distinct: dict[bytes, int] = {}
+        sent = list(zip(rows["pieces"].to_pylist(), rows["ids"].to_pylist()))
+        for pieces, ids in sent:
+            for piece, i in zip(pieces, ids):
+                if i < distinct.get(piece, _LAST + 1):
+                    distinct[piece] = i
+        if rows["range"][0].as_py() >= ranges:  # single windows: those of one block only repeat nowhere else
+            holders = Counter(piece for pieces, _ in sent for piece in pieces)
+            distinct = {piece: i for piece, i in distinct.items() if holders[piece] > 1}
+        first = _first_holders(distinct) if distinct else np.zeros(0, np.int64)
+        ends = np.cumsum([len(p) - WINDOW + 1 for p in distinct])
+        place = dict(zip(distinct, ends.tolist()))
+        alone = np.zeros(1, bool)
+        earlier = [_pack(np.concatenate([first[place[p] - len(p) + WINDOW - 1 : place[p]] < i if p in place else alone for p, i in zip(*one)])) for one in sent]
+        nothing = pa.nulls(len(rows), pa.binary())
+        return pa.table([rows["range"], rows["block"], nothing, nothing, pa.array(earlier, pa.binary())], ["range", "block", "shared", "divided", "earlier"])
+
+    return run
 
 
 def _remove(ranges: int, id_column: str):
     """For each block: its documents without the windows that an earlier document holds."""
     def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(rows, ranges)
-        known = answers.select(["range", "shared", "earlier"]).to_pylist()
-        pieces, places = block.repeated_pieces({a["range"]: a["shared"] for a in known if a["shared"] is not None})
-        bits = {a["range"]: np.unpackbits(np.frombuffer(a["earlier"], np.uint8)).astype(bool) for a in known if a["earlier"] is not None}
+        known = answers.to_pylist()
+        pieces, places, settled = block.repeated_pieces({a["range"]: (a["shared"], a["divided"]) for a in known if a["shared"] is not None}, ranges)
+        bits = {a["range"]: _unpack(a["earlier"]) for a in known if a["earlier"] is not None}
         at = {r: dict(zip(held, np.cumsum([0, *(len(p) - WINDOW + 1 for p in held)]).tolist())) for r, held in pieces.items()}
         repeated = np.zeros(len(block.text), bool)
+        for start, count in settled:
+            repeated[start : start + count] = True
         for number, piece, start, count, owner in places:
             if block.order[owner] > block.order[pieces[number][piece]]:
                 repeated[start : start + count] = True
@@ -332,22 +392,22 @@ def _remove(ranges: int, id_column: str):
     return run
 
 
-def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", crowded: int = CROWDED) -> DataFrame:
     """Every document without the passages an earlier one holds: the id, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``.
 
     ``kept`` has the remaining bytes, which may cut a character in two.  Ids are
     whole numbers.  The texts are shuffled once and read three times from there.
+    ``crowded`` decides only how the work is dealt out, not what is removed.
     """
     size = docs.agg(F.sum(F.octet_length(F.col(text_column)).cast("long"))).first()[0] or 0
     blocks = ranges = 1 + size // BLOCK_BYTES
     place = F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST))
     rows = docs.select(F.col(id_column).alias("id"), place.alias("order"), F.col(text_column).cast("string").cast("binary").alias("text"),
                        F.pmod(F.xxhash64(id_column), F.lit(blocks)).alias("block")).repartition(blocks, "block")
-    answer = "range long, block long, shared binary, earlier binary"
-    asked = rows.groupBy("block").applyInArrow(_ask(ranges), "range long, block long, keys binary")
-    answers = asked.groupBy("range").applyInArrow(_answer, answer)
+    asked = rows.groupBy("block").applyInArrow(_ask(ranges, crowded), "range long, block long, keys binary, crowded binary")
+    answers = asked.groupBy("range").applyInArrow(_answer, _ANSWER)
     sent = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_send(ranges), "range long, block long, pieces array<binary>, ids array<long>")
-    earlier = sent.groupBy("range").applyInArrow(_find_earlier, answer)
+    earlier = sent.groupBy("range").applyInArrow(_find_earlier(ranges), _ANSWER)
     kind = dict(docs.dtypes)[id_column]
     return rows.groupBy("block").cogroup(answers.unionByName(earlier).groupBy("block")).applyInArrow(
         _remove(ranges, id_column), f"`{id_column}` {kind}, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -123,8 +123,8 @@ def _expected_removal(docs):
     return sorted(rows)
 
 
-@pytest.mark.parametrize("block_bytes", [4_000_000, 2_000])
-def test_repeated_passages_equal_a_search_of_every_string(spark, monkeypatch, block_bytes):
+@pytest.mark.parametrize("block_bytes, crowded", [(4_000_000, 8), (2_000, 8), (2_000, 1), (4_000_000, 1)])
+def test_repeated_passages_equal_a_search_of_every_string(spark, monkeypatch, block_bytes, crowded):
     monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", block_bytes)
     rng = random.Random(4)
     letters = lambda n: "".join(rng.choices("abcdé ", k=n))
@@ -132,7 +132,7 @@ def test_repeated_passages_equal_a_search_of_every_string(spark, monkeypatch, bl
     docs = [(i, "".join(letters(rng.randrange(60)) + rng.choice(shared) for _ in range(rng.randrange(5)))) for i in range(80, 0, -1)]
     docs += [(200, docs[3][1]), (200, docs[3][1]), (201, None), (202, ""), (203, "a" * 300), (204, "a" * 70), (205, shared[4][:50] * 2)]
     rows = spark.createDataFrame([(i, text, "x") for i, text in docs], "doc_id long, text string, block string")
-    found = repeated_passages.remove_repeated(rows).collect()
+    found = repeated_passages.remove_repeated(rows, crowded=crowded).collect()
     assert sorted((*r[:4], bytes(r[4])) for r in found) == _expected_removal(docs)
 
 
