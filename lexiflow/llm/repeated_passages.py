@@ -39,14 +39,14 @@ from pyspark.sql import functions as F
 
 #: Length of a string that counts as repeated, and of the runs whose least hash is a window's key.
 WINDOW = 50
-_RUN = 24
+_RUN = 16
 
 #: Text bytes of a block, and windows hashed at a time.
 BLOCK_BYTES = 4_000_000
 _AT_ONCE = 1 << 18
 
 #: A key with more different pieces than this in any block is divided.
-CROWDED = 8
+CROWDED = 32
 
 _ODD = 0x9E3779B97F4A7C15
 _LAST = (1 << 63) - 1
@@ -59,16 +59,13 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 def _keys(text: np.ndarray) -> np.ndarray:
     """The key of every window of ``text``: the least hash of the runs inside it."""
-    power = lambda n: np.uint64(pow(_ODD, n, 1 << 64))
-    hashes, by_width = text.astype(np.uint64) + np.uint64(1), {}
+    runs = text.astype(np.uint64) + np.uint64(1)
     for width in (1, 2, 4, 8):
-        hashes = hashes[:-width] * power(width) + hashes[width:]
-        by_width[2 * width] = hashes
-    runs = by_width[16][: len(text) - _RUN + 1] * power(8) + by_width[8][16:]
+        runs = runs[:-width] * np.uint64(pow(_ODD, width, 1 << 64)) + runs[width:]
     least = _mix(runs)
-    for width in (1, 2, 4, 8):
+    for width in (1, 2, 4, 8, 16):
         least = np.minimum(least[:-width], least[width:])
-    rest = WINDOW - _RUN + 1 - 16
+    rest = WINDOW - _RUN + 1 - 32
     return _mix(np.minimum(least[:-rest], least[rest:]))  # least values crowd near 0; ranges of keys must hold equal shares
 
 
@@ -349,11 +346,18 @@ def _find_earlier(ranges: int):
         if rows["range"][0].as_py() >= ranges:  # single windows: those of one block only repeat nowhere else
             holders = Counter(piece for pieces, _ in sent for piece in pieces)
             distinct = {piece: i for piece, i in distinct.items() if holders[piece] > 1}
-        first = _first_holders(distinct) if distinct else np.zeros(0, np.int64)
-        ends = np.cumsum([len(p) - WINDOW + 1 for p in distinct])
-        place = dict(zip(distinct, ends.tolist()))
-        alone = np.zeros(1, bool)
-        earlier = [_pack(np.concatenate([first[place[p] - len(p) + WINDOW - 1 : place[p]] < i if p in place else alone for p, i in zip(*one)])) for one in sent]
+        # The last entry stands for the pieces left out: one window that no other document holds.
+        first = np.append(_first_holders(distinct) if distinct else np.zeros(0, np.int64), _LAST)
+        counts = np.array([*(len(p) - WINDOW + 1 for p in distinct), 1])
+        starts, number = np.cumsum(counts) - counts, dict(zip(distinct, range(len(distinct))))
+
+        def held_earlier(pieces: list[bytes], ids: list[int]) -> bytes:
+            asked = np.array([number.get(p, len(distinct)) for p in pieces])
+            sizes = counts[asked]
+            windows = np.repeat(starts[asked] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            return _pack(first[windows] < np.repeat(np.array(ids, np.int64), sizes))
+
+        earlier = [held_earlier(*one) for one in sent]
         nothing = pa.nulls(len(rows), pa.binary())
         return pa.table([rows["range"], rows["block"], nothing, nothing, pa.array(earlier, pa.binary())], ["range", "block", "shared", "divided", "earlier"])
 
