@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 #: Length of a string that counts as repeated, and of the runs whose least hash is a window's key.
 WINDOW = 50
-_RUN = 16
+_RUN = 24
 
 #: Text bytes of a block, and windows hashed at a time.
 BLOCK_BYTES = 4_000_000
@@ -59,13 +59,16 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 def _keys(text: np.ndarray) -> np.ndarray:
     """The key of every window of ``text``: the least hash of the runs inside it."""
-    runs = text.astype(np.uint64) + np.uint64(1)
+    power = lambda n: np.uint64(pow(_ODD, n, 1 << 64))
+    hashes, by_width = text.astype(np.uint64) + np.uint64(1), {}
     for width in (1, 2, 4, 8):
-        runs = runs[:-width] * np.uint64(pow(_ODD, width, 1 << 64)) + runs[width:]
+        hashes = hashes[:-width] * power(width) + hashes[width:]
+        by_width[2 * width] = hashes
+    runs = by_width[16][: len(text) - _RUN + 1] * power(8) + by_width[8][16:]
     least = _mix(runs)
-    for width in (1, 2, 4, 8, 16):
+    for width in (1, 2, 4, 8):
         least = np.minimum(least[:-width], least[width:])
-    rest = WINDOW - _RUN + 1 - 32
+    rest = WINDOW - _RUN + 1 - 16
     return _mix(np.minimum(least[:-rest], least[rest:]))  # least values crowd near 0; ranges of keys must hold equal shares
 
 
@@ -404,7 +407,8 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``crowded`` decides only how the work is dealt out, not what is removed.
     """
     size = docs.agg(F.sum(F.octet_length(F.col(text_column)).cast("long"))).first()[0] or 0
-    blocks = ranges = 1 + size // BLOCK_BYTES
+    blocks = 1 + size // BLOCK_BYTES
+    ranges = 2 * blocks  # their suffix arrays fit into a core's cache
     place = F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST))
     rows = docs.select(F.col(id_column).alias("id"), place.alias("order"), F.col(text_column).cast("string").cast("binary").alias("text"),
                        F.pmod(F.xxhash64(id_column), F.lit(blocks)).alias("block")).repartition(blocks, "block")
