@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lexiflow.functions import buckets
 from lexiflow.functions.text import text_words
-from lexiflow.operators import coverage, lexicon as lex_ops, relations, sentiment, tokens
+from lexiflow.operators import coverage, lexicon as lex_ops, relations, sentiment, success, tokens
 from lexiflow.plans.songs import current_songs, lyric_token_table, shared_token_table
-from lexiflow.sources import tables
+from lexiflow.sources import tables, workspace
 
 #: The polarity lexicon used for chart and year polarity.
 POLARITY_LEXICON = "bing"
@@ -98,6 +98,13 @@ def polarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.polarity_quantiles(bing_matches(spark, data_dir, ["doc_id", "decade"]))
 
 
+def chart_success_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How strongly each trait of the lyrics goes with reaching the charts.  The songs' traits are written as ``traits``."""
+    out = out_dir or workspace.run_folder(spark, "chart_success_factors")
+    workspace.write_table(success.song_traits(shared_token_table(spark, data_dir), tables.read_lexicon(spark, data_dir)), f"{out}/traits")
+    return success.success_factors(spark.read.parquet(f"{out}/traits"))
+
+
 def year_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.polarity_by_year(bing_matches(spark, data_dir, ["year"]))
 
