@@ -11,8 +11,10 @@ from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lexiflow.functions.labels import topic_label
+from lexiflow.operators._joins import sized_broadcast
 
 TOPICS = 3
 SEED = 1234
@@ -79,3 +81,26 @@ def source_topic_affinity(joined: DataFrame) -> DataFrame:
 def labelled_topics(gamma: DataFrame) -> DataFrame:
     """Each document-topic row with its display label."""
     return gamma.select("document", "topic", topic_label("topic").alias("label"))
+
+
+def topic_coherence(beta: DataFrame, cells: DataFrame, n: int = 10) -> DataFrame:
+    """How often the ``n`` strongest terms of each topic share documents: ``topics, topic, terms, coherence``.
+
+    ``beta`` holds one or more models, told apart by ``topics``.  ``coherence`` is
+    the mean, over pairs of terms, of the logarithm of (documents with both + 1) /
+    (documents with the stronger one); NULL for a topic with a single term.  Each
+    document is reduced to one number that says which terms it holds, and equal
+    numbers are counted before any pairs are formed.
+    """
+    model = ["topics", "topic"]
+    strongest = Window.partitionBy(*model).orderBy(F.desc("beta"), F.asc("term"))
+    top = beta.withColumn("rank", F.row_number().over(strongest) - 1).where(F.col("rank") < n).select(*model, "term", "rank")
+    held = (cells.select("document", "term").join(sized_broadcast(top), "term").groupBy(*model, "document")
+            .agg(F.sum(F.pow(F.lit(2.0), "rank").cast("long")).alias("held")).groupBy(*model, "held").agg(F.count("*").alias("documents")))
+    pairs = top.select(*model, F.col("rank").alias("a")).join(top.select(*model, F.col("rank").alias("b")), model).where("a < b")
+    first, second = F.getbit("held", F.col("a")) == 1, F.getbit("held", F.col("b")) == 1
+    shares = (pairs.join(held, model).groupBy(*model, "a", "b")
+              .agg(F.sum(F.when(first, F.col("documents"))).alias("first"), F.sum(F.when(first & second, F.col("documents")).otherwise(0)).alias("both"))
+              .groupBy(*model).agg(F.avg(F.ln((F.col("both") + 1) / F.col("first"))).alias("coherence")))
+    terms = top.groupBy(*model).agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "term"))), lambda x: x["term"]).alias("terms"))
+    return terms.join(shares, model, "left").select(*model, "terms", "coherence")

@@ -11,6 +11,7 @@ so every table of one fit describes the same model.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.clustering import KMeansModel, LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
@@ -160,6 +161,16 @@ def lda_term_lookup(spark: SparkSession, data_dir: str, term: str = "rough") ->
     return topics.term_lookup(lda_topic_terms(spark, data_dir), term)
 
 
+def topic_count_comparison(spark: SparkSession, data_dir: str, counts=(2, 3, 5, 10)) -> DataFrame:
+    """The top terms and the coherence of every topic in models of several sizes.
+
+    Each model is saved by its fit, so the one chosen can be used at once.
+    """
+    runs = {k: fit_topic_model(spark, data_dir, k) for k in counts}
+    beta = reduce(DataFrame.unionByName, (run.read(spark, "beta").withColumn("topics", F.lit(k)) for k, run in runs.items()))
+    return topics.topic_coherence(beta, document_term_matrix(spark, data_dir))
+
+
 def topic_document_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.attach_topics(lda_document_topics(spark, data_dir),
                                 kept_source_tokens(spark, data_dir).select("document", "source"))
