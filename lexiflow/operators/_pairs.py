@@ -21,8 +21,3 @@ def meetings(first: np.ndarray, count: np.ndarray, at_once: int = PAIRS_AT_ONCE)
         left = np.repeat(np.arange(start, stop), n)
         yield left, np.arange(len(left)) + np.repeat(first[start:stop] - (np.cumsum(n) - n), n)
         start = stop
-
-
-def list_ends(offsets: np.ndarray) -> np.ndarray:
-    """For each entry of lists with these Arrow offsets, the index of its list's end."""
-    return np.repeat(offsets[1:].astype(np.int64) - offsets[0], np.diff(offsets))

@@ -6,11 +6,12 @@ from math import ceil, log, sqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.operators._joins import BROADCAST_MAX_ROWS, sized_broadcast
-from lexiflow.operators._pairs import list_ends, meetings
+from lexiflow.operators._pairs import meetings
 from lexiflow.operators.dtm import consecutive_index
 from lexiflow.sources.workspace import write_table
 
@@ -19,57 +20,80 @@ MIN_SONGS = 20
 MIN_CORRELATION = 0.1
 
 #: Pairs of different words that one task keeps counts of, and word pairs met in songs that it counts.
-TABLE_CELLS = 4_000_000
-PAIRS_A_TASK = 100_000_000
+TABLE_CELLS = 16_000_000
+PAIRS_A_TASK = 2_000_000_000
+
+#: Songs whose words travel together.
+SONGS_A_ROW = 10_000
 
 #: Rounds of the centrality computed between two written tables.
 ROUNDS_A_TABLE = 6
 
 
-def _count_together(songs: float, least: float, size: int, blocks: int, complete: bool):
-    """Count the songs that the words of one block share with all more frequent words, in one dense table.
+def _deal(side: int, groups: int, slices: int):
+    """Send the words of many songs at once to each table that counts them.
+
+    Word ``id`` is number ``id // groups`` of group ``id % groups``, and each
+    two groups share a table.  A word travels as song * side + number.
+    """
+    def run(batches):
+        part = TaskContext.get().partitionId() % slices * groups * groups
+        for batch in batches:
+            for start in range(0, batch.num_rows, SONGS_A_ROW):
+                words = batch.column(0).slice(start, SONGS_A_ROW)
+                ids = words.flatten().to_numpy().astype(np.int64)
+                song = np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy()))
+                # Sorted by group, then song, then number.
+                held = np.sort((ids % groups * len(words) + song) * side + ids // groups)
+                cuts = np.searchsorted(held, np.arange(groups + 1) * len(words) * side)
+                packed = [(held[cuts[i] : cuts[i + 1]] - i * len(words) * side).astype(np.uint32).tobytes() for i in range(groups)]
+                for a in range(groups):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(part + a * groups + np.arange(a, groups)), pa.array([packed[a]] * (groups - a), pa.binary()),
+                         pa.array([b"", *packed[a + 1 :]], pa.binary())], ["part", "words_a", "words_b"])
+
+    return run
+
+
+def _count_together(songs: float, least: float, side: int, groups: int, complete: bool):
+    """Count the songs that the words of two groups, or of one, share in a dense table.
 
-    Two words found in x <= y songs share x at most, which bounds their
-    correlation, so partners that are too frequent are never paired.  If a task
-    sees all songs of its words (``complete``), only correlated pairs leave it.
+    If a task sees all songs (``complete``), it knows how many hold each word,
+    and only correlated pairs leave it.
     """
-    rows = -(-size // blocks)
-
-    def counted(block, table, frequency):
-        cells = np.flatnonzero(table)
-        a, b, both = cells // size * blocks + block, cells % size, table[cells]
-        if complete:
-            x, y = frequency[a], frequency[b]
-            kept = songs * both - x * y >= least * (1 - 1e-9) * np.sqrt(x * (songs - x) * y * (songs - y))
-            a, b, both = a[kept], b[kept], both[kept]
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(both)], ["a", "b", "both"])
-
-    def add(words, block, table, frequency):
-        ids, n = (c.to_numpy().astype(np.int64) for c in words.flatten().flatten())
-        frequency[ids] = n
-        # Words are sorted by their number of songs within each song, so allowed partners lie side by side.
-        limit = np.minimum(songs * n / (n + least * least * (songs - n)) * (1 + 1e-9), songs).astype(np.int64)
-        place = list_ends(words.offsets.to_numpy()) * int(songs + 1)
-        last = np.searchsorted(place + n, place + limit, "right")
-        own = np.flatnonzero(ids % blocks == block)
-        for left, right in meetings(own + 1, np.maximum(last[own] - own - 1, 0)):
-            if len(left):
-                table += np.bincount(ids[own[left]] // blocks * size + ids[right], minlength=len(table))
+    def counted(part, table, held_a, held_b):
+        group_a, group_b = divmod(part % (groups * groups), groups)
+        for start in range(0, side, rows := 1 + 1_000_000 // side):
+            a, b = np.nonzero(table[start : start + rows])
+            both, a = table[start + a, b].astype(np.int64), start + a
+            if complete:
+                x, y = held_a[a].astype(float), (held_a if group_a == group_b else held_b)[b].astype(float)
+                kept = songs * both - x * y >= least * (1 - 1e-9) * np.sqrt(x * (songs - x) * y * (songs - y))
+                a, b, both = a[kept], b[kept], both[kept]
+            yield pa.RecordBatch.from_arrays([pa.array(a * groups + group_a), pa.array(b * groups + group_b), pa.array(both)], ["a", "b", "both"])
+
+    def add(packed_a, packed_b, same, table, held_a, held_b):
+        song_a, a = np.divmod(np.frombuffer(packed_a, np.uint32), np.uint32(side))
+        song_b, b = (song_a, a) if same else np.divmod(np.frombuffer(packed_b, np.uint32), np.uint32(side))
+        held_a += np.bincount(a, minlength=side)
+        held_b += np.bincount(b, minlength=side)
+        first = np.arange(1, len(a) + 1) if same else np.searchsorted(song_b, song_a)
+        cells, a = table.reshape(-1), a.astype(np.int64) * side
+        for left, right in meetings(first, np.searchsorted(song_b, song_a, "right") - first):
+            np.add.at(cells, a[left] + b[right], np.int32(1))
 
     def run(batches):
         now = None
         for batch in batches:
-            parts = batch.column(0).to_numpy()
-            cuts = [0, *(np.flatnonzero(parts[1:] != parts[:-1]) + 1).tolist(), len(parts)]
-            for start, stop in zip(cuts, cuts[1:]):
-                if stop > start and parts[start] != now:
+            for part, packed_a, packed_b in zip(*(column.to_pylist() for column in batch.columns)):
+                if part != now:
                     if now is not None:
-                        yield counted(now % blocks, table, frequency)
-                    now, table, frequency = int(parts[start]), np.zeros(rows * size, np.int64), np.zeros(size)
-                if stop > start:
-                    add(batch.column(1).slice(start, stop - start), now % blocks, table, frequency)
+                        yield from counted(now, table, held_a, held_b)
+                    now, table = part, np.zeros((side, side), np.int32)
+                    held_a, held_b = np.zeros(side, np.int64), np.zeros(side, np.int64)
+                add(packed_a, packed_b, part // groups % groups == part % groups, table, held_a, held_b)
         if now is not None:
-            yield counted(now % blocks, table, frequency)
+            yield from counted(now, table, held_a, held_b)
 
     return run
 
@@ -77,31 +101,31 @@ def _count_together(songs: float, least: float, size: int, blocks: int, complete
 def correlated_words(held: DataFrame, min_songs: int = MIN_SONGS, min_correlation: float = MIN_CORRELATION) -> DataFrame:
     """All pairs of words whose occurrence in songs is correlated by at least ``min_correlation``.
 
-    ``held`` has one row per song and distinct word (``doc_id, word``).  Each
-    task owns a block of words and gets the songs that hold one of them, so the
-    counts of its pairs are complete without shuffling any pair.  A word of
-    every song has no correlation.
+    ``held`` has one row per song and distinct word (``doc_id, word``).  Words
+    are split into groups, and each task counts the pairs between two groups.
+    It gets only the words of these groups, so a word is sent once per group
+    and no pair is shuffled.  A word of every song has no correlation.
     """
     if min_correlation <= 0:
         raise ValueError("min_correlation must be above 0: words that never meet are not compared")
     songs = float(held.select("doc_id").distinct().count())
     often = held.groupBy("word").agg(F.count("*").alias("n")).where((F.col("n") >= min_songs) & (F.col("n") < songs))
     words = consecutive_index(often, ["n", "word"], "id")
-    by_song = held.join(sized_broadcast(words), "word").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("id", "n"))).alias("words"))
+    known = held.join(sized_broadcast(words), "word").select("doc_id", "id")
     size = words.count()
-    blocks = 1 + size * size // TABLE_CELLS
-    # The work lies in the pairs, so they decide into how many slices the songs of a block are split.
-    pairs = by_song.agg(F.sum(F.size("words").cast("double") ** 2 / 2)).first()[0] or 0
-    slices = 1 + int(pairs // (blocks * PAIRS_A_TASK))
-    songs_part = blocks * F.pmod(F.xxhash64("doc_id"), F.lit(slices))
-    parts = F.array_distinct(F.transform("words", lambda w: (w["id"] % blocks + songs_part).cast("long")))
-    dealt = by_song.select(F.explode(parts).alias("part"), "words")
-    dealt = dealt.repartition(blocks * slices, "part").sortWithinPartitions("part")
-    together = (dealt.mapInArrow(_count_together(songs, min_correlation, size, blocks, slices == 1), "a long, b long, both long")
-                .groupBy("a", "b").agg(F.sum("both").alias("songs")))
-    for side in ("a", "b"):
-        word = words.select(F.col("id").alias(side), F.col("word").alias(f"word_{side}"), F.col("n").cast("double").alias(f"n_{side}"))
-        together = together.join(sized_broadcast(word), side)
+    groups = max(1, ceil(size / sqrt(TABLE_CELLS)))
+    side = max(1, ceil(size / groups))
+    # The work lies in the pairs, so they decide into how many slices the songs are split.
+    pairs = known.groupBy("doc_id").count().agg(F.sum(F.col("count").cast("double") ** 2 / 2)).first()[0] or 0
+    slices = 1 + int(pairs // (groups * (groups + 1) // 2 * PAIRS_A_TASK))
+    by_song = known.groupBy("doc_id").agg(F.collect_list("id").alias("words")).select("words")
+    dealt = by_song.mapInArrow(_deal(side, groups, slices), "part long, words_a binary, words_b binary")
+    dealt = dealt.repartition(groups * (groups + 1) // 2 * slices, "part").sortWithinPartitions("part")
+    together = dealt.mapInArrow(_count_together(songs, min_correlation, side, groups, slices == 1), "a long, b long, both long")
+    together = together.groupBy("a", "b").agg(F.sum("both").alias("songs"))
+    for end in ("a", "b"):
+        word = words.select(F.col("id").alias(end), F.col("word").alias(f"word_{end}"), F.col("n").cast("double").alias(f"n_{end}"))
+        together = together.join(sized_broadcast(word), end)
     x, y, total = F.col("n_a"), F.col("n_b"), F.lit(songs)
     correlation = (total * F.col("songs") - x * y) / F.sqrt(x * (total - x) * y * (total - y))
     return together.select(F.least("word_a", "word_b").alias("word_a"), F.greatest("word_a", "word_b").alias("word_b"),

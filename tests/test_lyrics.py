@@ -79,6 +79,15 @@ def test_correlated_words_equal_all_pairs(spark, monkeypatch, cells, pairs):
     assert found["k", "l"] == pytest.approx(1)
 
 
+def test_words_are_sent_once_per_group(spark):
+    """What is shuffled grows with the words of the songs, not with copies of whole songs for every table."""
+    songs = spark.createDataFrame([([i, *range(i + 1, 100, 7)],) for i in range(60)], "words array<int>")
+    groups = 5
+    dealt = songs.mapInArrow(word_network._deal(20, groups, 1), "part long, words_a binary, words_b binary")
+    sent = dealt.agg(F.sum(F.octet_length("words_a") + F.octet_length("words_b"))).first()[0]
+    assert sent == 4 * groups * songs.agg(F.sum(F.size("words"))).first()[0]
+
+
 def test_central_words_solve_the_pagerank_equations(spark, scratch):
     pairs = [("a", "b", 0.9), ("b", "c", 0.2), ("c", "d", 0.5), ("b", "d", 0.11), ("x", "y", 0.3)]
     links = word_network.weighted_links(spark.createDataFrame(pairs, "word_a string, word_b string, correlation double"))
