@@ -122,7 +122,8 @@ def correlated_words(held: DataFrame, min_songs: int = MIN_SONGS, min_correlatio
     dealt = by_song.mapInArrow(_deal(side, groups, slices), "part long, words_a binary, words_b binary")
     dealt = dealt.repartition(groups * (groups + 1) // 2 * slices, "part").sortWithinPartitions("part")
     together = dealt.mapInArrow(_count_together(songs, min_correlation, side, groups, slices == 1), "a long, b long, both long")
-    together = together.groupBy("a", "b").agg(F.sum("both").alias("songs"))
+    # A task that sees all songs has counted its pairs in full.
+    together = together.withColumnRenamed("both", "songs") if slices == 1 else together.groupBy("a", "b").agg(F.sum("both").alias("songs"))
     for end in ("a", "b"):
         word = words.select(F.col("id").alias(end), F.col("word").alias(f"word_{end}"), F.col("n").cast("double").alias(f"n_{end}"))
         together = together.join(sized_broadcast(word), end)
@@ -133,12 +134,16 @@ def correlated_words(held: DataFrame, min_songs: int = MIN_SONGS, min_correlatio
 
 
 def weighted_links(pairs: DataFrame) -> DataFrame:
-    """``word, neighbour, share``: each pair in both directions, with the link's share of all the neighbour's weight."""
+    """``word, neighbour, weight, share``: each pair in both directions, with the link's share of all the neighbour's weight.
+
+    There may be a thousand times as many links as words, so the words' totals
+    travel to the links.
+    """
     ends = F.array(F.struct(F.col("word_a").alias("word"), F.col("word_b").alias("neighbour")),
                    F.struct(F.col("word_b").alias("word"), F.col("word_a").alias("neighbour")))
     links = pairs.select(F.inline(ends), F.col("correlation").alias("weight"))
     total = links.groupBy(F.col("word").alias("neighbour")).agg(F.sum("weight").alias("total"))
-    return links.join(total, "neighbour").select("word", "neighbour", "weight", (F.col("weight") / F.col("total")).alias("share"))
+    return links.join(sized_broadcast(total), "neighbour").select("word", "neighbour", "weight", (F.col("weight") / F.col("total")).alias("share"))
 
 
 def central_words(links: DataFrame, folder: str, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
@@ -150,7 +155,8 @@ def central_words(links: DataFrame, folder: str, damping: float = 0.85, toleranc
     ``folder`` every few rounds, so a lost executor repeats little.
     """
     spark = links.sparkSession
-    words = links.groupBy("word").agg(F.count("*").alias("links"), F.sum("weight").alias("weight"))
+    write_table(links.groupBy("word").agg(F.count("*").alias("links"), F.sum("weight").alias("weight")), f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
     size, least, most = words.agg(F.count("*"), F.min("weight"), F.max("weight")).first()
     if not size:
         return words.select("word", "links", F.lit(0.0).alias("centrality"))
@@ -158,8 +164,7 @@ def central_words(links: DataFrame, folder: str, damping: float = 0.85, toleranc
     rounds = ceil(log(tolerance / (2 * size * sqrt(most / least))) / log(gain))
     # A link of no weight from each word to itself brings its own scores along, so a round is one join and one sum.
     own = words.select("word", F.col("word").alias("neighbour"), F.lit(0.0).alias("share"))
-    write_table(links.select("word", "neighbour", "share").unionByName(own), f"{folder}/steps")
-    steps = spark.read.parquet(f"{folder}/steps")
+    steps = links.select("word", "neighbour", "share").unionByName(own)
     scores = words.select("word", F.lit(1.0 / size).alias("now"), F.lit(0.0).alias("before"))
     step = 1.0
     for number in range(1, rounds + 1):

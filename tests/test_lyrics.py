@@ -88,6 +88,18 @@ def test_words_are_sent_once_per_group(spark):
     assert sent == 4 * groups * songs.agg(F.sum(F.size("words"))).first()[0]
 
 
+def test_links_are_not_shuffled_to_be_weighted(spark):
+    """There can be far more links than words, so only sums per word may travel."""
+    pairs = spark.range(100).selectExpr("concat('a', id % 9) word_a", "concat('b', id) word_b", "0.5D correlation")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = word_network.weighted_links(pairs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_central_words_solve_the_pagerank_equations(spark, scratch):
     pairs = [("a", "b", 0.9), ("b", "c", 0.2), ("c", "d", 0.5), ("b", "d", 0.11), ("x", "y", 0.3)]
     links = word_network.weighted_links(spark.createDataFrame(pairs, "word_a string, word_b string, correlation double"))
