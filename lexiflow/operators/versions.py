@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,13 +19,17 @@ def latest_versions(deliveries: DataFrame, key: str = "doc_id", order: str = "ad
     return out.select(F.col(key), *[F.col(f"_latest.{c}").alias(c) for c in payload])
 
 
+def place_in_files() -> Column:
+    """Where a row read from files stands: unlike its values, no other row shares it."""
+    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def latest_rows(deliveries: DataFrame, key: str = "doc_id", order: str = "added_at") -> DataFrame:
     """The same for a table read from files: whole rows, found by their place in the files.
 
     Only key, order and place are aggregated.  The winners then form the hash
     table that the deliveries are matched with, so no text is sorted.
     """
-    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    placed = deliveries.select(*deliveries.columns, place.alias("_place"))
+    placed = deliveries.select(*deliveries.columns, place_in_files().alias("_place"))
     winners = placed.groupBy(key).agg(F.max_by("_place", order).alias("_place"))
     return placed.join(winners.select("_place").hint("shuffle_hash"), "_place", "left_semi").select(*deliveries.columns)

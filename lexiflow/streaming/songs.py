@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from lexiflow.operators import corpus as corpus_ops
 from lexiflow.operators import diversity, sentiment, tokens as token_ops
-from lexiflow.operators.versions import latest_versions
+from lexiflow.operators.versions import latest_versions, place_in_files
 from lexiflow.functions import buckets
 from lexiflow.sources import schemas
 from lexiflow.sources.workspace import write_table
@@ -45,6 +45,26 @@ STORED = {
 DERIVED = ("tokens", "chart_polarity", "emotion_counts", "decade_chart_counts")
 
 
+#: Column that says where a delivery stands in the files it was read from.
+PLACE = "_place"
+
+
+def latest_with_times(batch: DataFrame) -> DataFrame:
+    """The latest version of each song in ``batch``, with ``times``: all times at which it was delivered.
+
+    Deliveries that know their place in the files are picked by it, so that no
+    text has to be held for sorting.
+    """
+    batch = batch.select(*schemas.SONG_COLUMNS, *({PLACE} & set(batch.columns)))
+    times = F.collect_set("added_at").alias("times")
+    if PLACE in batch.columns:
+        winners = batch.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.max_by(PLACE, "added_at").alias(PLACE), times)
+        found = batch.join(winners.select(PLACE, "times").hint("shuffle_hash"), PLACE)
+    else:
+        found = latest_versions(batch).join(batch.groupBy(KEY).agg(times), KEY)
+    return found.select(*schemas.SONG_COLUMNS, "times")
+
+
 class SongStore:
     """Latest song versions and the tables derived from them, below one folder."""
 
@@ -105,9 +125,7 @@ class SongStore:
     def apply(self, batch: DataFrame) -> None:
         """Merge one batch of deliveries."""
         attempt = uuid.uuid4().hex
-        batch = batch.select(*schemas.SONG_COLUMNS)
-        times = batch.groupBy(KEY).agg(F.collect_set("added_at").alias("times"))
-        songs = self._write("songs", attempt, latest_versions(batch).join(times, KEY).select(*schemas.SONG_COLUMNS, "times"))
+        songs = self._write("songs", attempt, latest_with_times(batch))
         if {"tokens", "chart_polarity", "emotion_counts"} & set(self.maintain):
             tokens = self._write("tokens", attempt, token_ops.kept_tokens(
                 corpus_ops.prepare_corpus(songs, keep_text=True), self.stop_words, self.custom_words, text_col="text", cleaned=False))
@@ -155,7 +173,8 @@ def song_deliveries(spark: SparkSession, path: str, max_files_per_trigger: int |
     """Song deliveries read as a stream of Parquet files, oldest file first.
 
     ``path`` may be a folder of files or one file; a single file is addressed
-    through a one-alternative glob, which the file stream source accepts.
+    through a one-alternative glob, which the file stream source accepts.  Each
+    row carries its place in the files.
     """
     parent, _, name = path.rstrip("/").rpartition("/")
     if name and not any(ch in name for ch in "{}[]*?"):
@@ -165,7 +184,7 @@ def song_deliveries(spark: SparkSession, path: str, max_files_per_trigger: int |
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path)
+    return reader.parquet(path).select("*", place_in_files().alias(PLACE))
 
 
 def run_song_stream(store: SongStore, deliveries: DataFrame, checkpoint_dir: str | None = None,

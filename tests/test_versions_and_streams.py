@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lexiflow.plans import sentiment, songs as song_jobs
 from lexiflow.sources import schemas, tables
-from lexiflow.streaming.songs import SongStore, run_song_stream, song_deliveries
+from lexiflow.operators.versions import place_in_files
+from lexiflow.streaming.songs import PLACE, SongStore, latest_with_times, run_song_stream, song_deliveries
 from tests import fixtures
 from tests.rowcompare import differences
 
@@ -93,6 +94,19 @@ def test_stream_restart_matches_batch(spark, scratch):
         assert not differences(_rows(got, cols), _rows(expected, cols)), cols
 
 
+def test_streamed_versions_are_picked_without_their_text(spark, scratch):
+    """Sorting or grouping texts would take as much memory as a task's share of them."""
+    for batch in _deliveries(spark):
+        _deliver(scratch + "/songs", batch)
+    found = latest_with_times(spark.read.parquet(scratch + "/songs").select("*", place_in_files().alias(PLACE)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "text#" in line and ("Aggregate" in line or "Sort" in line)]
+    rows = {r["doc_id"]: r for r in found.collect()}
+    assert len(rows) == 11 and found.count() == 11
+    assert rows[2]["text"] == "Sad sad rain" and len(rows[2]["times"]) == 2
+    assert PLACE in song_deliveries(spark, scratch + "/songs").columns
+
+
 def test_stream_job_on_tables(spark, data_root):
     from lexiflow.plans import streams
     folder = f"{data_root}/sf0.001"
