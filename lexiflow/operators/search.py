@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,25 @@ from lexiflow.sources.workspace import write_table
 SATURATION = 1.2
 LENGTH_SHARE = 0.75
 
+#: Songs whose words a task counts at a time, and rows of the index in one file.
+SONGS_AT_ONCE = 1_000
+POSTINGS_A_FILE = 2_000_000
+
+
+def _count_words(batches):
+    """How often each song (``doc_id, words``) has each of its words.  No song needs to meet another for it."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SONGS_AT_ONCE):
+            ids, words = batch.slice(start, SONGS_AT_ONCE).columns
+            held = pa.table([pc.list_parent_indices(words), pc.list_flatten(words)], ["song", "word"])
+            counts = held.group_by(["song", "word"]).aggregate([([], "count_all")])
+            song = counts["song"].combine_chunks()
+            columns = [ids.take(song), pc.list_value_length(words).take(song), counts["word"].combine_chunks(), counts["count_all"].combine_chunks()]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "length", "word", "times"])
+
 
 def write_index(songs: DataFrame, folder: str) -> None:
-    """Write the search index of ``songs`` (``doc_id, song, words``) below ``folder``.
+    """Write the search index of ``songs`` (``doc_id, song, words``, one row per song) below ``folder``.
 
     ``postings`` says how often each word occurs in each song.  Its files hold
     ranges of words, so a search opens only those of its own words, and the
@@ -28,10 +46,11 @@ def write_index(songs: DataFrame, folder: str) -> None:
     write_table(songs.select("doc_id", "song", F.size("words").alias("length")), f"{folder}/songs")
     lengths = songs.sparkSession.read.parquet(f"{folder}/songs")
     write_table(lengths.agg(F.count("*").alias("songs"), F.avg("length").alias("mean")), f"{folder}/totals")
-    postings = (songs.select("doc_id", F.size("words").alias("length"), F.explode("words").alias("word"))
-                .groupBy("doc_id", "length", "word").agg(F.count("*").alias("times")))
+    write_table(songs.select("doc_id", "words").mapInArrow(_count_words, "doc_id long, length int, word string, times long"), f"{folder}/counts")
+    counts = songs.sparkSession.read.parquet(f"{folder}/counts")
     order = ["word", "doc_id"]
-    write_table(postings.repartitionByRange(*order).sortWithinPartitions(*order), f"{folder}/postings")
+    files = 1 + counts.count() // POSTINGS_A_FILE
+    write_table(counts.repartitionByRange(files, *order).sortWithinPartitions(*order), f"{folder}/postings")
 
 
 def search(spark: SparkSession, folder: str, queries: Iterable[str], n: int = 10) -> DataFrame:

@@ -127,6 +127,19 @@ def test_a_planted_break_is_found(spark):
     assert changes.word_trend_breaks(_held(spark, ["a b"], [1990])).collect() == []
 
 
+def test_index_files_hold_few_rows_however_many_songs(spark, scratch, monkeypatch):
+    """A task sorts one file's rows, so their number must not grow with the songs."""
+    monkeypatch.setattr(search, "POSTINGS_A_FILE", 100)
+    lyrics = [f"the w{i % 5} w{i % 5} w{i} the" for i in range(1000)]
+    search.write_index(_songs(spark, lyrics), scratch)
+    postings = spark.read.parquet(f"{scratch}/postings")
+    files = postings.groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] <= 400
+    expected = {(i, w, text.split().count(w)) for i, text in enumerate(lyrics) for w in text.split()}
+    assert {(r.doc_id, r.word, r.times) for r in postings.collect()} == expected and postings.count() == len(expected)
+    assert {r.length for r in postings.select("length").distinct().collect()} == {5}
+
+
 def test_search_ranks_ties_by_id_and_ignores_word_order(spark, scratch):
     lyrics = ["blue moon rising", "moon moon moon", "blue moon rising", "nothing else", ""]
     search.write_index(_songs(spark, lyrics), scratch)
