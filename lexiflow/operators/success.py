@@ -24,17 +24,23 @@ TRAITS = ("words", "diversity", *(label for labels in TRAIT_LABELS.values() for
 #: Weight of the sum of squared coefficients beside the mean log loss.
 PENALTY = 0.005
 
+#: Words whose songs one task sums up.
+WORDS_A_TASK = 1_000_000
+
 
 def song_traits(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per song: ``doc_id``, ``charted`` (boolean) and the ``TRAITS``.
 
     ``words`` is the logarithm of the song's number of words, ``diversity`` the
-    share of distinct ones, and each label's trait its matches per word.
+    share of distinct ones, and each label's trait its matches per word.  Songs
+    are dealt to tasks whole: to tell distinct words, a task keeps all of its own.
     """
     labels = [(name, label) for name, group in TRAIT_LABELS.items() for label in group]
     matches = lexicon.groupBy("word").agg(*[F.count_if((F.col("lexicon") == name) & (F.col("sentiment") == label)).alias(label) for name, label in labels])
     n = F.count("*")
-    return (tokens.select("doc_id", "charted", "word").join(sized_broadcast(matches), "word", "left").groupBy("doc_id")
+    tokens = tokens.select("doc_id", "charted", "word")
+    tokens = tokens.repartition(1 + tokens.count() // WORDS_A_TASK, "doc_id")
+    return (tokens.join(sized_broadcast(matches), "word", "left").groupBy("doc_id")
             .agg(F.bool_or(F.col("charted") == CHARTED_LABELS[0]).alias("charted"),
                  F.ln(n).alias("words"), (F.count_distinct("word") / n).alias("diversity"),
                  *[(F.coalesce(F.sum(label), F.lit(0)) / n).alias(label) for _, label in labels]))

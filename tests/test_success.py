@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexiflow.operators import success
 
@@ -25,6 +26,16 @@ def test_traits_of_a_song(spark):
     assert row["charted"] and {t: row[t] for t in success.TRAITS} == pytest.approx(expected)
 
 
+def test_more_words_make_more_tasks_not_larger_ones(spark, scratch, monkeypatch):
+    """A task keeps the distinct words of all its songs."""
+    monkeypatch.setattr(success, "WORDS_A_TASK", 100)
+    _traits(spark, [(i % 3 == 0, f"w{i} glad road w{i}") for i in range(500)]).write.parquet(f"{scratch}/traits")
+    traits = spark.read.parquet(f"{scratch}/traits")
+    largest = traits.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert traits.count() == 500 and largest < 100
+    assert {r.diversity for r in traits.collect()} == {0.75}
+
+
 def _weights(x, y, penalty):
     """The same model by Newton's method."""
     x = np.c_[x, np.ones(len(x))]
