@@ -7,14 +7,18 @@ MLlib keeps it; documents and their topic mixtures stay distributed.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import DenseMatrix
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lexiflow.functions.labels import topic_label
 from lexiflow.operators._joins import sized_broadcast
+from lexiflow.operators.topic_fit import fit_topics
+from lexiflow.sources.workspace import run_folder, write_table
 
 TOPICS = 3
 SEED = 1234
@@ -23,17 +27,34 @@ TERM_PRIOR = 0.1
 
 def fit_lda(vectors: DataFrame, k: int = TOPICS, seed: int = SEED, doc_prior: float | None = None,
             term_prior: float = TERM_PRIOR, max_iter: int = 50, subsampling_rate: float = 1.0) -> LDAModel:
-    """Fit LDA with the online variational optimizer.
+    """Fit LDA with the online variational method.
 
-    ``doc_prior`` defaults to 50 / k.  A fixed seed and fixed input partitions
-    give the same model on every run, so persist ``vectors`` before fitting.
+    ``doc_prior`` defaults to 50 / k.  A fixed seed gives the same model on every
+    run.  Passes over all documents are made by :func:`~lexiflow.operators.topic_fit.fit_topics`
+    from MLlib's random start; passes over samples are left to MLlib's optimizer.
     """
     alpha = 50.0 / k if doc_prior is None else doc_prior
-    lda = LDA(k=k, seed=seed, optimizer="online", maxIter=max_iter, featuresCol="features",
+    whole = subsampling_rate == 1.0
+    lda = LDA(k=k, seed=seed, optimizer="online", maxIter=0 if whole else max_iter, featuresCol="features",
               docConcentration=[alpha], topicConcentration=term_prior,
               optimizeDocConcentration=False, subsamplingRate=subsampling_rate,
               topicDistributionCol="topicDistribution")
-    return lda.fit(vectors)
+    model = lda.fit(vectors)
+    if not whole:
+        return model
+    weights = fit_topics(vectors, model.topicsMatrix().toArray().T, alpha, term_prior, max_iter, lda.getLearningOffset(), lda.getLearningDecay())
+    return _with_weights(model.copy({model.maxIter: max_iter}), weights, run_folder(vectors.sparkSession, "lda_fit"))
+
+
+def _with_weights(model: LDAModel, weights: np.ndarray, folder: str) -> LocalLDAModel:
+    """``model`` with other term weights (topics x terms).  MLlib takes them from a saved model only, so one is written below ``folder``."""
+    spark = SparkSession.active()
+    model.write().save(f"{folder}/start")
+    data = spark.read.parquet(f"{folder}/start/data")
+    row = data.first().asDict() | {"topicsMatrix": DenseMatrix(weights.shape[1], weights.shape[0], weights.ravel())}
+    write_table(spark.createDataFrame([tuple(row[c] for c in data.columns)], data.schema).coalesce(1), f"{folder}/fitted/data")
+    spark.read.text(f"{folder}/start/metadata").coalesce(1).write.text(f"{folder}/fitted/metadata")
+    return LocalLDAModel.load(f"{folder}/fitted")
 
 
 def topic_terms(model: LDAModel, vocab: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import tempfile
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from lexiflow.operators import clusters, dtm, ranking, sources, topics
+from lexiflow.operators import clusters, dtm, ranking, sources, topic_fit, topics
 from lexiflow.plans import topics as topic_jobs
 from lexiflow.sources import schemas
 from tests import fixtures
@@ -134,6 +136,29 @@ def test_lda_laws_and_repeat(spark, data_root):
     assert a == b
 
 
+def test_topics_do_not_depend_on_how_documents_are_split(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"d{i}", Vectors.sparse(40, {int(t): float(n) for t, n in zip(rng.permutation(40)[:9], rng.integers(1, 30, 9))})) for i in range(60)]
+    rows += [("empty", Vectors.sparse(40, {})), ("dense", Vectors.dense(range(40)))]
+    vectors = spark.createDataFrame(rows, dtm.VECTORS_SCHEMA)
+    one, many = (topics.fit_lda(vectors.repartition(n, "document"), max_iter=5).topicsMatrix().toArray() for n in (1, 5))
+    assert one.shape == (40, 3) and one == pytest.approx(many, rel=1e-9)
+
+
+def test_mixtures_equal_plain_steps():
+    assert topic_fit._digamma(np.array([0.1, 1.0, 20.0])) == pytest.approx([-10.4237549404, -0.5772156649, 2.9705239922])
+    rng = np.random.default_rng(7)
+    sizes = np.array([1, 30, 4, 200, 12])
+    beta, counts = rng.gamma(0.5, 1e-3, (4, sizes.sum())), rng.integers(1, 20, sizes.sum()).astype(float)
+    found = topic_fit.mixtures(beta, counts, sizes, 12.5)
+    for i, end in enumerate(np.cumsum(sizes)):
+        b, n, gamma = beta[:, end - sizes[i] : end], counts[end - sizes[i] : end], np.full(4, 1.0)
+        for _ in range(3000):
+            theta = topic_fit.expected(gamma, 0)
+            gamma = 12.5 + theta * (b @ (n / (theta @ b)))
+        assert found[:, i] == pytest.approx(gamma, abs=0.05)
+
+
 def test_topics_tell_groups_of_documents_apart(spark, scratch):
     # Made-up documents: each source keeps to words of its own.
     words = {"sailor": ["harbour", "anchor", "tide", "mast"], "baker": ["flour", "oven", "yeast", "crust"],
