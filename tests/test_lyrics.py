@@ -37,6 +37,15 @@ def _phrases(spark, lyrics, folder, least=4):
     return {tuple(r) for r in phrases.repeated_phrases(_songs(spark, lyrics).drop("song"), folder, least).collect()}
 
 
+def test_places_are_sifted_before_they_are_looked_up(spark):
+    runs = spark.range(20_000).select(F.col("id").cast("string").alias("doc_id"), F.lit(1).alias("start"), F.xxhash64("id").alias("run"))
+    shared = runs.where("doc_id < '2'").select("run")
+    left = {r["doc_id"] for r in phrases._sifted(runs, shared).collect()}
+    wanted = {str(i) for i in range(20_000) if str(i) < "2"}
+    assert wanted <= left and len(left) <= len(wanted) + 50
+    assert phrases._sifted(runs, shared.limit(0)).count() == 0
+
+
 def test_a_refrain_counts_once_per_song(spark, scratch):
     refrain = "we will sing all night"
     lyrics = [f"{refrain} {refrain} {refrain} alone", f"tonight {refrain}", "nothing in common here at all"]
