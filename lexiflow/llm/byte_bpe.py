@@ -45,21 +45,27 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _ranks_in_json(path: str) -> dict[bytes, int]:
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    special = {t["content"] for t in spec["added_tokens"]}
+    del spec["model"]["merges"]  # the largest part, and the ranks already tell them
+    byte = _byte_of_character()
+    return {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+
+
+def _ranks_in_lines(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as f:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+
+
 @lru_cache(maxsize=4)
 def load_encoding(path: str) -> tiktoken.Encoding:
     """The encoding of a ``.tiktoken`` rank file, or of a byte-level BPE ``.json`` whose ids follow its merges.
 
     Loaded once per Python process from a path every executor can open.
     """
-    if path.endswith(".json"):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        special = {t["content"] for t in spec["added_tokens"]}
-        byte = _byte_of_character()
-        ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    else:
-        with open(path, "rb") as f:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+    ranks = _ranks_in_json(path) if path.endswith(".json") else _ranks_in_lines(path)
     return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 

@@ -44,7 +44,7 @@ PERCENT = 75
 
 #: Text bytes whose shingles one task counts at a time, and shingles a batch gathers before it ships them.
 BUCKET_BYTES = 10_000_000
-BATCH_SHINGLES = 1_000_000
+BATCH_SHINGLES = 400_000
 
 #: Text bytes whose documents' counts one task adds up.
 COUNT_BYTES = 64_000_000
