@@ -145,6 +145,24 @@ def test_topics_do_not_depend_on_how_documents_are_split(spark):
     assert one.shape == (40, 3) and one == pytest.approx(many, rel=1e-9)
 
 
+def test_passes_keep_every_core_busy(spark):
+    vectors = spark.createDataFrame([(f"d{i}", Vectors.sparse(9, {i % 9: 2.0, (i + 1) % 9: 1.0})) for i in range(40)], dtm.VECTORS_SCHEMA)
+    cores = spark.sparkContext.defaultParallelism
+    blocks = topic_fit.packed_documents(vectors.repartition(cores + 1, "document"))
+    assert blocks.getNumPartitions() == 2 * cores
+    assert sum(len(sizes) for _, _, sizes in blocks.collect()) == 40
+
+
+def test_mixtures_do_not_depend_on_neighbours():
+    rng = np.random.default_rng(11)
+    sizes = np.array([300, 280, 90, 7, 1])
+    beta, counts = rng.gamma(0.5, 1e-3, (3, sizes.sum())), rng.integers(1, 9, sizes.sum()).astype(float)
+    together = topic_fit.mixtures(beta, counts, sizes, 50 / 3)
+    for i, end in enumerate(np.cumsum(sizes)):
+        own = slice(end - sizes[i], end)
+        assert (topic_fit.mixtures(beta[:, own], counts[own], sizes[i : i + 1], 50 / 3)[:, 0] == together[:, i]).all()
+
+
 def test_mixtures_equal_plain_steps():
     assert topic_fit._digamma(np.array([0.1, 1.0, 20.0])) == pytest.approx([-10.4237549404, -0.5772156649, 2.9705239922])
     rng = np.random.default_rng(7)
