word_companions: gather the words of each song once

Symptom: word_companions shuffled about five times the bytes of the songs it read.
Evidence: The word set of every song was built and shuffled twice: first only to count the songs and those with a chosen word, then again to count shared songs. Each pass wrote 85 MB on 53 MB of songs.
Fix: The songs are counted on one flag per chosen word, so their words are gathered and shuffled only for the shared counts.
Effect: at 1 GB of input CPU 974 -> 842 s, shuffle 2.55 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4562 -> 4027 s, shuffle 15.26 -> 10.23 GB, spill 10.82 -> 5.30 GB, read 9.59 -> 9.59 GB, longest task 49 -> 45 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 913 -> 966 s, shuffle 2.55 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.60 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -40,6 +40,16 @@ def source_keywords(tokens: DataFrame, n: int = 10) -> DataFrame:
     return _strongest(scored, "source", "keyness", "word", n).select("source", "word", a.cast("long").alias("occurrences"), "keyness", "rank")
 
 
+def song_totals(tokens: DataFrame, words: list[str]) -> DataFrame:
+    """One row: the number of songs, then how many of them hold each of ``words``.
+
+    Only a flag per word travels with each song, not the song's words.
+    """
+    flags = [f"has_{i}" for i in range(len(words))]
+    songs = tokens.groupBy("doc_id").agg(*(F.bool_or(F.col("word") == word).alias(flag) for flag, word in zip(flags, words)))
+    return songs.agg(F.count("*").alias("songs"), *(F.count_if(flag).alias(flag) for flag in flags))
+
+
 def word_companions(tokens: DataFrame, words: Iterable[str], n: int = 10) -> DataFrame:
     """The ``n`` words most strongly tied to each of ``words`` by appearing in the same songs.
 
@@ -47,9 +57,9 @@ def word_companions(tokens: DataFrame, words: Iterable[str], n: int = 10) -> Dat
     through a flag per chosen word, so no pairs of other words arise.
     """
     chosen = list(dict.fromkeys(words))
+    total, *sizes = song_totals(tokens, chosen).first()
     held = tokens.groupBy("doc_id").agg(F.collect_set("word").alias("held"))
     has = [F.array_contains("held", word) for word in chosen]
-    total, *sizes = held.agg(F.count("*"), *(F.count_if(h) for h in has)).first()
     # Every word's songs, and how many of them each chosen word shares.
     shared = (held.select(F.explode("held").alias("companion"), F.array(*has).alias("has")).groupBy("companion")
               .agg(F.count("*").cast("double").alias("y"), F.array(*(

@@ -2,6 +2,7 @@
 
 import re
 
+from lexiflow.operators import association
 from lexiflow.plans import sentiment, songs
 
 
@@ -38,3 +39,14 @@ def test_top_k_limits_each_partition_before_the_shuffle(spark, data_root, capsys
     plan = _plan(topics.rank_documents_per_topic(spark, f"{data_root}/sf0.001"), capsys)
     # A topic holding most documents ships at most n rows per input partition.
     assert re.search(r"WindowGroupLimit.*?row_number\(\), 5, Partial", plan, re.S)
+
+
+def test_companions_gather_the_words_of_songs_once(spark, capsys):
+    tokens = spark.createDataFrame([(1, "happy"), (1, "day"), (1, "day"), (2, "day"), (3, None), (None, "happy"), (None, "sun")],
+                                   "doc_id long, word string")
+    totals = association.song_totals(tokens, ["happy", "ecstatic"])
+    # Songs are counted on a flag per chosen word; a song without words and one without an id count too.
+    assert "collect_set" not in _plan(totals, capsys)
+    assert tuple(totals.first()) == (4, 2, 0)
+    found = association.word_companions(tokens, ["happy", "ecstatic", "happy"]).collect()
+    assert [(r["word"], r["companion"], r["songs"], r["rank"]) for r in found] == [("happy", "sun", 1, 1)]
